@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from comeback.cleaning.repair import repair_amounts
 from comeback.functions import calendar
+from comeback.operators.joins import matching
 from comeback.schema import ORDER_LINE, require_columns
 
 _WITHOUT_NAN = {"double": "nanvl({}, NULL)"}
@@ -51,6 +52,12 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return _fix_each_line(repair_amounts(standardize(raw)))
 
 
+def clean_part(part: DataFrame, log: DataFrame) -> DataFrame:
+    """Clean some rows of the raw ``log`` just as cleaning all of it would."""
+    whole_orders = matching(log, part.select("order_id").dropna())
+    return _fix_each_line(repair_amounts(standardize(part), standardize(whole_orders)))
+
+
 def tidy_lines(raw: DataFrame) -> DataFrame:
     """:func:`clean_lines` without the repair and its shuffle, for work that reads no amounts.
 

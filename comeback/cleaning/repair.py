@@ -62,10 +62,13 @@ def order_shares(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_repairs(lines: DataFrame) -> DataFrame:
-    """Add ``new_amount``, ``new_payment`` and ``last_pass``, which is null on untouched lines."""
+def with_repairs(lines: DataFrame, whole_orders: DataFrame | None = None) -> DataFrame:
+    """Add ``new_amount``, ``new_payment`` and ``last_pass``, which is null on untouched lines.
+
+    If ``lines`` holds only some lines of its orders, ``whole_orders`` must hold all of them.
+    """
     repairs = (
-        _shares_by_pass(lines)
+        _shares_by_pass(lines if whole_orders is None else whole_orders)
         .selectExpr("*", "IF(second_pass.amount_share IS NULL, 1, 2) AS last_pass")
         .selectExpr("order_id", "last_pass", "IF(last_pass = 1, first_pass, second_pass) AS shares")
     )
@@ -78,10 +81,10 @@ def with_repairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def repair_amounts(lines: DataFrame) -> DataFrame:
+def repair_amounts(lines: DataFrame, whole_orders: DataFrame | None = None) -> DataFrame:
     """The same rows and columns, with line amounts and payments repaired."""
     repaired = {
         "order_detail_amount": F.col("new_amount"),
         "order_detail_payment": F.col("new_payment"),
     }
-    return with_repairs(lines).withColumns(repaired).drop("new_amount", "new_payment", "last_pass")
+    return with_repairs(lines, whole_orders).withColumns(repaired).selectExpr(*lines.columns)

@@ -24,6 +24,7 @@ from comeback.similarity.pairs import with_basket_size
 from comeback.sources.scratch import cached, materialize
 
 _MIN_SHARD_PURCHASES = 25_000
+_MIN_FILE_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -97,6 +98,10 @@ class PurchaseMatrix:
     dealt: DataFrame | None
     layout: Layout
 
+    def store(self, rows: DataFrame, width: int) -> DataFrame:
+        """Materialize a table of ``width`` doubles per item, in no more files than it warrants."""
+        return materialize(rows.coalesce(self.item_count * width * 8 // _MIN_FILE_BYTES + 1))
+
     def map_shards(
         self,
         vectors: DataFrame,

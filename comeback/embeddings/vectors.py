@@ -68,25 +68,24 @@ def sum_batches(rows: DataFrame, function: Callable[[Batch], np.ndarray]) -> np.
     return sum(np.frombuffer(row.total) for row in partial_sums.collect())
 
 
-def whitening(gram: np.ndarray, floor: float) -> np.ndarray:
+def whitening(gram: np.ndarray, floor: float | None = None) -> np.ndarray:
     """Coefficients that make orthonormal columns of those with the given Gram matrix.
 
     Directions whose squared length is ``floor`` or less are taken for noise and left out.
     """
     lengths, directions = np.linalg.eigh(gram)
-    kept = lengths > floor
+    kept = lengths > (1e-12 * np.trace(gram) if floor is None else floor)
     return directions[:, kept] / np.sqrt(lengths[kept])
 
 
 def leading_directions(
-    form: np.ndarray, gram: np.ndarray, count: int
+    form: np.ndarray, orthonormal: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest values of a quadratic form over unit vectors, and the coefficients of each.
 
-    Both matrices are stated in the same, possibly redundant, set of columns. Fewer than ``count``
-    directions come back if the columns span fewer.
+    The form is stated in some columns, and ``orthonormal`` is their :func:`whitening`. Fewer than
+    ``count`` directions come back if the columns span fewer.
     """
-    orthonormal = whitening(gram, 1e-12 * np.trace(gram))
     values, rotation = np.linalg.eigh(orthonormal.T @ form @ orthonormal)
     return values[::-1][:count], orthonormal @ rotation[:, ::-1][:, :count]
 

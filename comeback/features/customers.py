@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 from comeback.features import names as feature_names
 from comeback.features.grains import Grain, ValueGrain, compute_features
 from comeback.features.purchases import purchase_edges
-from comeback.functions.aggregates import count_or_null, latest_text, named, summary
+from comeback.functions.aggregates import (
+    count_or_null,
+    latest_text,
+    monthly_summary,
+    named,
+    summary,
+)
 from comeback.functions.money import money_sum
 from comeback.operators.frequencies import most_frequent
 
@@ -63,13 +69,13 @@ _BY_VALUE = {
 }
 
 _BY_MONTH = {
-    **summary("monthly_count", "lines"),
-    **summary("monthly_day", "days"),
-    **summary("monthly_goods", "items"),
+    **monthly_summary("monthly_count", "lines"),
+    **monthly_summary("monthly_day", "days"),
+    **monthly_summary("monthly_goods", "items"),
     # The one deviation that is null, not 0, for a single month.
     "monthly_goods_std": "stddev_samp(items)",
-    **summary("monthly_price", "spend"),
-    **summary("monthly_discount_price", "discount"),
+    **monthly_summary("monthly_price", "spend"),
+    **monthly_summary("monthly_discount_price", "discount"),
 }
 
 _BY_ITEM = {

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from comeback.features import names as feature_names
 from comeback.features.grains import Grain, ValueGrain, compute_features
 from comeback.features.purchases import item_lines, purchase_edges
-from comeback.functions.aggregates import count_or_null, named, summary
+from comeback.functions.aggregates import count_or_null, monthly_summary, named, summary
 
 _MONTH_DAY_NUMBER = "month * 100 + day(order_pay_date)"
 _REPEAT_BUYERS = count_or_null("days > 1")
@@ -20,7 +20,10 @@ _BY_LINE = {
 
 _BY_VALUE = {"goods_day": "count(order_pay_date)", "goods_count": "count(order_detail_id)"}
 
-_BY_MONTH = {**summary("goods_monthly_count", "lines"), **summary("goods_monthly_user", "buyers")}
+_BY_MONTH = {
+    **monthly_summary("goods_monthly_count", "lines"),
+    **monthly_summary("goods_monthly_user", "buyers"),
+}
 
 _BY_BUYER = {
     "goods_customer": "count(*)",

@@ -46,8 +46,9 @@ ITEM_LOYALTY = summary_names("userGoods_count", "userGoods_day")
 
 # What a customer's own lines say about them.
 CUSTOMER = (
-    *MEMBERSHIP_GENDER,
     *LOCATION,
+    "freq_goods",
+    *MEMBERSHIP_GENDER,
     *LINE_COUNTS,
     *PRICE_QUANTITY,
     *DISCOUNT_TOTALS,
@@ -58,7 +59,6 @@ CUSTOMER = (
     *MONTHLY_SPEND,
     *MONTHLY_DISCOUNT,
     *ITEM_LOYALTY,
-    "freq_goods",
 )
 
 REACH = (

@@ -14,9 +14,9 @@ from comeback.cleaning.queries import scoring_history
 from comeback.cleaning.snapshots import history_before
 from comeback.features import names, reports, rolling
 from comeback.features.customers import customer_features
-from comeback.features.encoding import CODE_COLUMNS, fit_dictionaries, numeric_features, with_codes
+from comeback.features.encoding import CODE_COLUMNS, Dictionaries, model_input
 from comeback.features.items import item_features
-from comeback.features.labels import label_customers, report_label_balance, with_label
+from comeback.features.labels import label_customers, report_label_balance
 from comeback.features.purchases import item_lines, purchase_edges
 from comeback.features.table import build_features
 from comeback.operators.concurrency import concurrently
@@ -169,7 +169,7 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def encode(cutoff: date) -> DataFrame:
         customers = materialize(customer_features(history_before(lines, cutoff), [*CODE_COLUMNS]))
-        coded = with_codes(customers, fit_dictionaries(customers))
+        coded = Dictionaries.fit(customers).with_codes(customers)
         return coded.select("customer_id", *CODE_COLUMNS.values())
 
     return _stacked(*_at_both_cutoffs(spark, encode))
@@ -183,15 +183,16 @@ def encode_with_training_codes(
     training = customer_features(history_before(lines, CUTOFFS.train), [*CODE_COLUMNS])
     scoring = customer_features(history_before(lines, CUTOFFS.score), [*CODE_COLUMNS])
     output = output_folder(spark, "codes", output_dir)
-    dictionaries = write_table(fit_dictionaries(training), table_path(output, "dictionaries"))
-    return with_codes(scoring, dictionaries).select("customer_id", *CODE_COLUMNS.values(), "unseen")
+    stored = write_table(Dictionaries.fit(training).entries, table_path(output, "dictionaries"))
+    coded = Dictionaries.of(stored).with_codes(scoring)
+    return coded.select("customer_id", *CODE_COLUMNS.values(), "unseen")
 
 
 def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 140 features as of the training cutoff, and the label."""
     lines = stored_clean_lines(spark, data_dir)
-    table = build_features(history_before(lines, CUTOFFS.train)).table()
-    return with_label(table, lines, CUTOFFS.train)
+    parts = build_features(history_before(lines, CUTOFFS.train))
+    return parts.table(label_customers(lines, CUTOFFS.train))
 
 
 def scoring_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,12 +202,16 @@ def scoring_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both feature tables as numbers only, each with its own codes. Scoring rows have no label."""
+    """Both feature tables as arrays of 140 numbers, each coded on its own. Only one has labels."""
     lines = stored_clean_lines(spark, data_dir)
-    training, scoring = _at_both_cutoffs(
-        spark, lambda day: numeric_features(build_features(history_before(lines, day)).table())
-    )
-    return _stacked(with_label(training, lines, CUTOFFS.train), scoring)
+
+    def encode(cutoff: date) -> DataFrame:
+        parts = build_features(history_before(lines, cutoff))
+        return model_input(parts.table(), Dictionaries.fit(parts.customers))
+
+    training, scoring = _at_both_cutoffs(spark, encode)
+    stacked = _stacked(with_label(training, lines, CUTOFFS.train), scoring)
+    return stacked.select("snapshot", "customer_id", "label", "features")
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,4 +28,4 @@ def lookup(
 
 def matching(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``facts`` that agree with some row of ``keys`` on all of its columns."""
-    return lookup(facts, keys, keys.columns, "left_semi")
+    return lookup(facts, keys.distinct(), keys.columns, "left_semi")

@@ -90,7 +90,7 @@ def added_pair_counts(known: DataFrame, new: DataFrame, block_items: int = BLOCK
     block are built, so pairs that were counted before cost nothing.
     """
     baskets = new.selectExpr("*", "true AS is_new").unionByName(
-        matching(known, new.select("customer_id").distinct()).selectExpr("*", "false AS is_new")
+        matching(known, new.select("customer_id")).selectExpr("*", "false AS is_new")
     )
     sizes = {
         "new_blocks": f"ceil(count_if(is_new) / {block_items})",

@@ -50,10 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed."""
+def cached(rows: DataFrame, measure: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed.
+
+    With ``measure`` they are computed at once, so that joins are planned with their true size.
+    """
     rows.persist()
     try:
+        if measure:
+            rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()
