@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from comeback.functions.aggregates import named
 from comeback.operators.joins import lookup
-from comeback.operators.ranking import top_per_group
+from comeback.operators.ranking import number_rows_within, top_per_group
 from comeback.similarity.exact import MEASURES, NEIGHBOURS
 from comeback.similarity.pairs import (
+    BLOCK_ITEMS,
     both_directions,
     buyer_counts,
     overlap_of_pairs,
@@ -21,6 +22,11 @@ from comeback.similarity.pairs import (
 )
 from comeback.sources.scratch import materialize
 
+_MINHASHES = 48
+_SORT_DEPTH = 8
+# Groups and shortlists hold this many items for each neighbour that is asked for.
+_GROUP_FACTOR = 5
+
 
 def _witnesses(purchases: DataFrame, spared_share: float, sample_size: int) -> DataFrame:
     """Per item, about ``sample_size`` buyers through whom its similar items are looked for.
@@ -77,57 +83,79 @@ def overlapping_items(
     )
 
 
-def _nominations(baskets: DataFrame, buyers: DataFrame, group_items: int, limit: int) -> DataFrame:
-    """Ordered item pairs that heavy buyers suggest, with the number of ``votes`` for each.
+def _lookalike_groups(heavy: DataFrame, group_items: int) -> DataFrame:
+    """Cut heavy baskets into small ones, keeping items with similar heavy buyers together.
 
-    A heavy basket is dealt into random groups whose members nominate each other, which finds items
-    that many heavy buyers share. Every item also nominates the basket's least popular items, which
-    are the closest of those that it shares this one buyer with.
+    A basket is sorted by a few of its items' MinHashes, a different few for each customer (an LSH
+    forest; Bawa, Condie and Ganesan, 2005), and neighbours in that order form a group.
     """
-    group = f"pmod(xxhash64(customer_id, goods_id), ceil(basket_size / {group_items}))"
-    groups = baskets.selectExpr(f"xxhash64(customer_id, {group}) AS customer_id", "goods_id")
-    by_chance = both_directions(pair_counts(groups)).withColumnRenamed("shared_buyers", "count")
+    minima = ", ".join(f"min(hash({seed}, customer_id))" for seed in range(_MINHASHES))
+    signatures = heavy.groupBy("goods_id").agg(F.expr(f"array({minima}) AS signature"))
+    picks = ", ".join(
+        f"signature[pmod(hash(customer_id, {level}), {_MINHASHES})]" for level in range(_SORT_DEPTH)
+    )
+    keyed = lookup(heavy, signatures, "goods_id").selectExpr(
+        "customer_id", f"array({picks}) AS key", "goods_id"
+    )
+    return number_rows_within(keyed, "customer_id", ["key", "goods_id"], "place").selectExpr(
+        f"xxhash64(customer_id, place DIV {group_items}) AS customer_id", "goods_id"
+    )
+
 
-    with_popularity = lookup(baskets, buyers, "goods_id", "inner")
+def _nominations(heavy: DataFrame, buyers: DataFrame, limit: int) -> DataFrame:
+    """Ordered item pairs that heavy buyers suggest, with the number of ``votes`` for each.
+
+    Every item nominates the members of its group, and the least popular items of the basket, which
+    are the closest of those that it shares just this one buyer with.
+    """
+    alike = both_directions(pair_counts(_lookalike_groups(heavy, _GROUP_FACTOR * limit)))
+    with_popularity = lookup(heavy, buyers, "goods_id", "inner")
     rarest = top_per_group(with_popularity, "customer_id", ["buyers", "goods_id"], limit + 1)
-    by_rarity = (
-        lookup(baskets, rarest.selectExpr("customer_id", "goods_id AS item_b"), "customer_id")
-        .groupBy(F.expr("goods_id AS item_a"), "item_b")
+    rare = (
+        lookup(heavy, rarest.selectExpr("customer_id", "goods_id AS item_b"), "customer_id")
+        .groupBy("goods_id", "item_b")
         .count()
     )
-    return by_chance.unionByName(by_rarity).withColumnRenamed("count", "votes")
+    return alike.union(rare).toDF("item_a", "item_b", "votes")
 
 
-def nearly_nearest_items(
-    purchases: DataFrame, limit: int = NEIGHBOURS, heavy_above: int = 32, shortlist_factor: int = 3
+def _shortlisted_pairs(
+    light_pairs: DataFrame, heavy: DataFrame, buyers: DataFrame, limit: int
 ) -> DataFrame:
-    """Close to the best neighbours of each item by cosine, at a cost linear in the purchases.
-
-    Baskets of up to ``heavy_above`` items are paired in full. Larger ones only nominate a few
-    neighbours per item; their true contribution is then counted for each item's shortlist.
-    """
-    baskets = materialize(with_basket_size(purchases))
-    buyers = buyer_counts(baskets)
-    heavy = baskets.where(f"basket_size > {heavy_above}")
+    """Each item's most promising pairs, with the heavy buyers counted exactly for just those."""
     evidence = {"light_buyers": "coalesce(max(shared_buyers), 0)", "votes": "coalesce(max(votes), 0)"}
     candidates = (
-        both_directions(pair_counts(baskets.where(f"basket_size <= {heavy_above}")))
-        .unionByName(_nominations(heavy, buyers, heavy_above, limit), allowMissingColumns=True)
+        light_pairs.unionByName(_nominations(heavy, buyers, limit), allowMissingColumns=True)
         .where("item_a <> item_b")
         .groupBy("item_a", "item_b")
         .agg(*named(evidence))
     )
-    promise = F.expr("pow(light_buyers + votes, 2) / buyers_b")
+    promise = [F.desc(F.expr("pow(light_buyers + votes, 2) / buyers_b")), "item_b"]
     shortlist = top_per_group(
-        with_item_columns(candidates, buyers),
-        "item_a",
-        [F.desc(promise), "item_b"],
-        shortlist_factor * limit,
-    ).selectExpr("item_a", "item_b", "light_buyers", "double(buyers_a) * buyers_b AS size_product")
-    scored = overlap_of_pairs(materialize(shortlist), heavy.drop("basket_size")).selectExpr(
+        with_item_columns(candidates, buyers), "item_a", promise, _GROUP_FACTOR * limit
+    )
+    counted = overlap_of_pairs(materialize(shortlist.select("item_a", "item_b", "light_buyers")), heavy)
+    return counted.selectExpr("item_a", "item_b", "light_buyers + shared_buyers AS shared_buyers")
+
+
+def nearly_nearest_items(
+    purchases: DataFrame, limit: int = NEIGHBOURS, heavy_above: int = BLOCK_ITEMS
+) -> DataFrame:
+    """Close to the best neighbours of each item by cosine, at a cost linear in the purchases.
+
+    Baskets of up to ``heavy_above`` items are paired in full, which at that size is the cheapest
+    way. Larger ones only nominate a few neighbours per item.
+    """
+    baskets = materialize(with_basket_size(purchases))
+    buyers = buyer_counts(baskets)
+    pairs = both_directions(pair_counts(baskets.where(f"basket_size <= {heavy_above}")))
+    heavy = baskets.where(f"basket_size > {heavy_above}").drop("basket_size")
+    if not heavy.isEmpty():
+        pairs = _shortlisted_pairs(pairs, heavy, buyers, limit)
+    scored = with_item_columns(pairs.where("item_a <> item_b"), buyers).selectExpr(
         "item_a AS goods_id",
         "item_b AS neighbour_id",
-        "sqrt(pow(light_buyers + shared_buyers, 2) / size_product) AS cosine",
+        "sqrt(pow(shared_buyers, 2) / (double(buyers_a) * buyers_b)) AS cosine",
     )
     ranked = top_per_group(scored, "goods_id", [F.desc("cosine"), "neighbour_id"], limit)
     return ranked.select("goods_id", "rank", "neighbour_id", "cosine")

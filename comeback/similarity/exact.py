@@ -6,6 +6,8 @@ Results are sparse: two items without a common buyer have no row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comeback.functions.aggregates import named
+from comeback.operators.joins import lookup
 from comeback.operators.ranking import top_per_group
 from comeback.similarity.pairs import (
     both_directions,
@@ -14,8 +16,11 @@ from comeback.similarity.pairs import (
     pair_counts,
     with_item_columns,
 )
+from comeback.sources.scratch import materialize
 
 NEIGHBOURS = 10
+RESELLER_ITEMS = 512
+_MASK_BITS = 8
 MEASURES = {
     "cosine": "shared_buyers / sqrt(double(buyers_a) * buyers_b)",
     "jaccard": "shared_buyers / (buyers_a + buyers_b - shared_buyers)",
@@ -35,14 +40,68 @@ def similarity(purchases: DataFrame, measure: str) -> DataFrame:
     return both_directions(pairs.selectExpr("item_a", "item_b", f"{MEASURES[measure]} AS {measure}"))
 
 
-def rank_neighbours(pairs: DataFrame, limit: int) -> DataFrame:
-    """Keep each ``item_a``'s closest pairs by cosine, the lower ``item_b`` first on ties.
+def _closest(pairs: DataFrame, group: str, limit: int) -> DataFrame:
+    """Each group's closest ``item_b`` by cosine, the lower id first on ties.
 
     For a fixed item the cosine grows with shared² / buyers of the other. That is one division of
     whole numbers, so equal cosines compare as equal, which their square roots need not.
     """
     closeness = F.expr("double(shared_buyers) * shared_buyers / buyers_b")
-    return top_per_group(pairs, "item_a", [F.desc(closeness), "item_b"], limit).selectExpr(
+    return top_per_group(pairs, group, [F.desc(closeness), "item_b"], limit)
+
+
+def _candidates_with_resellers(purchases: DataFrame, resellers: list[int], limit: int) -> DataFrame:
+    """Pairs that include every item's closest neighbours, without pairing the resellers' baskets.
+
+    An item's resellers are a bit ``mask``, so their part in any pair is a bit count. Among items
+    with equal masks, those with the fewest buyers are the closest to anything that they share only
+    resellers with. So one short list per mask covers all the pairs that no other customer links.
+    """
+    bit = f"array_position(array({', '.join(f'{one}L' for one in resellers)}), customer_id)"
+    mask = f"bit_or(IF({bit} > 0, shiftleft(1, int({bit})), 0))"
+    items = materialize(
+        purchases.groupBy("goods_id").agg(*named({"buyers": "count(*)", "mask": mask}))
+    )
+
+    def per_reseller(rows: DataFrame, mask: str) -> DataFrame:
+        bits = f"explode(sequence(1, {len(resellers)})) AS bit"
+        return rows.selectExpr("*", bits).where(f"getbit({mask}, bit) = 1")
+
+    rarest = top_per_group(items, "mask", ["buyers", "goods_id"], limit + 1).selectExpr(
+        "goods_id AS item_b", "buyers AS buyers_b", "mask AS mask_b"
+    )
+    reachable = (
+        per_reseller(items.select("mask").distinct(), "mask")
+        .join(per_reseller(rarest, "mask_b"), "bit")
+        .selectExpr("mask", "item_b", "buyers_b", "bit_count(mask & mask_b) AS shared_buyers")
+        .distinct()
+    )
+    unlinked = lookup(items, _closest(reachable, "mask", limit + 1), "mask", "inner")
+    candidates = (
+        both_directions(pair_counts(purchases.where(f"{bit} = 0")))
+        .union(unlinked.selectExpr("goods_id", "item_b", "0L"))
+        .groupBy("item_a", "item_b")
+        .agg(F.max("shared_buyers").alias("other_buyers"))
+    )
+    return with_item_columns(candidates, items).selectExpr(
+        "*", "other_buyers + bit_count(mask_a & mask_b) AS shared_buyers"
+    )
+
+
+def nearest_items(
+    purchases: DataFrame, limit: int = NEIGHBOURS, reseller_items: int = RESELLER_ITEMS
+) -> DataFrame:
+    """Each item's closest other items by cosine similarity, exactly.
+
+    The few largest baskets above ``reseller_items`` count in full at a cost linear in their size.
+    """
+    sizes = purchases.groupBy("customer_id").count().where(f"count > {reseller_items}")
+    largest = sizes.orderBy(F.desc("count"), "customer_id").limit(_MASK_BITS).collect()
+    if largest:
+        pairs = _candidates_with_resellers(purchases, [row.customer_id for row in largest], limit)
+    else:
+        pairs = with_item_columns(both_directions(pair_counts(purchases)), buyer_counts(purchases))
+    return _closest(pairs.where("item_a <> item_b"), "item_a", limit).selectExpr(
         "item_a AS goods_id",
         "rank",
         "item_b AS neighbour_id",
@@ -51,12 +110,6 @@ def rank_neighbours(pairs: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def nearest_items(purchases: DataFrame, limit: int = NEIGHBOURS) -> DataFrame:
-    """Each item's closest other items by cosine similarity."""
-    pairs = both_directions(pair_counts(purchases).where("item_a <> item_b"))
-    return rank_neighbours(with_item_columns(pairs, buyer_counts(purchases)), limit)
-
-
 def requested_pairs(requests: DataFrame) -> DataFrame:
     """The distinct requests that name two items. A pair and its reverse are different requests."""
     return requests.select("item_a", "item_b").dropna().distinct()

@@ -17,8 +17,7 @@ from comeback.functions.calendar import paid_before, paid_from
 from comeback.operators.frequencies import most_frequent
 from comeback.operators.joins import matching
 from comeback.settings import CUTOFFS
-from comeback.sources.scratch import cached
-from comeback.streaming.job import StreamJob
+from comeback.streaming.job import StatefulJob
 
 
 def _dated_lines(stream: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def _stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
-class RepurchaseLabels(StreamJob):
+class RepurchaseLabels(StatefulJob):
     """Each customer's last purchase before the cutoff and their first return after it."""
 
     def __init__(self, spark: SparkSession, state_dir: str, cutoff: date = CUTOFFS.train) -> None:
@@ -57,7 +56,7 @@ class RepurchaseLabels(StreamJob):
         return self.labels.read()
 
 
-class ItemMonthCounts(StreamJob):
+class ItemMonthCounts(StatefulJob):
     """Each item's lines and distinct buyers per month, the year ignored."""
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
@@ -80,7 +79,7 @@ class ItemMonthCounts(StreamJob):
         return self.months.read()
 
 
-class ItemRepeatBuyers(StreamJob):
+class ItemRepeatBuyers(StatefulJob):
     """Each item's buyers, those among them who bought it on several days, and the repeat days.
 
     State counts the days of every item and buyer. The few pairs that pass one day are also stored
@@ -106,25 +105,24 @@ class ItemRepeatBuyers(StreamJob):
         return totals.withColumnRenamed("buyer", "customer_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            repeated = batch.where("customer_id IS NOT NULL AND days > 1")
-            self.repeaters.write(repeated.select("goods_id", "customer_id"), batch_id)
-            repeat_buyers = self.repeaters.read(batch_id).groupBy("goods_id").count()
-            changed = repeat_buyers.join(batch.where("customer_id IS NULL"), "goods_id", "right")
-            figures = changed.fillna(0, ["count"]).selectExpr(
-                "goods_id",
-                "buyers",
-                "count AS repeat_buyers",
-                "days - buyers AS repeat_days",
-                "count / buyers AS repeat_buyer_ratio",
-            )
-            self.items.write(figures, batch_id)
+        repeated = batch.where("customer_id IS NOT NULL AND days > 1")
+        self.repeaters.write(repeated.select("goods_id", "customer_id"), batch_id)
+        repeat_buyers = self.repeaters.read(batch_id).groupBy("goods_id").count()
+        changed = repeat_buyers.join(batch.where("customer_id IS NULL"), "goods_id", "right")
+        figures = changed.fillna(0, ["count"]).selectExpr(
+            "goods_id",
+            "buyers",
+            "count AS repeat_buyers",
+            "days - buyers AS repeat_days",
+            "count / buyers AS repeat_buyer_ratio",
+        )
+        self.items.write(figures, batch_id)
 
     def result(self) -> DataFrame:
         return self.items.read()
 
 
-class CustomerActivity(StreamJob):
+class CustomerActivity(StatefulJob):
     """Each customer's lines, dates and orders, last purchase, favourite item and last city.
 
     State counts the lines of every customer and item. Counts only grow, so the favourite is either
@@ -156,19 +154,18 @@ class CustomerActivity(StreamJob):
         return events.groupBy("customer_id", "goods_id").agg(*named(figures))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch, measure=True):
-            totals = batch.where("goods_id IS NULL").drop("goods_id")
-            contenders = batch.selectExpr("customer_id", "goods_id", "count AS occurrences")
-            if batch_id:
-                stored = matching(self.customers.read(batch_id - 1), totals.select("customer_id"))
-                holders = stored.select("customer_id", "freq_goods", "favourite_lines")
-                contenders = holders.toDF(*contenders.columns).unionByName(contenders)
-            favourite = {
-                "freq_goods": most_frequent("goods_id"),
-                "favourite_lines": "max(IF(goods_id IS NULL, 0, occurrences))",
-            }
-            favourites = contenders.groupBy("customer_id").agg(*named(favourite))
-            self.customers.write(favourites.join(totals, "customer_id"), batch_id)
+        totals = batch.where("goods_id IS NULL").drop("goods_id")
+        contenders = batch.selectExpr("customer_id", "goods_id", "count AS occurrences")
+        if batch_id:
+            stored = matching(self.customers.read(batch_id - 1), totals.select("customer_id"))
+            holders = stored.select("customer_id", "freq_goods", "favourite_lines")
+            contenders = holders.toDF(*contenders.columns).unionByName(contenders)
+        favourite = {
+            "freq_goods": most_frequent("goods_id"),
+            "favourite_lines": "max(IF(goods_id IS NULL, 0, occurrences))",
+        }
+        favourites = contenders.groupBy("customer_id").agg(*named(favourite))
+        self.customers.write(favourites.join(totals, "customer_id"), batch_id)
 
     def result(self) -> DataFrame:
         return self.customers.read().select(

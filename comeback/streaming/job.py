@@ -5,8 +5,9 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from comeback.sources.scratch import cached
 from comeback.sources.versioned import VersionedTable
 
 # No row is ever too late, so state is never dropped and belongs on disk rather than on the heap.
@@ -44,13 +45,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.state_dir = state_dir
 
-    def updates(self, stream: DataFrame) -> DataFrame:
-        """The streaming query, whose new or changed rows are handed to :meth:`store`."""
-        return stream
-
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch of updates to the job's tables."""
+        """Write one batch to the job's tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -58,12 +55,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        writer = (
-            self.updates(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.state_dir}/checkpoint")
-            .foreachBatch(self.store)
-        )
+        writer = self._writer(stream).option("checkpointLocation", f"{self.state_dir}/checkpoint")
         cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         with _unless_set(self.spark, _STATE_ON_DISK | cores):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -73,5 +65,25 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.store)
+
     def _table(self, name: str, *keys: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.state_dir}/{name}", keys)
+
+
+class StatefulJob(StreamJob):
+    """A job that aggregates in Spark's state store and stores the rows that each batch changes."""
+
+    @abstractmethod
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """The streaming aggregation, whose new or changed rows are handed to :meth:`store`."""
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.updates(stream).writeStream.outputMode("update").foreachBatch(self._advance)
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        # State moves on only when the batch is computed, which must happen on a replay too, when
+        # the tables have it already and read nothing.
+        with cached(batch, measure=True):
+            self.store(batch, batch_id)

@@ -6,8 +6,7 @@ from comeback.cleaning.lines import clean_lines, nan_as_null
 from comeback.functions.aggregates import named
 from comeback.incremental.order_log import WINNING_CHANGE
 from comeback.operators.joins import matching
-from comeback.sources.scratch import cached
-from comeback.streaming.job import StreamJob
+from comeback.streaming.job import StatefulJob, StreamJob
 
 
 class CleanedLines(StreamJob):
@@ -34,7 +33,7 @@ class CleanedLines(StreamJob):
         return self.cleaned.read()
 
 
-class LatestLineVersions(StreamJob):
+class LatestLineVersions(StatefulJob):
     """The newest version of every changed line, and its number of distinct changes (``versions``).
 
     Changes without a line id are kept in ``set_aside``.
@@ -57,9 +56,8 @@ class LatestLineVersions(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.latest.write(batch.where("order_detail_id IS NOT NULL"), batch_id)
-            self.set_aside.write(batch.where("order_detail_id IS NULL").drop("versions"), batch_id)
+        self.latest.write(batch.where("order_detail_id IS NOT NULL"), batch_id)
+        self.set_aside.write(batch.where("order_detail_id IS NULL").drop("versions"), batch_id)
 
     def result(self) -> DataFrame:
         return self.latest.read()

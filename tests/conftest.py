@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from comeback.features.queries import stored_clean_lines
+from comeback.modelling.bundle import ModelBundle
 from comeback.session import build_session
+from comeback.settings import CUTOFFS
 from tests import shops
 
 ODD_SHOP = "built-in"
@@ -61,6 +64,11 @@ def loyal_shop(tmp_path_factory):
     return shops.write_tables(tmp_path_factory.mktemp("loyal_shop"), order_lines=shops.loyal_lines())
 
 
+@pytest.fixture(scope="session")
+def bundle(spark, loyal_shop):
+    return ModelBundle.fit(stored_clean_lines(spark, loyal_shop), CUTOFFS.train)
+
+
 @pytest.fixture
 def shop(request):
     if request.param == ODD_SHOP:
