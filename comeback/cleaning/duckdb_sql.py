@@ -139,5 +139,6 @@ CONFLICTING_ORDERS = WITH_CLEANED + " UNION ALL ".join(
 REPEATED_LINE_IDS = f"""{WITH_CLEANED},
 copies AS (SELECT order_detail_id, count(*) AS copies FROM delivered GROUP BY ALL),
 versions AS (
-    SELECT order_detail_id, count(*) AS versions FROM (SELECT DISTINCT * FROM delivered) GROUP BY ALL)
+    SELECT order_detail_id, count(*) AS versions
+    FROM (SELECT DISTINCT * FROM delivered) GROUP BY ALL)
 SELECT * FROM copies JOIN versions USING (order_detail_id) WHERE copies.copies > 1"""

@@ -3,18 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.cleaning import audits, repair
-from comeback.cleaning.lines import clean_lines, standardize, tidy_lines
-from comeback.cleaning.snapshots import describe_snapshots, history_before, store_snapshots
+from comeback.cleaning.lines import clean_lines, standardize
+from comeback.cleaning.snapshots import describe_snapshots, store_snapshots
 from comeback.settings import CUTOFFS, Cutoffs
 from comeback.sources.scratch import output_folder
 from comeback.sources.tables import read_order_lines, table_path, write_table
 
 
-def scoring_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tidied lines paid before the scoring cutoff, for reports that read no line amounts."""
-    return history_before(tidy_lines(read_order_lines(spark, data_dir)), CUTOFFS.score)
-
-
 def _as_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(read_order_lines(spark, data_dir))
 

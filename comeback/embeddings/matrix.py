@@ -177,8 +177,9 @@ def purchase_matrix(history: DataFrame, layout: Layout = LAYOUT) -> Iterator[Pur
     )
     shard_count = tasks * (size // (tasks * layout.shard_purchases) + 1)
     hand = f"pmod(xxhash64(goods_id), ceil(basket_size / {layout.basket_items}))"
+    shard = f"int(pmod(xxhash64(customer_id, {hand}), {shard_count}))"
     shards = (
-        purchases.selectExpr("*", f"int(pmod(xxhash64(customer_id, {hand}), {shard_count})) AS shard")
+        purchases.selectExpr("*", f"{shard} AS shard")
         .repartitionById(tasks, "shard")
         .groupBy("shard", "goods_id", "dealt")
         .agg(F.expr("collect_list(struct(customer_id, term_count)) AS purchases"))

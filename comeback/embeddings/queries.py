@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comeback.cleaning.queries import scoring_history
+from comeback.cleaning.inputs import scoring_history
 from comeback.embeddings.clusters import cluster_items
 from comeback.embeddings.matrix import purchase_matrix
 from comeback.embeddings.pca import component_scores, explained_variance

@@ -108,7 +108,9 @@ _GRAINS = (
 )
 
 
-def customer_features(history: DataFrame, names: Sequence[str] = feature_names.CUSTOMER) -> DataFrame:
+def customer_features(
+    history: DataFrame, names: Sequence[str] = feature_names.CUSTOMER
+) -> DataFrame:
     """One row per customer of a cleaned history, with the named features.
 
     Tidied lines will do unless monthly spending is asked for, which needs repaired amounts.

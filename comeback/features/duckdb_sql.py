@@ -24,7 +24,8 @@ def _usual(column: str, name: str) -> str:
     return f"""(
         SELECT customer_id, {column} AS {name}, count(*) AS {name}_lines
         FROM lines WHERE {column} IS NOT NULL GROUP BY customer_id, {column}
-        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, {column}) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, {column}) = 1
+    )"""
 
 
 def _summary(key: str, inner: str, measures: dict[str, str], where: str = "true") -> str:

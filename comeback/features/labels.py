@@ -19,7 +19,10 @@ def label_customers(lines: DataFrame, cutoff: date, days: int | None = None) ->
     known = lines.where("customer_id IS NOT NULL")
     if days is not None:
         known = known.where(paid_before(cutoff + timedelta(days)))
-    sides = {"seen": f"bool_or({paid_before(cutoff)})", "label": f"int(bool_or({paid_from(cutoff)}))"}
+    sides = {
+        "seen": f"bool_or({paid_before(cutoff)})",
+        "label": f"int(bool_or({paid_from(cutoff)}))",
+    }
     return known.groupBy("customer_id").agg(*named(sides)).where("seen").drop("seen")
 
 

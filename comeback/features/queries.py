@@ -9,8 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comeback.cleaning.lines import clean_lines, tidy_lines
-from comeback.cleaning.queries import scoring_history
+from comeback.cleaning.inputs import scoring_history, stored_clean_lines, tidied_lines
+from comeback.cleaning.lines import clean_lines
 from comeback.cleaning.snapshots import history_before
 from comeback.features import names, reports, rolling
 from comeback.features.customers import customer_features
@@ -25,15 +25,6 @@ from comeback.sources.scratch import materialize, output_folder
 from comeback.sources.tables import read_order_lines, table_path, write_table
 
 
-def stored_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned log in a scratch table, for jobs that aggregate it many times."""
-    return materialize(clean_lines(read_order_lines(spark, data_dir)))
-
-
-def _tidied(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tidy_lines(read_order_lines(spark, data_dir))
-
-
 def _at_both_cutoffs(spark: SparkSession, build: Callable[[date], DataFrame]) -> list[DataFrame]:
     return concurrently(spark, partial(build, CUTOFFS.train), partial(build, CUTOFFS.score))
 
@@ -144,12 +135,12 @@ def repurchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repurchase_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training customer: activity, favourite item with its repeat rate, and the label."""
-    return reports.overview(_tidied(spark, data_dir), CUTOFFS.train)
+    return reports.overview(tidied_lines(spark, data_dir), CUTOFFS.train)
 
 
 def repurchase_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repurchase rate of the training customers by province, membership and repeat buying."""
-    return reports.segment_rates(_tidied(spark, data_dir), CUTOFFS.train)
+    return reports.segment_rates(tidied_lines(spark, data_dir), CUTOFFS.train)
 
 
 def rolling_cutoff_training_sets(
@@ -160,12 +151,12 @@ def rolling_cutoff_training_sets(
 ) -> DataFrame:
     """Store point-in-time features and 180-day labels for several cutoffs."""
     output = output_folder(spark, "training-sets", output_dir)
-    return rolling.store_training_sets(_tidied(spark, data_dir), output, cutoffs)
+    return rolling.store_training_sets(tidied_lines(spark, data_dir), output, cutoffs)
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes for province, city and favourite item, each snapshot by dictionaries of its own."""
-    lines = _tidied(spark, data_dir)
+    lines = tidied_lines(spark, data_dir)
 
     def encode(cutoff: date) -> DataFrame:
         customers = materialize(customer_features(history_before(lines, cutoff), [*CODE_COLUMNS]))
@@ -179,7 +170,7 @@ def encode_with_training_codes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the training dictionaries and code the scoring snapshot from the stored copy."""
-    lines = _tidied(spark, data_dir)
+    lines = tidied_lines(spark, data_dir)
     training = customer_features(history_before(lines, CUTOFFS.train), [*CODE_COLUMNS])
     scoring = customer_features(history_before(lines, CUTOFFS.score), [*CODE_COLUMNS])
     output = output_folder(spark, "codes", output_dir)

@@ -21,7 +21,7 @@ COMPARABLE_FEATURES = tuple(
 
 
 def overview(lines: DataFrame, cutoff: date) -> DataFrame:
-    """Per customer known at the cutoff: activity, favourite item, its repeat rate, and the label."""
+    """Per customer known at the cutoff: activity, favourite item, its repeat rate, and label."""
     history = history_before(lines, cutoff)
     customers = customer_features(
         history, ["count", "user_order_day", "order_pay_date_last", "freq_goods"]

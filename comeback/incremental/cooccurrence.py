@@ -40,7 +40,7 @@ class CooccurrenceStore:
             self.counts.write(totals.toDF(*added.columns), version)
 
     def growth_since(self, version: int) -> DataFrame:
-        """Every ordered pair's ``shared_buyers`` now, and ``shared_before`` at an earlier version."""
+        """Every ordered pair's ``shared_buyers`` now, and ``shared_before`` at that version."""
         before = self.counts.read(version).withColumnRenamed("shared_buyers", "shared_before")
         compared = self.counts.read().join(before, _PAIR, "left").fillna(0, ["shared_before"])
         return both_directions(compared.select(*_PAIR, "shared_before", "shared_buyers"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comeback.cleaning.queries import scoring_history
+from comeback.cleaning.inputs import scoring_history
 from comeback.cleaning.snapshots import history_before, label_window
 from comeback.incremental.cooccurrence import CooccurrenceStore
 from comeback.incremental.features import CustomerFeatureStore

@@ -34,7 +34,7 @@ def backtest(
     """Per cutoff and customer known by then: did they return within the horizon, and the forecast.
 
     The forecast comes from a model fitted one horizon earlier, whose labels are complete when the
-    cutoff starts. A snapshot that is scored for one cutoff and trained on for another is built once.
+    cutoff starts. A snapshot that one cutoff scores and another trains on is built once.
     Embeddings are left out. The loss per cutoff is logged.
     """
     spark, horizon = lines.sparkSession, timedelta(horizon_days)
@@ -60,5 +60,5 @@ def backtest(
     forecasts = concurrently(spark, *(partial(forecast, cutoff) for cutoff in cutoffs))
     outcome = reduce(DataFrame.unionByName, forecasts)
     for row in sorted(loss_by(outcome, "cutoff").collect()):
-        log.info("cutoff %s: %d customers, weighted log loss %.6f", row.cutoff, row.customers, row.loss)
+        log.info("weighted log loss at %s: %.6f", row.cutoff, row.loss)
     return outcome

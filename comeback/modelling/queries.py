@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comeback.cleaning.inputs import stored_clean_lines
 from comeback.cleaning.snapshots import history_before
 from comeback.features.labels import label_customers
-from comeback.features.queries import stored_clean_lines
 from comeback.features.table import build_features
 from comeback.modelling import metrics
 from comeback.modelling.backtest import backtest

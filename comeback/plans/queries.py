@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback.modelling.metrics import best_valid_scores
 from comeback.plans.repurchase import score_exports, score_order_log, sheet_folder
 from comeback.sources import score_sheet
-from comeback.sources.queries import restored_exports
+from comeback.sources.exports import restored_exports
 from comeback.sources.scratch import output_folder
 from comeback.sources.tables import read_order_lines, read_table, table_path
 

@@ -21,7 +21,7 @@ def describe_input(spark: SparkSession, path: str) -> dict[str, Any]:
 
 
 class Stages:
-    """The stages of all runs with the same settings, which should include a description of the input.
+    """The stages of all runs with the same settings, which should also describe the input.
 
     Runs with other settings get another folder and share nothing. A stage counts as finished only
     once it is committed; a half-written one is done again.

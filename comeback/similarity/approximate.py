@@ -123,7 +123,7 @@ def _shortlisted_pairs(
     light_pairs: DataFrame, heavy: DataFrame, buyers: DataFrame, limit: int
 ) -> DataFrame:
     """Each item's most promising pairs, with the heavy buyers counted exactly for just those."""
-    evidence = {"light_buyers": "coalesce(max(shared_buyers), 0)", "votes": "coalesce(max(votes), 0)"}
+    evidence = {"light_buyers": "nvl(max(shared_buyers), 0)", "votes": "nvl(max(votes), 0)"}
     candidates = (
         light_pairs.unionByName(_nominations(heavy, buyers, limit), allowMissingColumns=True)
         .where("item_a <> item_b")
@@ -133,8 +133,8 @@ def _shortlisted_pairs(
     promise = [F.desc(F.expr("pow(light_buyers + votes, 2) / buyers_b")), "item_b"]
     shortlist = top_per_group(
         with_item_columns(candidates, buyers), "item_a", promise, _GROUP_FACTOR * limit
-    )
-    counted = overlap_of_pairs(materialize(shortlist.select("item_a", "item_b", "light_buyers")), heavy)
+    ).select("item_a", "item_b", "light_buyers")
+    counted = overlap_of_pairs(materialize(shortlist), heavy)
     return counted.selectExpr("item_a", "item_b", "light_buyers + shared_buyers AS shared_buyers")
 
 

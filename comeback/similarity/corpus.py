@@ -2,8 +2,8 @@
 
 A customer occurs in an item's document once for every date on which they bought it. The long forms
 (:func:`buyer_sequences`, :func:`term_counts`) have no size limit and are what the models read.
-:func:`buyer_sets` and :func:`buyer_documents` are exports with one row per item, so the most popular
-item has to fit into one Spark value, which holds 2 GB.
+:func:`buyer_sets` and :func:`buyer_documents` are exports with one row per item, so the most
+popular item has to fit into one Spark value, which holds 2 GB.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,8 @@ def _words(history: DataFrame) -> DataFrame:
 
 def index_items(history: DataFrame) -> DataFrame:
     """Number the items from 0 in ascending id order, as ``item_index``."""
-    return number_rows(item_lines(history).select("goods_id").distinct(), ["goods_id"], "item_index")
+    items = item_lines(history).select("goods_id").distinct()
+    return number_rows(items, ["goods_id"], "item_index")
 
 
 def buyer_sets(history: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ ITEM_COOCCURRENCE = f"{_WITH_PURCHASES} SELECT * FROM pairs"
 ITEM_COSINE = f"{_WITH_PURCHASES} SELECT item_a, item_b, cosine FROM sized"
 
 ITEM_JACCARD = f"""{_WITH_PURCHASES}
-SELECT item_a, item_b, shared_buyers / (buyers_a + buyers_b - shared_buyers) AS jaccard FROM sized"""
+SELECT item_a, item_b, shared_buyers / (buyers_a + buyers_b - shared_buyers) AS jaccard
+FROM sized"""
 
 MOST_SIMILAR_ITEMS = f"""{_WITH_PURCHASES}
 SELECT item_a AS goods_id,

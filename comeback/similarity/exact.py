@@ -37,7 +37,8 @@ def similarity(purchases: DataFrame, measure: str) -> DataFrame:
     if measure not in MEASURES:
         raise ValueError(f"measure must be one of {', '.join(MEASURES)}, not {measure!r}")
     pairs = with_item_columns(pair_counts(purchases), buyer_counts(purchases))
-    return both_directions(pairs.selectExpr("item_a", "item_b", f"{MEASURES[measure]} AS {measure}"))
+    value = F.expr(MEASURES[measure]).alias(measure)
+    return both_directions(pairs.select("item_a", "item_b", value))
 
 
 def _closest(pairs: DataFrame, group: str, limit: int) -> DataFrame:
@@ -116,7 +117,7 @@ def requested_pairs(requests: DataFrame) -> DataFrame:
 
 
 def buyer_overlap(requests: DataFrame, purchases: DataFrame) -> DataFrame:
-    """For requested item pairs, the sizes of both buyer sets, their intersection and their union."""
+    """For requested item pairs, the sizes of both buyer sets, their intersection and union."""
     return overlap_of_pairs(requested_pairs(requests), purchases).selectExpr(
         "*", "buyers_a + buyers_b - shared_buyers AS combined_buyers"
     )

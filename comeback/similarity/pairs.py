@@ -83,7 +83,9 @@ def pair_counts(purchases: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFra
     return _count_by_tile(blocked, "pmod(xxhash64(goods_id), blocks)", "blocks")
 
 
-def added_pair_counts(known: DataFrame, new: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def added_pair_counts(
+    known: DataFrame, new: DataFrame, block_items: int = BLOCK_ITEMS
+) -> DataFrame:
     """By how much :func:`pair_counts` grows when ``new`` purchases join the ``known`` ones.
 
     The two must not overlap. New items fill the first blocks of a basket and only tiles with such a
@@ -97,7 +99,9 @@ def added_pair_counts(known: DataFrame, new: DataFrame, block_items: int = BLOCK
         "known_blocks": f"ceil(count_if(NOT is_new) / {block_items})",
     }
     large_baskets = (
-        baskets.groupBy("customer_id").agg(*named(sizes)).where("new_blocks > 1 OR known_blocks > 1")
+        baskets.groupBy("customer_id")
+        .agg(*named(sizes))
+        .where("new_blocks > 1 OR known_blocks > 1")
     )
     block = """IF(is_new, pmod(xxhash64(goods_id), new_blocks),
                   new_blocks + pmod(xxhash64(goods_id), known_blocks))"""
@@ -118,7 +122,8 @@ def overlap_of_pairs(pairs: DataFrame, purchases: DataFrame) -> DataFrame:
         "IF(buyers_a <= buyers_b, item_a, item_b) AS smaller",
         "IF(buyers_a <= buyers_b, item_b, item_a) AS goods_id",
     )
-    listed = lookup(oriented, purchases.withColumnRenamed("goods_id", "smaller"), "smaller", "inner")
+    buyers_of_smaller = purchases.withColumnRenamed("goods_id", "smaller")
+    listed = lookup(oriented, buyers_of_smaller, "smaller", "inner")
     shared = matching(listed, purchases).groupBy("item_a", "item_b").count()
     return sized.join(shared, ["item_a", "item_b"], "left").selectExpr(
         "* EXCEPT (count)", "IF(item_a = item_b, buyers_a, coalesce(count, 0)) AS shared_buyers"

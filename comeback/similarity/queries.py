@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comeback.cleaning.queries import scoring_history
+from comeback.cleaning.inputs import scoring_history
 from comeback.features.purchases import distinct_purchases
 from comeback.similarity import approximate, corpus, exact, sketches
 from comeback.sources.scratch import output_folder

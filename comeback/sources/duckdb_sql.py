@@ -26,7 +26,8 @@ WITH split AS (
     FROM order_exports),
 unquoted AS (
     SELECT *, [if(text IN ('', 'NaN', 'NA', 'NULL'), NULL, text) FOR text IN
-               [if(field[1] = '"', replace(field[2:-2], '""', '"'), field) FOR field IN raw]] AS fields
+               [if(field[1] = '"', replace(field[2:-2], '""', '"'), field) FOR field IN raw]
+              ] AS fields
     FROM split),
 headed AS (
     SELECT *, first(fields) OVER (PARTITION BY file_id ORDER BY line_no) AS header

@@ -3,23 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.sources import exports
-from comeback.sources.scratch import cached, output_folder, scratch_path
+from comeback.sources.scratch import cached, output_folder
 from comeback.sources.tables import read_table, table_path, write_table
 
 
-def restored_exports(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived exports of a data folder as CSV files and return their folder."""
-    folder = scratch_path(spark)
-    exports.restore_export_files(read_table(spark, data_dir, "order_exports"), folder)
-    return folder
-
-
 def ingest_order_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the CSV exports into one typed order-line table, setting damaged records aside."""
-    output = output_folder(spark, "ingest", output_dir)
-    return exports.load_exports(spark, restored_exports(spark, data_dir), output).accepted
+    files = exports.restored_exports(spark, data_dir)
+    return exports.load_exports(spark, files, output_folder(spark, "ingest", output_dir)).accepted
 
 
 def rejected_export_lines(

@@ -97,10 +97,10 @@ class ItemRepeatBuyers(StatefulJob):
         new_days = lines.select("goods_id", "customer_id", "month_day").dropDuplicates()
         new_buyers = lines.select("goods_id", "customer_id").dropDuplicates()
         events = _stack(
-            new_days.selectExpr("goods_id", "explode(array(customer_id, NULL)) AS buyer", "1 AS day"),
+            new_days.selectExpr("*", "explode(array(customer_id, NULL)) AS buyer"),
             new_buyers.select("goods_id"),
         )
-        counts = {"days": "count(day)", "buyers": "count_if(day IS NULL)"}
+        counts = {"days": "count(month_day)", "buyers": "count_if(month_day IS NULL)"}
         totals = events.groupBy("goods_id", "buyer").agg(*named(counts))
         return totals.withColumnRenamed("buyer", "customer_id")
 

@@ -41,4 +41,5 @@ REPURCHASE_LABELS = """
 SELECT customer_id, max(order_pay_time) FILTER (order_pay_time < '2013-07-04') AS last_before,
        min(order_pay_time) FILTER (order_pay_time >= '2013-07-04') AS first_return,
        (first_return IS NOT NULL)::INT AS label
-FROM order_lines WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING last_before IS NOT NULL"""
+FROM order_lines WHERE customer_id IS NOT NULL
+GROUP BY customer_id HAVING last_before IS NOT NULL"""

@@ -9,7 +9,7 @@ from comeback.streaming.job import StreamJob
 
 
 class ExportLoader(StreamJob):
-    """Appends each file's records, exactly once, to the typed ``lines`` or to the ``quarantine``."""
+    """Appends each file's records, exactly once, to the typed ``lines`` or the ``quarantine``."""
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)

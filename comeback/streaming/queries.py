@@ -6,10 +6,10 @@ To follow a live folder instead, hand a feed from :mod:`comeback.streaming.feeds
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comeback.features.queries import stored_clean_lines
+from comeback.cleaning.inputs import stored_clean_lines
 from comeback.modelling.bundle import ModelBundle
 from comeback.settings import CUTOFFS
-from comeback.sources.queries import restored_exports
+from comeback.sources.exports import restored_exports
 from comeback.sources.scratch import output_folder
 from comeback.sources.tables import read_order_lines, read_table
 from comeback.streaming import aggregates

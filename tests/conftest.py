@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from comeback.features.queries import stored_clean_lines
+from comeback.cleaning.inputs import stored_clean_lines
 from comeback.modelling.bundle import ModelBundle
 from comeback.session import build_session
 from comeback.settings import CUTOFFS
@@ -16,7 +16,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="data folder to check the queries on, absolute or below TEST_DATA_DIR; may be repeated",
+        help="data folder to check the queries on, absolute or below TEST_DATA_DIR (repeatable)",
     )
 
 
@@ -61,7 +61,7 @@ def odd_shop(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def loyal_shop(tmp_path_factory):
-    return shops.write_tables(tmp_path_factory.mktemp("loyal_shop"), order_lines=shops.loyal_lines())
+    return shops.write_tables(tmp_path_factory.mktemp("loyal"), order_lines=shops.loyal_lines())
 
 
 @pytest.fixture(scope="session")

@@ -5,8 +5,8 @@ import random
 import numpy as np
 import pytest
 
+from comeback.cleaning.inputs import scoring_history
 from comeback.cleaning.lines import tidy_lines
-from comeback.cleaning.queries import scoring_history
 from comeback.embeddings import queries
 from comeback.embeddings.items import item_embeddings
 from comeback.embeddings.matrix import Layout, purchase_matrix
@@ -53,7 +53,8 @@ def check_scores(scores, matrix):
     covariance = scores.T @ scores / max(len(matrix) - 1, 1)
     assert np.allclose(covariance, np.diag(variances[:10]), rtol=0.005, atol=1e-4)
     for i in range(rank):
-        if variances[i + 1] < 0.91 * variances[i] and (not i or variances[i] < 0.91 * variances[i - 1]):
+        above = variances[i - 1] if i else np.inf
+        if variances[i + 1] < 0.91 * variances[i] and variances[i] < 0.91 * above:
             assert abs(np.corrcoef(scores[:, i], vectors[:, i])[0, 1]) > 0.995
 
 
@@ -72,7 +73,8 @@ def scatter(points, labels):
 def check_clusters(labels, matrix):
     profiles = cosines(matrix)
     products = profiles @ profiles
-    affinity = np.exp(-0.1 * (np.add.outer(products.diagonal(), products.diagonal()) - 2 * products))
+    lengths = products.diagonal()
+    affinity = np.exp(-0.1 * (np.add.outer(lengths, lengths) - 2 * products))
     roots = np.sqrt(affinity.sum(axis=1))
     points = np.linalg.eigh(affinity / np.outer(roots, roots))[1][:, -3:] / roots[:, None]
     best, draw = np.inf, np.random.default_rng(0)

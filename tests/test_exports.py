@@ -51,7 +51,8 @@ def test_fields_survive_a_round_trip(spark):
         ["".join(draw.choices('a,"\\ $1𠀋', k=draw.randrange(5))) for _ in range(draw.randint(2, 5))]
         for _ in range(2000)
     ]
-    expected = {csv_line(fields): fields for fields in [*records, ['x",' * 50_000, ""], ['"'] * 9000]}
+    records += [['x",' * 50_000, ""], ['"'] * 9000]
+    expected = {csv_line(fields): fields for fields in records}
     assert evaluate(spark, expected, split_fields("text")) == expected
 
 
@@ -71,7 +72,8 @@ def test_columns_are_found_by_name_and_the_first_misfit_is_named(spark):
     ]
     archive = [{"file_id": 1, "line_no": n, "line_text": text} for n, text in enumerate(texts)]
     parsed = exports.parse_records(exports.archive_records(frame(spark, archive, EXPORT_LINE)))
-    good = exports.accepted_lines(parsed).select("goods_id", "customer_city", "order_id", "member_id")
+    columns = ["goods_id", "customer_city", "order_id", "member_id"]
+    good = exports.accepted_lines(parsed).select(columns)
     bad = exports.rejected_records(parsed).select("line_no", "reason", "bad_column")
     assert sorted(rows_of(good)) == [(1, " x ", None, None), (2, None, 3, None)]
     assert sorted(rows_of(bad)) == [(4, "value", "order_id"), (5, "shape", None)]

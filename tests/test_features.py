@@ -79,7 +79,9 @@ def test_item_features_by_hand(lines):
     assert_columns(item_features(history_before(lines, CUTOFFS.train), [*expected]), expected)
 
 
-@pytest.mark.parametrize(("days", "labels"), [(None, [1, 1, 0]), (182, [1, 0, 0]), (183, [1, 1, 0])])
+@pytest.mark.parametrize(
+    ("days", "labels"), [(None, [1, 1, 0]), (182, [1, 0, 0]), (183, [1, 1, 0])]
+)
 def test_labels_by_hand(lines, days, labels):
     assert_columns(label_customers(lines, CUTOFFS.train, days), {"label": labels})
 
@@ -91,7 +93,11 @@ def test_unknown_features_are_refused(lines):
 
 def test_model_input_follows_the_given_order(spark):
     table = spark.createDataFrame(
-        [(1, "b", "Z", 10, True, None), (2, "a", None, 9, False, 2.5), (3, "b", "B", None, None, 1.0)],
+        [
+            (1, "b", "Z", 10, True, None),
+            (2, "a", None, 9, False, 2.5),
+            (3, "b", "B", None, None, 1.0),
+        ],
         "customer_id int, customer_province string, customer_city string, freq_goods bigint, "
         "is_member boolean, price double",
     )

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from comeback.cleaning.queries import scoring_history
+from comeback.cleaning.inputs import scoring_history
 from comeback.cleaning.snapshots import history_before, label_window
 from comeback.features.purchases import distinct_purchases
 from comeback.incremental import duckdb_sql

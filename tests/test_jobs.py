@@ -37,7 +37,8 @@ def test_restart_repeats_no_stage_and_a_further_start_changes_nothing(
     spark, loyal_shop, tmp_path, caplog
 ):
     with caplog.at_level(logging.INFO, "comeback"):
-        assert queries.repurchase_scores_restartable(spark, loyal_shop, str(tmp_path)).count() == 604
+        sheet = queries.repurchase_scores_restartable(spark, loyal_shop, str(tmp_path))
+        assert sheet.count() == 604
         written = modification_times(tmp_path)
         report = score_order_log(spark, f"{loyal_shop}/order_lines.parquet", str(tmp_path))
     ran = [message for message in caplog.messages if message.startswith("running stage")]

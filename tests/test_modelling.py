@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from comeback.cleaning.inputs import stored_clean_lines
 from comeback.cleaning.snapshots import history_before
 from comeback.features import names
 from comeback.features.duckdb_sql import CUSTOMER_FAVOURITE_ITEM, LABELS
-from comeback.features.queries import stored_clean_lines
 from comeback.features.table import build_features
 from comeback.modelling import metrics, queries
 from comeback.modelling.boosting import RepurchaseModel
@@ -34,7 +34,7 @@ def beats_the_base_rate(rows):
 
 def numbered_customers(spark, count):
     return spark.range(count).selectExpr(
-        "id AS customer_id", "int(id % 10 < 3) AS label", "array(double(id % 10), sin(id)) AS features"
+        "id AS customer_id", "int(id % 10 < 3) AS label", "array(id % 10, sin(id)) AS features"
     )
 
 
@@ -114,7 +114,8 @@ def test_infinite_features_are_only_large_numbers(spark):
 
 def test_the_beginning_of_a_model_scores_like_a_shorter_model(spark):
     customers = numbered_customers(spark, 200)
-    short, long = (RepurchaseModel.fit(customers, Boosting(n, 2), ["digit", "noise"]) for n in (2, 3))
+    features = ["digit", "noise"]
+    short, long = (RepurchaseModel.fit(customers, Boosting(n, 2), features) for n in (2, 3))
     staged = long.score_by_length(customers, [2, 3])
     for length, model in ((2, short), (3, long)):
         expected = model.score(customers)
@@ -123,7 +124,8 @@ def test_the_beginning_of_a_model_scores_like_a_shorter_model(spark):
 
 def test_model_learns_and_is_stored(spark, loyal_shop, tmp_path):
     scored = queries.train_repurchase_model(spark, loyal_shop, str(tmp_path))
-    assert_same_table(scored.drop("result", "holdout_loss"), queries.stratified_split(spark, loyal_shop))
+    split = queries.stratified_split(spark, loyal_shop)
+    assert_same_table(scored.drop("result", "holdout_loss"), split)
     rows = scored.toPandas()
     held_out = rows[rows.side == "validation"]
     assert rows.result.between(0, 1, inclusive="neither").all()
@@ -160,11 +162,12 @@ def test_backtest_learns_and_cannot_see_the_future(spark, loyal_shop, tmp_path,
         outcome = queries.backtest_repurchase_model(spark, loyal_shop)
     assert caplog.text.count("weighted log loss") == 2
     rows = outcome.toPandas()
-    assert rows.groupby("cutoff").size().to_dict() == {date(2013, 7, 4): 600, date(2013, 10, 2): 602}
+    assert rows.cutoff.value_counts().to_dict() == {date(2013, 7, 4): 600, date(2013, 10, 2): 602}
     rates = rows[rows.cutoff == date(2013, 10, 2)].groupby("label").result.mean()
     assert rates[1] > rates[0] + 0.2
 
-    past = [row for row in loyal_lines() if (row["order_pay_time"] or datetime.max).date() < CUTOFFS.train]
+    dated = [row for row in loyal_lines() if row["order_pay_time"]]
+    past = [row for row in dated if row["order_pay_time"] < datetime(2013, 7, 4)]
     blind = queries.backtest_repurchase_model(spark, write_tables(tmp_path, order_lines=past[::-1]))
     first = f"cutoff = DATE '{CUTOFFS.train}'"
     assert_same_table(blind.where(first).drop("label"), outcome.where(first).drop("label"))

@@ -6,8 +6,8 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from comeback.cleaning.inputs import scoring_history
 from comeback.cleaning.lines import clean_lines
-from comeback.cleaning.queries import scoring_history
 from comeback.embeddings.matrix import Layout, purchase_matrix
 from comeback.features import queries as features
 from comeback.features.customers import customer_features
@@ -57,7 +57,8 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed):
 def test_the_repair_splits_an_order_that_holds_a_third_of_the_log(spark, data_root, configure):
     configure(AS_IF_LARGE)
     raw = read_order_lines(spark, f"{data_root}/sf0.001").repartition(8)
-    cleaned = clean_lines(raw.withColumn("order_id", F.expr("IF(hash(order_id) % 3 = 0, 1, order_id)")))
+    huge_order = F.expr("IF(hash(order_id) % 3 = 0, 1, order_id)")
+    cleaned = clean_lines(raw.withColumn("order_id", huge_order))
     cleaned.collect()
     assert "skew=true" in plan_of(cleaned)
 

@@ -20,7 +20,9 @@ def brute_force_counts(purchases):
     for customer, item in purchases:
         baskets[customer].add(item)
     return Counter(
-        pair for items in baskets.values() for pair in combinations_with_replacement(sorted(items), 2)
+        pair
+        for items in baskets.values()
+        for pair in combinations_with_replacement(sorted(items), 2)
     )
 
 
@@ -127,9 +129,9 @@ def test_nearly_nearest_items_where_heavy_buyers_dominate(spark, resellers):
 def test_monthly_buyer_estimates(spark, shop):
     sql = """
         WITH months AS (
-            SELECT DISTINCT goods_id, date_trunc('month', order_pay_time)::DATE AS month, customer_id
+            SELECT DISTINCT goods_id, customer_id, date_trunc('month', order_pay_time)::DATE "month"
             FROM order_lines
-            WHERE goods_id IS NOT NULL AND customer_id IS NOT NULL AND order_pay_time < '2014-01-01')
+            WHERE goods_id IS NOT NULL AND customer_id IS NOT NULL AND year(order_pay_time) < 2014)
         SELECT DISTINCT goods_id, month, count(*) OVER (PARTITION BY goods_id, month),
                count(DISTINCT customer_id) OVER (PARTITION BY goods_id ORDER BY month)
         FROM months ORDER BY ALL"""
