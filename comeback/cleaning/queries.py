@@ -28,8 +28,8 @@ def cut_snapshots(
 ) -> DataFrame:
     """Store the training history, label window and scoring history, and describe each."""
     cleaned = clean_lines(read_order_lines(spark, data_dir))
-    output = output_folder(spark, "snapshots", output_dir)
-    return describe_snapshots(store_snapshots(cleaned, output, cutoffs))
+    path = table_path(output_folder(spark, "cut", output_dir), "snapshots")
+    return describe_snapshots(store_snapshots(cleaned, path, cutoffs))
 
 
 def order_line_defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:

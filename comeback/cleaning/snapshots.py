@@ -1,17 +1,15 @@
 """Point-in-time cuts of the order log. Lines without a pay time belong to none."""
 
-from collections.abc import Mapping
 from datetime import date, timedelta
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from comeback.functions.aggregates import named
 from comeback.functions.calendar import paid_before, paid_from
 from comeback.functions.money import money_sum
-from comeback.operators.concurrency import concurrently
 from comeback.settings import CUTOFFS, Cutoffs
-from comeback.sources.scratch import cached
-from comeback.sources.tables import table_path, write_table
+
+SNAPSHOTS = ("train_history", "label_window", "score_history")
 
 
 def history_before(lines: DataFrame, cutoff: date) -> DataFrame:
@@ -25,31 +23,28 @@ def label_window(lines: DataFrame, cutoff: date, days: int | None = None) -> Dat
     return later if days is None else later.where(paid_before(cutoff + timedelta(days)))
 
 
-def store_snapshots(
-    cleaned: DataFrame, output_dir: str, cutoffs: Cutoffs = CUTOFFS
-) -> dict[str, DataFrame]:
-    """Write both histories and the label window, replacing earlier ones, and return them."""
-    with cached(cleaned):
-        cuts = {
-            "train_history": history_before(cleaned, cutoffs.train),
-            "label_window": label_window(cleaned, cutoffs.train),
-            "score_history": history_before(cleaned, cutoffs.score),
-        }
-        writes = [partial(write_table, cuts[name], table_path(output_dir, name)) for name in cuts]
-        return dict(zip(cuts, concurrently(cleaned.sparkSession, *writes), strict=True))
-
-
-def describe_snapshots(snapshots: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per snapshot with its lines, customers, total amount and time span."""
-    descriptions = (
-        lines.selectExpr(
-            f"'{name}' AS snapshot",
-            "count(*) AS lines",
-            "count(DISTINCT customer_id) AS customers",
-            f"{money_sum('order_detail_amount')} AS amount",
-            "min(order_pay_time) AS first_paid",
-            "max(order_pay_time) AS last_paid",
-        )
-        for name, lines in snapshots.items()
+def store_snapshots(cleaned: DataFrame, path: str, cutoffs: Cutoffs = CUTOFFS) -> DataFrame:
+    """Write both histories and the label window in place of earlier ones, and return the table.
+
+    Each snapshot is one partition, such as ``snapshot=train_history``. One pass writes all three.
+    """
+    spans = (paid_before(cutoffs.train), paid_from(cutoffs.train), paid_before(cutoffs.score))
+    names = (f"IF({span}, '{name}', NULL)" for name, span in zip(SNAPSHOTS, spans, strict=True))
+    rows = cleaned.selectExpr("*", f"explode(array({', '.join(names)})) AS snapshot")
+    rows.where("snapshot IS NOT NULL").write.option("partitionOverwriteMode", "static").parquet(
+        path, mode="overwrite", partitionBy="snapshot"
     )
-    return reduce(DataFrame.unionByName, descriptions)
+    return cleaned.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def describe_snapshots(stored: DataFrame) -> DataFrame:
+    """One row per snapshot, also for an empty one: its lines, customers, amount and time span."""
+    figures = {
+        "lines": "count(*)",
+        "customers": "count(DISTINCT customer_id)",
+        "amount": money_sum("order_detail_amount"),
+        "first_paid": "min(order_pay_time)",
+        "last_paid": "max(order_pay_time)",
+    }
+    names = stored.sparkSession.sql(f"SELECT explode(array{SNAPSHOTS}) AS snapshot")
+    return names.join(stored.groupBy("snapshot").agg(*named(figures)), "snapshot", "left").fillna(0)

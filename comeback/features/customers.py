@@ -1,20 +1,16 @@
 """What a customer's own order lines say about them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from comeback.features import names as feature_names
 from comeback.features.grains import Grain, ValueGrain, compute_features
-from comeback.features.purchases import purchase_edges
-from comeback.functions.aggregates import (
-    count_or_null,
-    latest_text,
-    monthly_summary,
-    named,
-    summary,
-)
+from comeback.features.purchases import edge_histogram
+from comeback.functions.aggregates import count_or_null, latest_text, named
 from comeback.functions.money import money_sum
+from comeback.functions.summaries import histogram_summary, monthly_summary
 from comeback.operators.frequencies import most_frequent
 
 _FIRST_DAY = "min(dayofyear(order_pay_date))"
@@ -52,7 +48,13 @@ _BY_LINE = {
 # Kept apart from the above because aggregating text makes Spark sort instead of hash.
 _BY_LATEST_LINE = {place: latest_text(place) for place in feature_names.LOCATION}
 
+FAVOURITE_ITEM = {
+    "freq_goods": most_frequent("goods_id"),
+    "favourite_lines": "max(IF(goods_id IS NULL, 0, occurrences))",
+}
+
 _BY_VALUE = {
+    **FAVOURITE_ITEM,
     "is_member": f"({most_frequent('member_id')} > 0) IS TRUE",
     **{
         f"gender_{code}": f"int({most_frequent('customer_gender')} = {code})"
@@ -60,6 +62,7 @@ _BY_VALUE = {
     },
     "order_status_most": most_frequent("order_status"),
     "order_detail_status_most": most_frequent("order_detail_status"),
+    "user_goods_count": "count(goods_id)",
     "user_order_day": _DATES,
     "user_order_rebuy_day": f"{_DATES} > 1",
     "user_order_count": "count(order_detail_id)",
@@ -79,11 +82,8 @@ _BY_MONTH = {
 }
 
 _BY_ITEM = {
-    "user_goods_count": "count(goods_id)",
-    "freq_goods": most_frequent("goods_id"),
-    "favourite_lines": "max(IF(goods_id IS NULL, 0, occurrences))",
-    **summary("userGoods_count", "IF(goods_id IS NULL, NULL, lines)"),
-    **summary("userGoods_day", "IF(goods_id IS NULL, NULL, days)"),
+    **histogram_summary("userGoods_count", "lines"),
+    **histogram_summary("userGoods_day", "days"),
 }
 
 
@@ -104,7 +104,7 @@ _GRAINS = (
     Grain(_BY_LATEST_LINE),
     ValueGrain(_BY_VALUE),
     Grain(_BY_MONTH, _active_months),
-    Grain(_BY_ITEM, purchase_edges),
+    Grain(_BY_ITEM, partial(edge_histogram, key="customer_id")),
 )
 
 

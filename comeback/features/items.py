@@ -1,16 +1,20 @@
 """What everyone's order lines say about an item."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from comeback.features import names as feature_names
 from comeback.features.grains import Grain, ValueGrain, compute_features
-from comeback.features.purchases import item_lines, purchase_edges
-from comeback.functions.aggregates import count_or_null, monthly_summary, named, summary
+from comeback.features.purchases import edge_histogram, item_lines
+from comeback.functions.aggregates import named
+from comeback.functions.summaries import histogram_summary, monthly_summary
 
 _MONTH_DAY_NUMBER = "month * 100 + day(order_pay_date)"
-_REPEAT_BUYERS = count_or_null("days > 1")
+_BUYERS = "sum(weight)"
+_REPEAT_BUYERS = "sum(IF(days > 1, weight, NULL))"
+_REPEAT_DAYS = "sum(weight * (days - 1))"
 
 _BY_LINE = {
     "goods_order_rebuy_day": f"int(min({_MONTH_DAY_NUMBER}) < max({_MONTH_DAY_NUMBER}))",
@@ -26,15 +30,15 @@ _BY_MONTH = {
 }
 
 _BY_BUYER = {
-    "goods_customer": "count(*)",
+    "goods_customer": _BUYERS,
     # All buyers, whether they rated or not.
-    "goods_comment_user": "count(*)",
-    **summary("goodsUser_count", "lines"),
-    **summary("goodsUser_day", "days"),
+    "goods_comment_user": _BUYERS,
+    **histogram_summary("goodsUser_count", "lines"),
+    **histogram_summary("goodsUser_day", "days"),
     "goods_rebuy_usercount": _REPEAT_BUYERS,
-    "goods_rebuy_usercount_ratio": f"{_REPEAT_BUYERS} / count(*)",
-    "goods_rebuyUser_daycount": "sum(days - 1)",
-    "goods_rebuyUser_daycount_ratio": "sum(days - 1) / sum(days)",
+    "goods_rebuy_usercount_ratio": f"{_REPEAT_BUYERS} / {_BUYERS}",
+    "goods_rebuyUser_daycount": _REPEAT_DAYS,
+    "goods_rebuyUser_daycount_ratio": f"{_REPEAT_DAYS} / sum(weight * days)",
 }
 
 
@@ -47,7 +51,7 @@ _GRAINS = (
     Grain(_BY_LINE),
     ValueGrain(_BY_VALUE),
     Grain(_BY_MONTH, _selling_months),
-    Grain(_BY_BUYER, purchase_edges),
+    Grain(_BY_BUYER, partial(edge_histogram, key="goods_id")),
 )
 
 

@@ -1,6 +1,6 @@
 """The model's 140 features by name, in the column order of the feature tables."""
 
-from comeback.functions.aggregates import summary_names
+from comeback.functions.summaries import summary_names
 
 COMPONENTS = 10
 TOPICS = 40

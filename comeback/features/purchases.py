@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from comeback.functions.aggregates import named
 from comeback.functions.calendar import distinct_month_days
+from comeback.functions.summaries import histogram_windows
 
 
 def item_lines(history: DataFrame) -> DataFrame:
@@ -17,13 +18,24 @@ def distinct_purchases(history: DataFrame) -> DataFrame:
 
 
 def purchase_edges(history: DataFrame) -> DataFrame:
-    """Per customer and ``goods_id``: all rows, the ``lines`` with an id, and distinct ``days``.
+    """Per customer and ``goods_id``: the ``lines`` that have an id, and the distinct ``days``.
 
     Days are month-days, without the year. Lines without an item form an edge of their own.
     """
-    measures = {
-        "occurrences": "count(*)",
-        "lines": "count(order_detail_id)",
-        "days": distinct_month_days("order_pay_date"),
-    }
+    measures = {"lines": "count(order_detail_id)", "days": distinct_month_days("order_pay_date")}
     return history.groupBy("customer_id", "goods_id").agg(*named(measures))
+
+
+def edge_histogram(history: DataFrame, key: str) -> DataFrame:
+    """Per customer or item (``key``), how many of its edges have each number of lines and days.
+
+    Even a best seller's histogram is short, because counts that add up to n take fewer than
+    sqrt(2n) + 1 different values. Lines without an item have no weight.
+    """
+    measures = {name: f"IF(goods_id IS NULL, NULL, {name})" for name in ("lines", "days")}
+    return (
+        purchase_edges(history)
+        .groupBy(key, *named(measures))
+        .agg(*named({"weight": "count(goods_id)"}))
+        .selectExpr("*", *histogram_windows(key, "lines"), *histogram_windows(key, "days"))
+    )

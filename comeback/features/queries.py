@@ -98,7 +98,7 @@ def customer_monthly_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_item_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase graph: how many lines and days link each customer to each item."""
-    return purchase_edges(item_lines(scoring_history(spark, data_dir))).drop("occurrences")
+    return purchase_edges(item_lines(scoring_history(spark, data_dir)))
 
 
 def customer_item_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:

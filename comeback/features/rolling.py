@@ -11,7 +11,7 @@ from comeback.functions.aggregates import named
 from comeback.functions.calendar import paid_before
 from comeback.operators.concurrency import concurrently
 from comeback.operators.frequencies import most_frequent, value_counts
-from comeback.sources.scratch import cached
+from comeback.sources.scratch import materialize
 from comeback.sources.tables import table_path, write_table
 
 MONTHLY_CUTOFFS = tuple(date(2013, month, 4) for month in (4, 5, 6, 7))
@@ -52,7 +52,7 @@ def store_training_sets(
     cutoffs = sorted(set(cutoffs))
     relevant = history_before(lines, cutoffs[-1] + timedelta(label_days))
     counters = {_column_of(cutoff): f"count_if({paid_before(cutoff)})" for cutoff in cutoffs}
-    customers = (
+    customers = materialize(
         value_counts(relevant, "customer_id", ["order_pay_date", "order_id", "goods_id"], counters)
         .groupBy("customer_id")
         .agg(*named({_column_of(cutoff): _training_row(cutoff, label_days) for cutoff in cutoffs}))
@@ -62,6 +62,5 @@ def store_training_sets(
         rows = customers.select(f"{_column_of(cutoff)}.*").where("count > 0")
         return write_table(rows, table_path(output_dir, f"training_set_{cutoff}"))
 
-    with cached(customers):
-        stored = concurrently(lines.sparkSession, *(partial(store, cutoff) for cutoff in cutoffs))
+    stored = concurrently(lines.sparkSession, *(partial(store, cutoff) for cutoff in cutoffs))
     return reduce(DataFrame.unionByName, stored)

@@ -16,33 +16,6 @@ def count_or_null(condition: str) -> str:
     return f"nullif(count_if({condition}), 0)"
 
 
-def summary(prefix: str, value: str) -> dict[str, str]:
-    """Mean, maximum, exact median and sample deviation of a count, by output name.
-
-    The deviation is exactly 0 for a single value or equal values. Spark's median keeps one counter
-    per *distinct* value and merges the counters on the map side. Its state therefore stays small in
-    the largest group: counts that add up to n take fewer than sqrt(2n) + 1 different values.
-    """
-    return {
-        f"{prefix}_mean": f"avg({value})",
-        f"{prefix}_max": f"max({value})",
-        f"{prefix}_median": f"median({value})",
-        f"{prefix}_std": f"IF(min({value}) = max({value}), 0D, stddev_samp({value}))",
-    }
-
-
-def monthly_summary(prefix: str, value: str) -> dict[str, str]:
-    """:func:`summary` of at most twelve figures, for which sorting is the cheaper median."""
-    ordered, months = f"sort_array(collect_list({value}))", f"int(count({value}))"
-    middle = f"{ordered}[shiftright({months} - 1, 1)] + {ordered}[shiftright({months}, 1)]"
-    return summary(prefix, value) | {f"{prefix}_median": f"({middle}) / 2"}
-
-
-def summary_names(*prefixes: str) -> tuple[str, ...]:
-    """The output names of :func:`summary` for each prefix in turn."""
-    return tuple(name for prefix in prefixes for name in summary(prefix, "value"))
-
-
 def latest_text(column: str) -> str:
     """The non-empty text on the latest order line that has one.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback.features.purchases import distinct_purchases
 from comeback.operators.joins import matching
 from comeback.similarity.pairs import added_pair_counts, both_directions, pair_counts
-from comeback.sources.scratch import cached
+from comeback.sources.scratch import scratch_table
 from comeback.sources.versioned import VersionedTable
 
 _PAIR = ["item_a", "item_b"]
@@ -34,7 +34,7 @@ class CooccurrenceStore:
             self.counts.write(pair_counts(self.purchases.read()), version)
             return
         uncounted = self.purchases.written_between(counted, version)
-        with cached(added_pair_counts(self.purchases.read(counted), uncounted), True) as added:
+        with scratch_table(added_pair_counts(self.purchases.read(counted), uncounted)) as added:
             touched = matching(self.counts.read(), added.select(_PAIR))
             totals = added.unionByName(touched).groupBy(_PAIR).sum("shared_buyers")
             self.counts.write(totals.toDF(*added.columns), version)

@@ -12,7 +12,7 @@ from comeback.features.customers import customer_features
 from comeback.incremental.order_log import OrderLog
 from comeback.operators.joins import matching
 from comeback.settings import CUTOFFS
-from comeback.sources.scratch import cached
+from comeback.sources.scratch import scratch_table
 from comeback.sources.versioned import VersionedTable
 
 TRACKED_FEATURES = (
@@ -35,9 +35,9 @@ def affected_history(
     """
     same_orders = matching(log, moved.select("order_id").dropna())
     customers = moved.select("customer_id").union(same_orders.select("customer_id"))
-    with cached(customers.dropna().distinct(), measure=True) as affected:
+    with scratch_table(customers.dropna().distinct()) as affected:
         own_lines = matching(history_before(log, cutoff), affected)
-        with cached(clean_part(own_lines, log), measure=True) as history:
+        with scratch_table(clean_part(own_lines, log)) as history:
             yield affected, history
 
 

@@ -16,6 +16,7 @@ HLL_BITS = 14
 THETA_BITS = 13
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
+REQUESTS_PER_COPY = 256
 
 
 def monthly_buyer_estimates(history: DataFrame) -> DataFrame:
@@ -39,24 +40,55 @@ def monthly_buyer_estimates(history: DataFrame) -> DataFrame:
 
 
 def buyer_sketches(history: DataFrame, bits: int = THETA_BITS) -> DataFrame:
-    """Per item, a theta ``sketch`` of its buyers, which supports both union and intersection."""
+    """Per item, a theta ``sketch`` of its buyers, which can be intersected with another."""
     sketch = F.theta_sketch_agg("customer_id", bits).alias("sketch")
     return item_lines(history).groupBy("goods_id").agg(sketch)
 
 
-def estimate_overlap(requests: DataFrame, sketches: DataFrame, bits: int = THETA_BITS) -> DataFrame:
+def _with_sketches(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Add ``sketch_a`` and ``sketch_b``, with the pairs of a much-requested item spread out.
+
+    Requests are tiny but costly to answer, so Spark, which measures skew in bytes, would leave them
+    in one task. Instead a sketch is copied in proportion to the demand for it, and its requests are
+    dealt over the copies.
+    """
+    demand = (
+        pairs.selectExpr("explode(array(item_a, item_b)) AS goods_id")
+        .groupBy("goods_id")
+        .agg(F.expr(f"ceil(count(*) / {REQUESTS_PER_COPY}) AS copies"))
+    )
+    copies = sketches.join(demand, "goods_id").selectExpr(
+        "goods_id", "explode(sequence(0, copies - 1)) AS copy", "sketch"
+    )
+    dealt = with_item_columns(pairs, demand).selectExpr(
+        "*", *(f"pmod(xxhash64(item_a, item_b), copies_{side}) AS copy_{side}" for side in "ab")
+    )
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for side in "ab":
+        keys = [f"item_{side}", f"copy_{side}"]
+        supply = copies.toDF(*keys, f"sketch_{side}")
+        dealt = dealt.repartition(tasks, *keys).join(supply.hint("merge"), keys, "left")
+    return dealt
+
+
+def estimate_overlap(requests: DataFrame, sketches: DataFrame) -> DataFrame:
     """``shared_buyers`` and ``combined_buyers`` of requested item pairs, from sketches alone."""
-    either = f"coalesce(theta_union(sketch_a, sketch_b, {bits}), sketch_a, sketch_b)"
-    both = "theta_intersection(sketch_a, sketch_b)"
+    sizes = {
+        "buyers_a": "sketch_a",
+        "buyers_b": "sketch_b",
+        "common": "theta_intersection(sketch_a, sketch_b)",
+    }
+    estimates = (f"nvl(theta_sketch_estimate({of}), 0) AS {name}" for name, of in sizes.items())
+    shared = "least(common, buyers_a, buyers_b)"
     return (
-        with_item_columns(requested_pairs(requests), sketches)
+        _with_sketches(requested_pairs(requests), sketches)
+        .selectExpr("item_a", "item_b", *estimates)
         .selectExpr(
             "item_a",
             "item_b",
-            f"coalesce(theta_sketch_estimate({both}), 0) AS shared_buyers",
-            f"coalesce(theta_sketch_estimate({either}), 0) AS combined_buyers",
+            f"{shared} AS shared_buyers",
+            f"buyers_a + buyers_b - {shared} AS combined_buyers",
         )
-        .withColumn("shared_buyers", F.least("shared_buyers", "combined_buyers"))
     )
 
 

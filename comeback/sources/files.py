@@ -43,13 +43,19 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new, uniquely named folder in ``parent`` that lasts until the application ends."""
-    location = f"{parent}/comeback-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return location
+class TemporaryFolder:
+    """A new, uniquely named folder that lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.location = f"{parent}/comeback-{uuid.uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
 
 def commits(spark: SparkSession, root: str) -> dict[str, str]:

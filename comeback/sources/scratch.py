@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comeback.sources.files import temporary_folder
+from comeback.sources.files import TemporaryFolder
 from comeback.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -32,7 +32,7 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
 
 @cache
 def _scratch_root(spark: SparkSession, shared: str) -> str:
-    return temporary_folder(spark, shared)
+    return TemporaryFolder(spark, shared).location
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -50,15 +50,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame, measure: bool = False) -> Iterator[DataFrame]:
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a long-lived job piles nothing up."""
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield write_table(rows, f"{folder.location}/rows")
+    finally:
+        folder.discard()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed.
 
-    With ``measure`` they are computed at once, so that joins are planned with their true size.
+    Spark does not split skewed partitions in the last stage of a cached plan, so the result of a
+    join belongs in a scratch table instead.
     """
     rows.persist()
     try:
-        if measure:
-            rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -11,10 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.cleaning.lines import tidy_lines
+from comeback.features.customers import FAVOURITE_ITEM
 from comeback.features.purchases import item_lines
 from comeback.functions.aggregates import latest_text, named
 from comeback.functions.calendar import paid_before, paid_from
-from comeback.operators.frequencies import most_frequent
 from comeback.operators.joins import matching
 from comeback.settings import CUTOFFS
 from comeback.streaming.job import StatefulJob
@@ -160,11 +160,7 @@ class CustomerActivity(StatefulJob):
             stored = matching(self.customers.read(batch_id - 1), totals.select("customer_id"))
             holders = stored.select("customer_id", "freq_goods", "favourite_lines")
             contenders = holders.toDF(*contenders.columns).unionByName(contenders)
-        favourite = {
-            "freq_goods": most_frequent("goods_id"),
-            "favourite_lines": "max(IF(goods_id IS NULL, 0, occurrences))",
-        }
-        favourites = contenders.groupBy("customer_id").agg(*named(favourite))
+        favourites = contenders.groupBy("customer_id").agg(*named(FAVOURITE_ITEM))
         self.customers.write(favourites.join(totals, "customer_id"), batch_id)
 
     def result(self) -> DataFrame:

@@ -7,6 +7,8 @@ from comeback.sources import exports
 from comeback.sources.scratch import cached
 from comeback.streaming.job import StreamJob
 
+_RECORD = "file_id bigint, customer_id bigint, order_pay_time timestamp_ntz, reason string"
+
 
 class ExportLoader(StreamJob):
     """Appends each file's records, exactly once, to the typed ``lines`` or the ``quarantine``."""
@@ -23,10 +25,10 @@ class ExportLoader(StreamJob):
 
     def result(self) -> DataFrame:
         """Per file: its accepted, rejected and anonymous records, and their time span."""
-        accepted = self.lines.read().select("file_id", "customer_id", "order_pay_time")
-        records = accepted.unionByName(
-            self.quarantine.read().select("file_id", "reason"), allowMissingColumns=True
-        )
+        records = self.spark.createDataFrame([], _RECORD).limit(0)
+        for table in (self.lines, self.quarantine):
+            if table.version() is not None:
+                records = records.unionByName(table.read(), allowMissingColumns=True)
         figures = {
             "accepted": "count_if(reason IS NULL)",
             "rejected": "count(reason)",

@@ -85,5 +85,6 @@ class StatefulJob(StreamJob):
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         # State moves on only when the batch is computed, which must happen on a replay too, when
         # the tables have it already and read nothing.
-        with cached(batch, measure=True):
+        with cached(batch):
+            batch.write.format("noop").mode("append").save()
             self.store(batch, batch_id)
