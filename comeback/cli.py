@@ -10,8 +10,7 @@ from pyspark.sql import SparkSession
 
 from comeback import schema
 from comeback.cleaning.lines import clean_lines
-from comeback.cleaning.snapshots import history_before
-from comeback.features.table import build_features
+from comeback.features.table import aggregate_features
 from comeback.incremental.features import CustomerFeatureStore
 from comeback.incremental.order_log import OrderLog
 from comeback.modelling.bundle import ModelBundle
@@ -63,7 +62,7 @@ def _score(spark: SparkSession, args: Arguments) -> None:
     """Publish scores for a Parquet order log from a stored model, fitting nothing."""
     bundle = ModelBundle.load(spark, args.model)
     lines = materialize(clean_lines(spark.read.parquet(args.input)))
-    parts = build_features(history_before(lines, args.score_cutoff), fit_embeddings=False)
+    parts = aggregate_features(lines, args.score_cutoff)
     scores = bundle.score(parts.customers, parts.items)
     write_score_sheet(complete_sheet(lines, scores), sheet_folder(args.output))
 

@@ -25,6 +25,7 @@ from comeback.sources.scratch import cached, materialize
 
 _MIN_SHARD_PURCHASES = 25_000
 _MIN_FILE_BYTES = 8 * 2**20
+_TASKS_PER_WRITER = 8
 
 
 @dataclass(frozen=True)
@@ -95,12 +96,17 @@ class PurchaseMatrix:
     item_count: int
     customer_count: int
     shards: DataFrame
+    tasks: int
     dealt: DataFrame | None
     layout: Layout
 
     def store(self, rows: DataFrame, width: int) -> DataFrame:
-        """Materialize a table of ``width`` doubles per item, in no more files than it warrants."""
-        return materialize(rows.coalesce(self.item_count * width * 8 // _MIN_FILE_BYTES + 1))
+        """Materialize the outcome of a pass, about ``width`` doubles per item.
+
+        The number of writers grows with the table and with the number of tasks that fed it.
+        """
+        by_size = self.item_count * width * 8 // _MIN_FILE_BYTES + 1
+        return materialize(rows.coalesce(max(by_size, ceil(self.tasks / _TASKS_PER_WRITER))))
 
     def map_shards(
         self,
@@ -187,4 +193,4 @@ def purchase_matrix(history: DataFrame, layout: Layout = LAYOUT) -> Iterator[Pur
     )
     dealt = purchases.where("dealt").select("customer_id", "goods_id") if any_dealt else None
     with cached(shards):
-        yield PurchaseMatrix(items, item_count, round(customer_count), shards, dealt, layout)
+        yield PurchaseMatrix(items, item_count, round(customer_count), shards, tasks, dealt, layout)

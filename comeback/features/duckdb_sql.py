@@ -1,7 +1,7 @@
 """The features stated in plain DuckDB SQL, as an independent check of the Spark jobs."""
 
 from comeback.cleaning.duckdb_sql import WITH_CLEANED
-from comeback.features.reports import COMPARABLE_FEATURES
+from comeback.features.reports import COMPARABLE_FEATURES, HORIZONS
 
 TRAINING_HISTORY = "(SELECT * FROM cleaned WHERE order_pay_time < '2013-07-04')"
 
@@ -215,6 +215,16 @@ SELECT coalesce(customer_province, 'None') AS customer_province, is_member, user
        count(*) AS customers, sum(label)::BIGINT AS returned, avg(label) AS repurchase_rate
 FROM {_TRAINING} GROUP BY 1, 2, 3"""
 
+REPURCHASE_RATE_BY_HORIZON = f"""
+SELECT horizon_days, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) FILTER (
+           order_pay_time::DATE - DATE '2013-07-04' BETWEEN 0 AND horizon_days - 1) AS returned,
+       returned / customers AS repurchase_rate,
+       returned / nullif(count(DISTINCT customer_id) FILTER (label = 1), 0) AS share_of_returns
+FROM (SELECT *, unnest({list(HORIZONS)}) AS horizon_days FROM ({LABELS}))
+JOIN order_lines USING (customer_id)
+GROUP BY horizon_days"""
+
 
 def _moments(history: str, side: str) -> str:
     numbers = ", ".join(f"coalesce({name}::DOUBLE, 0) AS {name}" for name in COMPARABLE_FEATURES)

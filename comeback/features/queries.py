@@ -16,9 +16,9 @@ from comeback.features import names, reports, rolling
 from comeback.features.customers import customer_features
 from comeback.features.encoding import CODE_COLUMNS, Dictionaries, model_input
 from comeback.features.items import item_features
-from comeback.features.labels import label_customers, report_label_balance, with_label
+from comeback.features.labels import label_customers, report_label_balance
 from comeback.features.purchases import item_lines, purchase_edges
-from comeback.features.table import build_features
+from comeback.features.table import aggregate_features, all_features
 from comeback.operators.concurrency import concurrently
 from comeback.settings import CUTOFFS
 from comeback.sources.scratch import materialize, output_folder
@@ -143,6 +143,11 @@ def repurchase_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_rates(tidied_lines(spark, data_dir), CUTOFFS.train)
 
 
+def repurchase_rate_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the positive rate grows with the time allowed for a return, to choose a label window."""
+    return reports.horizon_rates(tidied_lines(spark, data_dir), CUTOFFS.train)
+
+
 def rolling_cutoff_training_sets(
     spark: SparkSession,
     data_dir: str,
@@ -180,35 +185,30 @@ def encode_with_training_codes(
 
 
 def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 140 features as of the training cutoff, and the label."""
+    """The label and all 140 features as of the training cutoff."""
     lines = stored_clean_lines(spark, data_dir)
-    parts = build_features(history_before(lines, CUTOFFS.train))
-    return parts.table(label_customers(lines, CUTOFFS.train))
+    return all_features(lines, CUTOFFS.train, label_customers(lines, CUTOFFS.train)).table()
 
 
 def scoring_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 140 features as of the scoring cutoff, with embeddings fitted on that history."""
-    lines = stored_clean_lines(spark, data_dir)
-    return build_features(history_before(lines, CUTOFFS.score)).table()
+    return all_features(stored_clean_lines(spark, data_dir), CUTOFFS.score).table()
 
 
 def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feature tables as arrays of 140 numbers, each coded on its own. Only one has labels."""
     lines = stored_clean_lines(spark, data_dir)
+    labels = {CUTOFFS.train: label_customers(lines, CUTOFFS.train)}
 
     def encode(cutoff: date) -> DataFrame:
-        parts = build_features(history_before(lines, cutoff))
+        parts = all_features(lines, cutoff, labels.get(cutoff))
         return model_input(parts.table(), Dictionaries.fit(parts.customers))
 
-    training, scoring = _at_both_cutoffs(spark, encode)
-    stacked = _stacked(with_label(training, lines, CUTOFFS.train), scoring)
-    return stacked.select("snapshot", "customer_id", "label", "features")
+    return _stacked(*_at_both_cutoffs(spark, encode))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each comparable feature shifts from the training table to the scoring table."""
     lines = stored_clean_lines(spark, data_dir)
-    training, scoring = _at_both_cutoffs(
-        spark, lambda day: build_features(history_before(lines, day), fit_embeddings=False).table()
-    )
-    return reports.drift(training, scoring)
+    tables = _at_both_cutoffs(spark, lambda cutoff: aggregate_features(lines, cutoff).table())
+    return reports.drift(*tables)

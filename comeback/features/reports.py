@@ -13,6 +13,9 @@ from comeback.features.items import item_features
 from comeback.features.labels import with_label
 from comeback.features.table import with_favourite_item
 from comeback.functions.aggregates import named
+from comeback.functions.calendar import paid_before, paid_from
+
+HORIZONS = (7, 14, 30, 60, 90, 120, 150, 180)
 
 # Category codes and embeddings are fitted per snapshot, so their values do not compare.
 COMPARABLE_FEATURES = tuple(
@@ -46,6 +49,35 @@ def segment_rates(lines: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def horizon_rates(lines: DataFrame, cutoff: date, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Per horizon in days: how many of the customers known at the cutoff had returned by then.
+
+    ``share_of_returns`` compares that with all who ever return, and so tells how many positives a
+    label window of that length would miss.
+    """
+    first_return = f"min(IF({paid_from(cutoff)}, order_pay_date, NULL))"
+    waits = {
+        "seen": f"bool_or({paid_before(cutoff)})",
+        "wait": f"datediff({first_return}, DATE '{cutoff}')",
+    }
+    counts = (f"struct({n} AS horizon_days, count_if(wait < {n}) AS returned)" for n in horizons)
+    totals = {"customers": "count(*)", "ever": "count(wait)", "by": f"array({', '.join(counts)})"}
+    return (
+        lines.groupBy("customer_id")
+        .agg(*named(waits))
+        .where("seen")
+        .agg(*named(totals))
+        .selectExpr("customers", "ever", "inline(by)")
+        .selectExpr(
+            "horizon_days",
+            "customers",
+            "returned",
+            "try_divide(returned, customers) AS repurchase_rate",
+            "try_divide(returned, ever) AS share_of_returns",
+        )
+    )
+
+
 def drift(
     training: DataFrame, scoring: DataFrame, features: Sequence[str] = COMPARABLE_FEATURES
 ) -> DataFrame:

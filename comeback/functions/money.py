@@ -12,7 +12,8 @@ def _millionths(amount: str) -> str:
 
 def money_sum(amount: str) -> str:
     """Aggregate: the decimal sum of the non-null amounts, 0 if there are none."""
-    return f"(coalesce(sum({_millionths(amount)}), 0) / 1e6)"
+    finer_digits = f"nanvl({amount} - {_millionths(amount)} / 1e6, 0)"
+    return f"coalesce(sum({_millionths(amount)}) / 1e6 + sum({finer_digits}), 0)"
 
 
 def cents(amount: str) -> str:

@@ -7,11 +7,10 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from comeback.cleaning.snapshots import history_before
 from comeback.features import names
 from comeback.features.encoding import Dictionaries, model_input
 from comeback.features.labels import label_customers
-from comeback.features.table import FeatureParts, build_features
+from comeback.features.table import FeatureParts, aggregate_features
 from comeback.modelling.boosting import RepurchaseModel
 from comeback.modelling.metrics import loss_by
 from comeback.operators.concurrency import concurrently
@@ -40,21 +39,18 @@ def backtest(
     spark, horizon = lines.sparkSession, timedelta(horizon_days)
 
     def snapshot(day: date) -> FeatureParts:
-        return build_features(history_before(lines, day), fit_embeddings=False)
+        return aggregate_features(lines, day, label_customers(lines, day, horizon_days))
 
     days = sorted({*cutoffs, *(cutoff - horizon for cutoff in cutoffs)})
     tables = concurrently(spark, *(partial(snapshot, day) for day in days))
     snapshots = dict(zip(days, tables, strict=True))
 
-    def labelled_input(day: date, dictionaries: Dictionaries) -> DataFrame:
-        table = snapshots[day].table(label_customers(lines, day, horizon_days))
-        return model_input(table, dictionaries, _FEATURES)
-
     def forecast(cutoff: date) -> DataFrame:
-        dictionaries = Dictionaries.fit(snapshots[cutoff - horizon].customers)
-        matrix = materialize(labelled_input(cutoff - horizon, dictionaries))
+        earlier, current = snapshots[cutoff - horizon], snapshots[cutoff]
+        dictionaries = Dictionaries.fit(earlier.customers)
+        matrix = materialize(model_input(earlier.table(), dictionaries, _FEATURES))
         model = RepurchaseModel.fit(matrix, boosting, _FEATURES)
-        scored = model.score(labelled_input(cutoff, dictionaries))
+        scored = model.score(model_input(current.table(), dictionaries, _FEATURES))
         return materialize(scored.selectExpr(f"DATE '{cutoff}' AS cutoff", "*"))
 
     forecasts = concurrently(spark, *(partial(forecast, cutoff) for cutoff in cutoffs))

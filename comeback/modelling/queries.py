@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.cleaning.inputs import stored_clean_lines
-from comeback.cleaning.snapshots import history_before
 from comeback.features.labels import label_customers
-from comeback.features.table import build_features
+from comeback.features.table import aggregate_features
 from comeback.modelling import metrics
 from comeback.modelling.backtest import backtest
 from comeback.modelling.bundle import ModelBundle, training_data
@@ -74,7 +73,7 @@ def score_with_saved_model(
     _, newest = concurrently(
         spark,
         lambda: ModelBundle.fit(lines, CUTOFFS.train).save(f"{output}/bundle"),
-        lambda: build_features(history_before(lines, CUTOFFS.score), fit_embeddings=False),
+        lambda: aggregate_features(lines, CUTOFFS.score),
     )
     bundle = ModelBundle.load(spark, f"{output}/bundle")
     scores = bundle.score(newest.customers, newest.items, keep=["freq_goods"])

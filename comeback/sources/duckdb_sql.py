@@ -45,3 +45,13 @@ SELECT file_id, {", ".join(ORDER_LINE)} FROM records WHERE reason IS NULL"""
 
 REJECTED_EXPORT_LINES = f"""{WITH_RECORDS}
 SELECT file_id, line_no, line_text, reason, bad_column FROM records WHERE reason IS NOT NULL"""
+
+EXPORT_HEADER_AUDIT = f"""{WITH_RECORDS},
+headers AS (
+    SELECT file_id, [trim(name, '"') FOR name IN arg_min(raw, line_no)] AS found,
+           {sorted(ORDER_LINE)} AS known
+    FROM split GROUP BY file_id)
+SELECT file_id, len(found)::INT AS fields,
+       [name FOR name IN known IF name NOT IN found] AS missing_columns,
+       list_sort(list_distinct([name FOR name IN found IF name NOT IN known])) AS unknown_columns
+FROM headers"""

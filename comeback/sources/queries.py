@@ -23,3 +23,8 @@ def rejected_export_lines(
     quarantine = table_path(output_folder(spark, "ingest", output_dir), "quarantine")
     with cached(exports.parse_records(records)) as parsed:
         return write_table(exports.rejected_records(parsed), quarantine)
+
+
+def export_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file, the columns that would be loaded as null and those that would be ignored."""
+    return exports.audit_headers(read_table(spark, data_dir, "order_exports"))

@@ -134,7 +134,7 @@ class CustomerActivity(StatefulJob):
         self.customers = self._table("customers", "customer_id")
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        """Changed ``lines`` per customer and item, and with a null item the customer's totals."""
+        """Changed line counts per customer and item, and with a null item the customer's totals."""
         lines = _dated_lines(stream)
         counted_under = "explode(array_distinct(array(goods_id, NULL))) AS goods_id"
         date_and_order = "stack(2, order_pay_date, NULL, NULL, order_id) AS (new_date, new_order)"

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.functions.aggregates import named
 from comeback.sources import exports
-from comeback.sources.scratch import cached
 from comeback.streaming.job import StreamJob
 
 _RECORD = "file_id bigint, customer_id bigint, order_pay_time timestamp_ntz, reason string"
@@ -19,7 +18,7 @@ class ExportLoader(StreamJob):
         self.quarantine = self._table("quarantine")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(exports.parse_records(exports.file_records(batch))) as parsed:
+        with exports.parsed_files(batch) as parsed:
             self.lines.write(exports.accepted_lines(parsed), batch_id)
             self.quarantine.write(exports.rejected_records(parsed), batch_id)
 

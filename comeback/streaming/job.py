@@ -56,8 +56,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.state_dir}/checkpoint")
-        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _unless_set(self.spark, _STATE_ON_DISK | cores):
+        defaults, context = dict(_STATE_ON_DISK), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Every shuffle partition is a state store that commits files in every batch.
+            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with _unless_set(self.spark, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

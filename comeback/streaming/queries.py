@@ -1,7 +1,8 @@
 """Backfills: each replays a table of a data folder through a streaming job and returns its state.
 
-To follow a live folder instead, hand a feed from :mod:`comeback.streaming.feeds` to the job's
-``start`` or ``catch_up``, or use ``comeback stream`` on the command line.
+A backfill that was stopped goes on when it is called again with the same ``output_dir``. To follow
+a live folder instead, hand a feed from :mod:`comeback.streaming.feeds` to the job's ``start`` or
+``catch_up``, or use ``comeback stream`` on the command line.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,65 +10,82 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback.cleaning.inputs import stored_clean_lines
 from comeback.modelling.bundle import ModelBundle
 from comeback.settings import CUTOFFS
-from comeback.sources.exports import restored_exports
+from comeback.sources.files import commits
 from comeback.sources.scratch import output_folder
-from comeback.sources.tables import read_order_lines, read_table
 from comeback.streaming import aggregates
 from comeback.streaming.feeds import replay_exports, replay_table
 from comeback.streaming.ingest import ExportLoader
+from comeback.streaming.job import StreamJob
 from comeback.streaming.lines import CleanedLines, LatestLineVersions
 from comeback.streaming.rescoring import CustomerScores
 
 
-def _replayed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_table(read_order_lines(spark, data_dir))
+def _backfill(job: StreamJob, data_dir: str, table: str = "order_lines") -> DataFrame:
+    return job.catch_up(replay_table(job.spark, data_dir, table, f"{job.state_dir}/replay"))
 
 
-def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the CSV exports file by file; per file, what reached the table and the quarantine."""
-    job = ExportLoader(spark, output_folder(spark, "stream-exports"))
-    return job.catch_up(replay_exports(spark, restored_exports(spark, data_dir)))
+    job = ExportLoader(spark, output_folder(spark, "stream-exports", output_dir))
+    return job.catch_up(replay_exports(spark, data_dir, f"{job.state_dir}/replay"))
 
 
-def stream_clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_order_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The cleaned order log, with each order repaired anew whenever more of its lines came."""
-    job = CleanedLines(spark, output_folder(spark, "stream-clean"))
-    return job.catch_up(_replayed_lines(spark, data_dir))
+    job = CleanedLines(spark, output_folder(spark, "stream-clean", output_dir))
+    return _backfill(job, data_dir)
 
 
-def stream_latest_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_line_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The newest version of every line in the feed of corrections."""
-    job = LatestLineVersions(spark, output_folder(spark, "stream-versions"))
-    return job.catch_up(replay_table(read_table(spark, data_dir, "order_line_changes")))
+    job = LatestLineVersions(spark, output_folder(spark, "stream-versions", output_dir))
+    return _backfill(job, data_dir, "order_line_changes")
 
 
-def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each customer's activity, favourite item and last city."""
-    job = aggregates.CustomerActivity(spark, output_folder(spark, "stream-customers"))
-    return job.catch_up(_replayed_lines(spark, data_dir))
+    job = aggregates.CustomerActivity(spark, output_folder(spark, "stream-customers", output_dir))
+    return _backfill(job, data_dir)
 
 
-def stream_item_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_month_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each item's monthly numbers of lines and distinct buyers."""
-    job = aggregates.ItemMonthCounts(spark, output_folder(spark, "stream-item-months"))
-    return job.catch_up(_replayed_lines(spark, data_dir))
+    job = aggregates.ItemMonthCounts(spark, output_folder(spark, "stream-months", output_dir))
+    return _backfill(job, data_dir)
 
 
-def stream_item_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_repeat_buyers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each item's repeat-buyer figures."""
-    job = aggregates.ItemRepeatBuyers(spark, output_folder(spark, "stream-repeat-buyers"))
-    return job.catch_up(_replayed_lines(spark, data_dir))
+    job = aggregates.ItemRepeatBuyers(spark, output_folder(spark, "stream-repeats", output_dir))
+    return _backfill(job, data_dir)
 
 
-def stream_repurchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repurchase_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The repurchase labels, with the time at which each customer first came back."""
-    job = aggregates.RepurchaseLabels(spark, output_folder(spark, "stream-labels"))
-    return job.catch_up(_replayed_lines(spark, data_dir))
+    job = aggregates.RepurchaseLabels(spark, output_folder(spark, "stream-labels", output_dir))
+    return _backfill(job, data_dir)
 
 
-def stream_rescore_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rescore_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a model, then keep every customer's probability current with it as their lines come."""
-    output = output_folder(spark, "stream-scores")
-    ModelBundle.fit(stored_clean_lines(spark, data_dir), CUTOFFS.train).save(f"{output}/bundle")
-    job = CustomerScores(spark, output, ModelBundle.load(spark, f"{output}/bundle"))
-    return job.catch_up(_replayed_lines(spark, data_dir))
+    output = output_folder(spark, "stream-scores", output_dir)
+    stored = f"{output}/bundle"
+    if not commits(spark, stored):
+        ModelBundle.fit(stored_clean_lines(spark, data_dir), CUTOFFS.train).save(stored)
+    return _backfill(CustomerScores(spark, output, ModelBundle.load(spark, stored)), data_dir)

@@ -12,6 +12,7 @@ _SPARK_TYPES = {
     "VARCHAR": "string",
     "TIMESTAMP": "timestamp_ntz",
     "BIGINT[]": "array<bigint>",
+    "VARCHAR[]": "array<string>",
 }
 
 

@@ -38,7 +38,6 @@ def spark(tmp_path_factory):
             ),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "3",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             # Results must not depend on the time zone, so the tests run in one with summer time.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",

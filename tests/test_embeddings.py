@@ -116,6 +116,15 @@ def test_items_that_share_buyers_share_topics(spark, shop):
     assert (weights * weights[nearest]).sum(axis=1).mean() > 2.5 * strangers.mean()
 
 
+def test_a_flat_spectrum_is_resolved_beside_an_overwhelming_best_seller(spark, tmp_path):
+    draw = random.Random(0)
+    even = [purchase(customer, draw.randrange(600)) for customer in range(6000) for _ in range(2)]
+    best_seller = [purchase(customer, -1) for customer in range(5900, 150_000)]
+    shop = write_tables(tmp_path, order_lines=even + best_seller)
+    items, matrix = dense_cooccurrence(shop)
+    check_scores(by_item(queries.item_pca(spark, shop), items), matrix)
+
+
 def three_groups():
     draw = random.Random(0)
     return [

@@ -9,10 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from comeback.cleaning.inputs import stored_clean_lines
-from comeback.cleaning.snapshots import history_before
 from comeback.features import names
 from comeback.features.duckdb_sql import CUSTOMER_FAVOURITE_ITEM, LABELS
-from comeback.features.table import build_features
+from comeback.features.table import aggregate_features
 from comeback.modelling import metrics, queries
 from comeback.modelling.boosting import RepurchaseModel
 from comeback.modelling.bundle import ModelBundle
@@ -174,8 +173,7 @@ def test_backtest_learns_and_cannot_see_the_future(spark, loyal_shop, tmp_path,
 
 
 def test_a_loaded_bundle_scores_as_the_fitted_one_did(spark, loyal_shop, bundle, tmp_path):
-    history = history_before(stored_clean_lines(spark, loyal_shop), CUTOFFS.score)
-    customers, items, _ = build_features(history, fit_embeddings=False)
+    customers, items = aggregate_features(stored_clean_lines(spark, loyal_shop), CUTOFFS.score)
     bundle.save(str(tmp_path))
     loaded = ModelBundle.load(spark, str(tmp_path))
     shuffled = customers.select(sorted(customers.columns))
