@@ -1,7 +1,7 @@
 """What all streaming jobs share: a checkpoint, stored tables, and exactly-once writes."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +17,28 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Supply settings that the session leaves open, for the length of a block."""
-    supplied = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in supplied:
-        spark.conf.set(name, defaults[name])
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Adjust the session while a stream starts, which copies its settings, and then restore it."""
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    if spark.sparkContext.master.startswith("local"):
+        # Every shuffle partition is a state store that commits files in every batch.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in supplied:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class StreamJob(ABC):
@@ -56,11 +65,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.state_dir}/checkpoint")
-        defaults, context = dict(_STATE_ON_DISK), self.spark.sparkContext
-        if context.master.startswith("local"):
-            # Every shuffle partition is a state store that commits files in every batch.
-            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        with _unless_set(self.spark, defaults):
+        with _stream_settings(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

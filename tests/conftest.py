@@ -22,7 +22,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "shop" in metafunc.fixturenames:
-        folders = metafunc.config.getoption("tables") or [ODD_SHOP, "sf0.001"]
+        samples = ["sf0.001"] if metafunc.definition.get_closest_marker("sample") else []
+        folders = metafunc.config.getoption("tables") or [ODD_SHOP, *samples]
         metafunc.parametrize("shop", folders, indirect=True)
 
 

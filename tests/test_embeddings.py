@@ -101,6 +101,7 @@ def test_explained_variance_matches_dense_pca(spark, shop):
     check_variances(queries.item_pca_variance(spark, shop), dense_cooccurrence(shop)[1])
 
 
+@pytest.mark.sample
 def test_clusters_are_tight_in_the_dense_spectral_embedding(spark, shop):
     items, matrix = dense_cooccurrence(shop)
     check_clusters(by_item(queries.item_clusters(spark, shop), items)[:, 0], matrix)

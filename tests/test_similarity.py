@@ -84,6 +84,7 @@ def test_unknown_measure_is_refused(spark):
         exact.similarity(spark.createDataFrame([], PURCHASES), "dice")
 
 
+@pytest.mark.sample
 def test_overlapping_pairs_are_found(spark, shop):
     truth = {(a, b): j for a, b, j in sql_rows(shop, duckdb_sql.ITEM_JACCARD) if a < b and j >= 0.3}
     found = rows_of(queries.approx_item_jaccard(spark, shop))
