@@ -93,6 +93,10 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     _STREAMS[args.job](spark, args.output, **options).start(feed, **trigger).awaitTermination()
 
 
+def _location(text: str) -> str:
+    return text.rstrip("/") or text
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="comeback", description="Customer repurchase analytics.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -101,8 +105,8 @@ def _parser() -> argparse.ArgumentParser:
         name: str, action: Callable[[SparkSession, Arguments], None], *cutoffs: str
     ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        added.add_argument("input", help="file or folder to read")
-        added.add_argument("output", help="folder that the job keeps its results in")
+        added.add_argument("input", type=_location, help="file or folder to read")
+        added.add_argument("output", type=_location, help="folder for the job's results")
         for cutoff in cutoffs:
             added.add_argument(
                 f"--{cutoff}-cutoff",

@@ -2,9 +2,11 @@
 
 from comeback.functions.summaries import summary_names
 
+# Sizes of the three item embeddings.
 COMPONENTS = 10
 TOPICS = 40
 CLUSTERS = 3
+# Gender codes that get an indicator column; 0 is unknown.
 GENDER_CODES = (0, 1, 2)
 
 MEMBERSHIP_GENDER = ("count", "is_member", *(f"gender_{code}" for code in GENDER_CODES))

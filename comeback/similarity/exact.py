@@ -20,6 +20,7 @@ from comeback.sources.scratch import materialize
 
 NEIGHBOURS = 10
 RESELLER_ITEMS = 512
+# At most this many resellers get a bit, which bounds the number of masks at 256.
 _MASK_BITS = 8
 MEASURES = {
     "cosine": "shared_buyers / sqrt(double(buyers_a) * buyers_b)",

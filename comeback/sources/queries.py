@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.sources import exports
-from comeback.sources.scratch import cached, output_folder
+from comeback.sources.scratch import output_folder
 from comeback.sources.tables import read_table, table_path, write_table
 
 
@@ -21,8 +21,7 @@ def rejected_export_lines(
     """Quarantine the archived records that cannot be loaded, each with its place and reason."""
     records = exports.archive_records(read_table(spark, data_dir, "order_exports"))
     quarantine = table_path(output_folder(spark, "ingest", output_dir), "quarantine")
-    with cached(exports.parse_records(records)) as parsed:
-        return write_table(exports.rejected_records(parsed), quarantine)
+    return write_table(exports.rejected_records(exports.parse_records(records)), quarantine)
 
 
 def export_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

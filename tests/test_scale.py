@@ -15,7 +15,8 @@ from comeback.features.items import item_features
 from comeback.operators.joins import lookup
 from comeback.operators.ranking import number_rows_within, sorted_pieces
 from comeback.similarity import queries as similarity
-from comeback.sources.tables import read_order_lines
+from comeback.sources import exports
+from comeback.sources.tables import read_order_lines, read_table
 from tests.compare import rows_of
 
 # Make a few thousand rows behave like a table too large to broadcast or to merge into one task.
@@ -82,6 +83,11 @@ def test_a_feature_reads_only_its_columns_and_pushes_the_cutoff_down(spark, odd_
     assert "LessThan(order_pay_time,2014-01-01T00:00)" in plan
 
 
+def test_filtering_parsed_records_does_not_parse_them_again(spark, odd_shop):
+    records = exports.archive_records(read_table(spark, odd_shop, "order_exports"))
+    assert plan_of(exports.rejected_records(exports.parse_records(records))).count("split(") == 1
+
+
 def test_relational_work_stays_partitioned_and_in_the_jvm(spark, odd_shop, configure):
     configure(AS_IF_LARGE)
     cleaned = clean_lines(read_order_lines(spark, odd_shop))
