@@ -93,6 +93,16 @@ def test_a_file_read_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp
     assert places == [(n, f"{n},bad") for n in range(100, 701, 100)]
 
 
+def test_no_record_is_lost_if_a_later_scan_would_cut_the_files_differently(
+    spark, odd_shop, configure
+):
+    scan = exports.scan_export_files(spark, exports.restored_exports(spark, odd_shop))
+    with exports.parsed_files(scan) as parsed:
+        configure({"spark.sql.files.maxPartitionBytes": "4096"})
+        parsed.unpersist()
+        assert_matches_sql(exports.accepted_lines(parsed), odd_shop, ACCEPTED_EXPORT_LINES)
+
+
 def test_long_exports_are_restored_as_several_files(spark, odd_shop, tmp_path):
     archive = read_table(spark, odd_shop, "order_exports")
     exports.restore_export_files(archive, f"{tmp_path}/in", lines_per_file=250)

@@ -90,6 +90,13 @@ def test_run_command_goes_from_csv_files_to_the_sheet(spark, tmp_path, capsys):
     check_loyal_sheet(f"{tmp_path}/out")
 
 
+def test_ingest_command_counts_what_it_loaded(spark, tmp_path, capsys):
+    # The last record is damaged on purpose.
+    (tmp_path / "orders.csv").write_text("customer_id\n1\n2\nguest\n")
+    cli.main(["ingest", f"{tmp_path}/orders.csv", f"{tmp_path}/out/"])
+    assert json.loads(capsys.readouterr().out) == {"accepted": 2, "rejected": 1}
+
+
 def test_score_command_publishes_from_a_stored_model(loyal_shop, bundle, tmp_path):
     bundle.save(f"{tmp_path}/model")
     log = f"{loyal_shop}/order_lines.parquet"
