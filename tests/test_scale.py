@@ -99,7 +99,8 @@ def test_relational_work_stays_partitioned_and_in_the_jvm(spark, odd_shop, confi
         similarity.most_similar_items(spark, odd_shop),
     ):
         plan = plan_of(table)
-        assert not [word for word in ("Python", "Cartesian", "Broadcast", "SinglePart") if word in plan]
+        for unwanted in ("Python", "Cartesian", "Broadcast", "SinglePartition"):
+            assert unwanted not in plan
     assert "row_number(), 10, Partial" in plan
 
 
