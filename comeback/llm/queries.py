@@ -1,11 +1,26 @@
 """Each corpus operator applied to the whole tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comeback.llm import corpus
 from comeback.llm.decontamination import find_contamination
+from comeback.llm.license_rules import RULES
+from comeback.llm.licenses import scan_licenses
+from comeback.llm.lm_scoring import fit_language_model
+from comeback.llm.mixing import plan_mixture
 from comeback.llm.near_duplicates import duplicate_classes
 from comeback.llm.token_counts import length_histogram
+from comeback.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+# Phrases that the license report always lists, even where a more specific rule overrides them.
+BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +35,35 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_classes(corpus.read(spark, data_dir))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules or else by its likeness to ruled URLs."""
+    return judge_urls(corpus.read(spark, data_dir, "pages"), URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability, by a model that has not seen the held-out seventh."""
+    docs, held_out = corpus.read(spark, data_dir), corpus.held_out(folds=7, fold=2)
+    scores = fit_language_model(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's license labels, and how often and where the base phrases occur in it."""
+    base_rules = [number for number, rule in enumerate(RULES) if rule.pattern in BASE_PHRASES]
+    scanned = scan_licenses(corpus.read(spark, data_dir))
+    base = F.filter("detections", lambda detection: detection["rule"].isin(base_rules))
+    return scanned.withColumn("base", base).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(base.label, labels)), ',') AS labels",
+        "score",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, by a model that has not seen the held-out fifth."""
     docs = corpus.read(spark, data_dir)
@@ -39,6 +83,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of 150% takes, with sources weighted 5, 2, 1."""
+    return plan_mixture(corpus.read(spark, data_dir))
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents by encoded length, with totals, quantiles and what each context limit keeps."""
     return length_histogram(corpus.read(spark, data_dir))

@@ -1,5 +1,7 @@
 """Carrying decisions about texts back to the rows that hold them."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def whole_text(column: str | Column = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def ascii_lower(column: Column) -> Column:
+    """Lower-case A to Z and nothing else."""
+    return F.translate(column, ascii_uppercase, ascii_lowercase)
+
+
 def text_key() -> Column:
     """A 128-bit digest of the text. Unlike ``doc_id`` it is never null and never ambiguous."""
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32)).alias("text_key")
