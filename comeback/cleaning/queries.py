@@ -19,7 +19,7 @@ def clean_order_lines(
 ) -> DataFrame:
     """Clean the order log into the table ``cleaned_lines``, which a rerun replaces."""
     cleaned = clean_lines(read_order_lines(spark, data_dir))
-    output = output_folder(spark, "clean", output_dir)
+    output = output_folder(spark, "clean", data_dir, output_dir)
     return write_table(cleaned, table_path(output, "cleaned_lines"))
 
 
@@ -28,7 +28,7 @@ def cut_snapshots(
 ) -> DataFrame:
     """Store the training history, label window and scoring history, and describe each."""
     cleaned = clean_lines(read_order_lines(spark, data_dir))
-    path = table_path(output_folder(spark, "cut", output_dir), "snapshots")
+    path = table_path(output_folder(spark, "cut", data_dir, output_dir), "snapshots")
     return describe_snapshots(store_snapshots(cleaned, path, cutoffs))
 
 

@@ -6,10 +6,9 @@ divided by its number of flagged lines, and these shares replace amount and paym
 lines. An order that is only partly flagged therefore ends up above its total, which
 :func:`comeback.cleaning.audits.reconcile_order_totals` reports.
 
-Both passes are settled in one aggregation and one join. Pass 1 gives every line of an order the
-same payment, so pass 2 sees one of just three situations: the stored payments, no zero payment, or
-nothing but zero payments. Shares for each are computed side by side, on the map side, and the
-right one is picked per order.
+Both passes are settled from the flagged lines and applied in one join. Pass 1 gives every line of
+an order the same payment, so pass 2 sees one of just three situations: the stored payments, no zero
+payment, or nothing but zero payments. Only the last, which is rare, needs an order's other lines.
 
 All functions here expect NaN to have been turned into null.
 """
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from comeback.functions.aggregates import named
 from comeback.functions.money import mean_share
 from comeback.operators.joins import lookup
+from comeback.sources.scratch import materialize
 
 MISSING_AMOUNT = "order_detail_amount IS NULL"
 _NOT_FREE = "order_total_payment IS DISTINCT FROM 0"
@@ -36,19 +36,19 @@ def _shares(flag: str) -> str:
 
 
 def _shares_by_pass(lines: DataFrame) -> DataFrame:
-    """Per order, the shares of ``first_pass`` and ``second_pass``, null where none is flagged."""
-    first = _shares(MISSING_AMOUNT)
-    second = f"""
-        CASE
-            WHEN {first}.amount_share IS NULL THEN {_shares(ZERO_PAYMENT)}
-            WHEN {first}.payment_share = 0 THEN {_shares(_NOT_FREE)}
-        END"""
-    damaged = f"bool_or({MISSING_AMOUNT}) OR bool_or({ZERO_PAYMENT})"
-    return (
-        lines.where("order_id IS NOT NULL")
-        .groupBy("order_id")
-        .agg(*named({"damaged": damaged, "first_pass": first, "second_pass": second}))
-        .where("damaged")
+    """Per damaged order, the shares of ``first_pass`` and ``second_pass``, null if not flagged."""
+    ordered = lines.where("order_id IS NOT NULL")
+    passes = {"first_pass": _shares(MISSING_AMOUNT), "as_stored": _shares(ZERO_PAYMENT)}
+    flagged = ordered.where(f"{MISSING_AMOUNT} OR {ZERO_PAYMENT}")
+    damaged = materialize(flagged.groupBy("order_id").agg(*named(passes)))
+    all_unpaid = "first_pass.amount_share IS NOT NULL AND first_pass.payment_share <=> 0"
+    settled = damaged.where(f"NOT ({all_unpaid})").selectExpr(
+        "order_id", "first_pass", "IF(isnull(first_pass.amount_share), as_stored, NULL) second_pass"
+    )
+    unpaid = damaged.where(all_unpaid).select("order_id", "first_pass")
+    whole = lookup(ordered, unpaid, "order_id", "inner").groupBy("order_id")
+    return settled.union(
+        unpaid.join(whole.agg(*named({"second_pass": _shares(_NOT_FREE)})), "order_id")
     )
 
 
@@ -67,7 +67,7 @@ def with_repairs(lines: DataFrame, whole_orders: DataFrame | None = None) -> Dat
 
     If ``lines`` holds only some lines of its orders, ``whole_orders`` must hold all of them.
     """
-    repairs = (
+    repairs = materialize(
         _shares_by_pass(lines if whole_orders is None else whole_orders)
         .selectExpr("*", "IF(second_pass.amount_share IS NULL, 1, 2) AS last_pass")
         .selectExpr("order_id", "last_pass", "IF(last_pass = 1, first_pass, second_pass) AS shares")

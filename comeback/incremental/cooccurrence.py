@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.features.purchases import distinct_purchases
-from comeback.operators.joins import matching
 from comeback.similarity.pairs import added_pair_counts, both_directions, pair_counts
-from comeback.sources.scratch import scratch_table
+from comeback.sources.scratch import materialize, scratch_scope
 from comeback.sources.versioned import VersionedTable
 
 _PAIR = ["item_a", "item_b"]
@@ -19,14 +18,14 @@ class CooccurrenceStore:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.purchases = VersionedTable(spark, f"{root}/purchases")
+        self.purchases = VersionedTable(spark, f"{root}/purchases", bucket_by="customer_id")
         self.counts = VersionedTable(spark, f"{root}/pair_counts", _PAIR)
 
     def add(self, lines: DataFrame) -> None:
         """Take in tidied lines. Purchases that are stored already add nothing."""
         new, version = distinct_purchases(lines), self.purchases.next_version()
         if version:
-            new = new.join(self.purchases.read(), new.columns, "left_anti")
+            new = new.join(self.purchases.read_matching(new), new.columns, "left_anti")
         self.purchases.write(new, version)
 
         counted = self.counts.version()
@@ -34,8 +33,10 @@ class CooccurrenceStore:
             self.counts.write(pair_counts(self.purchases.read()), version)
             return
         uncounted = self.purchases.written_between(counted, version)
-        with scratch_table(added_pair_counts(self.purchases.read(counted), uncounted)) as added:
-            touched = matching(self.counts.read(), added.select(_PAIR))
+        known = self.purchases.read_matching(uncounted.select("customer_id"), counted)
+        with scratch_scope(lines.sparkSession):
+            added = materialize(added_pair_counts(known, uncounted))
+            touched = self.counts.read_matching(added.select(_PAIR))
             totals = added.unionByName(touched).groupBy(_PAIR).sum("shared_buyers")
             self.counts.write(totals.toDF(*added.columns), version)
 

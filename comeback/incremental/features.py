@@ -1,18 +1,15 @@
 """Customer features that follow a changing order log."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from comeback.cleaning.lines import clean_lines, clean_part
-from comeback.cleaning.snapshots import history_before
 from comeback.features.customers import customer_features
+from comeback.incremental.histories import CustomerHistories
 from comeback.incremental.order_log import OrderLog
-from comeback.operators.joins import matching
 from comeback.settings import CUTOFFS
-from comeback.sources.scratch import scratch_table
+from comeback.sources.scratch import materialize, scratch_scope
 from comeback.sources.versioned import VersionedTable
 
 TRACKED_FEATURES = (
@@ -24,23 +21,6 @@ TRACKED_FEATURES = (
 )
 
 
-@contextmanager
-def affected_history(
-    log: DataFrame, moved: DataFrame, cutoff: date
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The customers whom added or removed rows can affect, and their cleaned history in ``log``.
-
-    Besides the rows' own customers these are all others on the same orders, because one line can
-    change the repair of its whole order.
-    """
-    same_orders = matching(log, moved.select("order_id").dropna())
-    customers = moved.select("customer_id").union(same_orders.select("customer_id"))
-    with scratch_table(customers.dropna().distinct()) as affected:
-        own_lines = matching(history_before(log, cutoff), affected)
-        with scratch_table(clean_part(own_lines, log)) as history:
-            yield affected, history
-
-
 class CustomerFeatureStore:
     """Stored features whose version number is that of the order log they were computed from.
 
@@ -57,16 +37,21 @@ class CustomerFeatureStore:
     ) -> None:
         self.table = VersionedTable(spark, root, ["customer_id"])
         self.names = names
-        self.cutoff = cutoff
+        self.histories = CustomerHistories(spark, f"{root}/lines", cutoff, correctable=True)
 
     def refresh(self, order_log: OrderLog) -> None:
         """Build all features the first time; later, rewrite or delete affected customers only."""
-        have, want = self.table.version(), order_log.lines.version()
-        lines = order_log.lines.read(want)
+        # A refresh that was stopped is finished first, since its lines are stored already.
+        for want in (self.histories.raw.version(), order_log.lines.version()):
+            have = self.table.version()
+            if want is not None and want != have:
+                with scratch_scope(self.table.spark):
+                    self._advance(order_log, have, want)
+
+    def _advance(self, order_log: OrderLog, have: int | None, want: int) -> None:
         if have is None:
-            history = history_before(clean_lines(lines), self.cutoff)
-            self.table.write(customer_features(history, self.names), want)
-        elif have < want:
-            moved = order_log.moved_rows(have, want)
-            with affected_history(lines, moved, self.cutoff) as (affected, history):
-                self.table.write(customer_features(history, self.names), want, clear=affected)
+            affected, history = None, self.histories.start(order_log.lines.read(want), want)
+        else:
+            new, old = order_log.moved_rows(have, want)
+            affected, history = self.histories.update(new, materialize(old), want)
+        self.table.write(customer_features(history, self.names), want, clear=affected)

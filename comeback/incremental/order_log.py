@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.cleaning.lines import nan_as_null
-from comeback.operators.joins import matching
 from comeback.schema import LINE_CHANGE, ORDER_LINE, require_columns
 from comeback.sources.versioned import VersionedTable
 
@@ -38,7 +37,8 @@ class OrderLog:
         orphans = changes.where("order_detail_id IS NULL").distinct()
         self.set_aside.write(orphans, self.set_aside.next_version())
 
-        applied = self.lines.read().where("change_id IS NOT NULL")
+        stored = self.lines.read_matching(changes.select("order_detail_id"))
+        applied = stored.where("change_id IS NOT NULL")
         later = (
             changes.where("order_detail_id IS NOT NULL")
             .groupBy("order_detail_id")
@@ -53,7 +53,7 @@ class OrderLog:
         )
         self.lines.write(later.drop("applied"), self.lines.next_version())
 
-    def moved_rows(self, since: int, version: int) -> DataFrame:
-        """The old and the new rows of all lines that changed between two versions."""
+    def moved_rows(self, since: int, version: int) -> tuple[DataFrame, DataFrame]:
+        """The new and the old rows of all lines that changed between two versions."""
         new = self.lines.written_between(since, version)
-        return new.unionByName(matching(self.lines.read(since), new.select("order_detail_id")))
+        return new, self.lines.read_matching(new.select("order_detail_id"), since)

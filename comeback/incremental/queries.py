@@ -8,7 +8,7 @@ from comeback.incremental.cooccurrence import CooccurrenceStore
 from comeback.incremental.features import CustomerFeatureStore
 from comeback.incremental.order_log import OrderLog
 from comeback.settings import CUTOFFS
-from comeback.sources.scratch import output_folder
+from comeback.sources.scratch import state_folder
 from comeback.sources.tables import read_order_lines, read_table
 
 
@@ -16,7 +16,7 @@ def merge_order_line_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the order log, upsert the corrections and late lines, and return the stored table."""
-    order_log = OrderLog(spark, f"{output_folder(spark, 'merge', output_dir)}/order_log")
+    order_log = OrderLog(spark, f"{state_folder(spark, output_dir)}/order_log")
     order_log.create(read_order_lines(spark, data_dir))
     order_log.apply(read_table(spark, data_dir, "order_line_changes"))
     return order_log.lines.read().drop("changed_at")
@@ -26,7 +26,7 @@ def refresh_customer_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store customer features, apply the corrections, and update the customers they affect."""
-    output = output_folder(spark, "refresh", output_dir)
+    output = state_folder(spark, output_dir)
     order_log = OrderLog(spark, f"{output}/order_log")
     store = CustomerFeatureStore(spark, f"{output}/customer_features")
     order_log.create(read_order_lines(spark, data_dir))
@@ -42,7 +42,7 @@ def advance_item_cooccurrence(
 ) -> DataFrame:
     """Store the pair counts of the training cutoff and move them on to the scoring cutoff."""
     history = scoring_history(spark, data_dir)
-    store = CooccurrenceStore(spark, output_folder(spark, "cooccurrence", output_dir))
+    store = CooccurrenceStore(spark, state_folder(spark, output_dir))
     store.add(history_before(history, CUTOFFS.train))
     store.add(label_window(history, CUTOFFS.train))
     return store.growth_since(0)

@@ -6,7 +6,7 @@ from comeback.modelling.metrics import best_valid_scores
 from comeback.plans.repurchase import score_exports, score_order_log, sheet_folder
 from comeback.sources import score_sheet
 from comeback.sources.exports import restored_exports
-from comeback.sources.scratch import output_folder
+from comeback.sources.scratch import output_folder, state_folder
 from comeback.sources.tables import read_order_lines, read_table, table_path
 
 
@@ -14,7 +14,7 @@ def repurchase_scores_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the CSV exports, clean them, build features, train, and publish all scores."""
-    output = output_folder(spark, "repurchase", output_dir)
+    output = state_folder(spark, output_dir)
     score_exports(spark, restored_exports(spark, data_dir), output)
     return score_sheet.read_score_sheet(spark, sheet_folder(output))
 
@@ -23,7 +23,7 @@ def repurchase_scores_restartable(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score the order log in two runs: one up to the feature tables, and one that resumes there."""
-    output = output_folder(spark, "repurchase", output_dir)
+    output = state_folder(spark, output_dir)
     order_log = table_path(data_dir, "order_lines")
     score_order_log(spark, order_log, output, stop_after_features=True)
     score_order_log(spark, order_log, output)
@@ -36,7 +36,7 @@ def publish_score_sheet(
     """Publish every known customer in id order, with one outside scorer's result or a blank."""
     sheets = read_table(spark, data_dir, "outside_scores")
     scores = best_valid_scores(sheets.where(sheets["scorer"] == scorer))
-    folder = sheet_folder(output_folder(spark, "publish", output_dir))
+    folder = sheet_folder(output_folder(spark, "publish", data_dir, output_dir))
     sheet = score_sheet.complete_sheet(read_order_lines(spark, data_dir), scores)
     score_sheet.write_score_sheet(sheet, folder)
     return score_sheet.read_numbered_score_sheet(spark, folder)

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern."""
+    file_system, path = _resolve(spark, f"{folder}/{pattern}")
+    return [entry.getPath().getName() for entry in file_system.globStatus(path) or []]
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a small UTF-8 file, creating its folder if needed."""
     file_system, path = _resolve(spark, location)

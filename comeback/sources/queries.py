@@ -12,7 +12,8 @@ def ingest_order_exports(
 ) -> DataFrame:
     """Load the CSV exports into one typed order-line table, setting damaged records aside."""
     files = exports.restored_exports(spark, data_dir)
-    return exports.load_exports(spark, files, output_folder(spark, "ingest", output_dir)).accepted
+    output = output_folder(spark, "ingest", data_dir, output_dir)
+    return exports.load_exports(spark, files, output).accepted
 
 
 def rejected_export_lines(
@@ -20,7 +21,7 @@ def rejected_export_lines(
 ) -> DataFrame:
     """Quarantine the archived records that cannot be loaded, each with its place and reason."""
     records = exports.archive_records(read_table(spark, data_dir, "order_exports"))
-    quarantine = table_path(output_folder(spark, "ingest", output_dir), "quarantine")
+    quarantine = table_path(output_folder(spark, "reject", data_dir, output_dir), "quarantine")
     return write_table(exports.rejected_records(exports.parse_records(records)), quarantine)
 
 

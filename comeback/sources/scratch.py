@@ -1,9 +1,11 @@
 """Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +14,25 @@ from comeback.sources.files import TemporaryFolder
 from comeback.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_ROOT_SETTING = "spark.comeback.outputRoot"
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A stand-in for the shared folder on a single machine, removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="comeback-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach. Only a single-process session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="comeback-"))
-    return spark.sparkContext.getCheckpointDir()
-
-
-def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
-    """Where a job writes: the folder its caller chose, or else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    return _local_folder().name
 
 
 @cache
@@ -36,8 +41,25 @@ def _scratch_root(spark: SparkSession, shared: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path for intermediate data, which goes away when the application ends."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """An unused path for intermediate data, which goes with its scope or the application."""
+    return f"{_scope.get() or _scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, job: str, source: str, chosen: str | None = None) -> str:
+    """Where a job writes tables that a rerun replaces: as chosen, or by the job and its input.
+
+    Such default folders lie in ``spark.comeback.outputRoot``. Without that setting they last only
+    as long as the application.
+    """
+    if chosen:
+        return chosen
+    root = spark.conf.get(OUTPUT_ROOT_SETTING, None) or _scratch_root(spark, shared_folder(spark))
+    return f"{root}/{job}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
+def state_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """Where a resumable job keeps its state. Unless a folder is chosen, it starts from nothing."""
+    return chosen or scratch_path(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,12 +72,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """:func:`materialize` for the length of a block, so that a long-lived job piles nothing up."""
-    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in a block, so that nothing piles up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope.set(folder.location)
     try:
-        yield write_table(rows, f"{folder.location}/rows")
+        yield
     finally:
+        _scope.reset(outer)
         folder.discard()
 
 

@@ -15,7 +15,6 @@ from comeback.features.customers import FAVOURITE_ITEM
 from comeback.features.purchases import item_lines
 from comeback.functions.aggregates import latest_text, named
 from comeback.functions.calendar import paid_before, paid_from
-from comeback.operators.joins import matching
 from comeback.settings import CUTOFFS
 from comeback.streaming.job import StatefulJob
 
@@ -83,12 +82,12 @@ class ItemRepeatBuyers(StatefulJob):
     """Each item's buyers, those among them who bought it on several days, and the repeat days.
 
     State counts the days of every item and buyer. The few pairs that pass one day are also stored
-    in ``repeaters``, from which the figures of a changed item are summed.
+    in ``repeaters``, so that only the new ones are added to their item's stored count.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
-        self.repeaters = self._table("repeaters", "goods_id", "customer_id")
+        self.repeaters = self._table("repeaters", bucket_by="customer_id")
         self.items = self._table("items", "goods_id")
 
     def updates(self, stream: DataFrame) -> DataFrame:
@@ -105,16 +104,24 @@ class ItemRepeatBuyers(StatefulJob):
         return totals.withColumnRenamed("buyer", "customer_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        repeated = batch.where("customer_id IS NOT NULL AND days > 1")
-        self.repeaters.write(repeated.select("goods_id", "customer_id"), batch_id)
-        repeat_buyers = self.repeaters.read(batch_id).groupBy("goods_id").count()
-        changed = repeat_buyers.join(batch.where("customer_id IS NULL"), "goods_id", "right")
-        figures = changed.fillna(0, ["count"]).selectExpr(
+        totals = batch.where("customer_id IS NULL")
+        new = batch.where("customer_id IS NOT NULL AND days > 1").select("goods_id", "customer_id")
+        if batch_id:
+            known = self.repeaters.read_matching(new, batch_id - 1)
+            new = new.join(known, new.columns, "left_anti")
+        self.repeaters.write(new, batch_id)
+        gains = self.repeaters.written_between(batch_id - 1, batch_id)
+        counts = gains.selectExpr("goods_id", "1L AS count")
+        if batch_id:
+            stored = self.items.read_matching(totals.select("goods_id"), batch_id - 1)
+            counts = counts.union(stored.select("goods_id", "repeat_buyers"))
+        sums = counts.groupBy("goods_id").agg(*named({"count": "sum(count)"}))
+        figures = totals.join(sums, "goods_id", "left").selectExpr(
             "goods_id",
             "buyers",
-            "count AS repeat_buyers",
+            "coalesce(count, 0) AS repeat_buyers",
             "days - buyers AS repeat_days",
-            "count / buyers AS repeat_buyer_ratio",
+            "repeat_buyers / buyers AS repeat_buyer_ratio",
         )
         self.items.write(figures, batch_id)
 
@@ -157,7 +164,7 @@ class CustomerActivity(StatefulJob):
         totals = batch.where("goods_id IS NULL").drop("goods_id")
         contenders = batch.selectExpr("customer_id", "goods_id", "count AS occurrences")
         if batch_id:
-            stored = matching(self.customers.read(batch_id - 1), totals.select("customer_id"))
+            stored = self.customers.read_matching(totals.select("customer_id"), batch_id - 1)
             holders = stored.select("customer_id", "freq_goods", "favourite_lines")
             contenders = holders.toDF(*contenders.columns).unionByName(contenders)
         favourites = contenders.groupBy("customer_id").agg(*named(FAVOURITE_ITEM))

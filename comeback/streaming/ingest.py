@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.functions.aggregates import named
+from comeback.functions.csv_fields import TIME_FORMAT
 from comeback.sources import exports
 from comeback.streaming.job import StreamJob
 
@@ -12,15 +13,16 @@ _RECORD = "file_id bigint, customer_id bigint, order_pay_time timestamp_ntz, rea
 class ExportLoader(StreamJob):
     """Appends each file's records, exactly once, to the typed ``lines`` or the ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, state_dir: str) -> None:
+    def __init__(self, spark: SparkSession, state_dir: str, time_format: str = TIME_FORMAT) -> None:
         super().__init__(spark, state_dir)
-        self.lines = self._table("order_lines")
-        self.quarantine = self._table("quarantine")
+        self.time_format = time_format
+        self.lines = self._table("order_lines", bucket_by="file_id")
+        self.quarantine = self._table("quarantine", bucket_by="file_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with exports.parsed_files(batch) as parsed:
-            self.lines.write(exports.accepted_lines(parsed), batch_id)
-            self.quarantine.write(exports.rejected_records(parsed), batch_id)
+        parsed = exports.parsed_files(batch, self.time_format)
+        self.lines.write(exports.accepted_lines(parsed), batch_id)
+        self.quarantine.write(exports.rejected_records(parsed), batch_id)
 
     def result(self) -> DataFrame:
         """Per file: its accepted, rejected and anonymous records, and their time span."""

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from comeback.sources.scratch import cached
+from comeback.sources.scratch import cached, scratch_scope
 from comeback.sources.versioned import VersionedTable
 
 # No row is ever too late, so state is never dropped and belongs on disk rather than on the heap.
@@ -74,10 +74,14 @@ class StreamJob(ABC):
         return self.result()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.store)
+        return stream.writeStream.foreachBatch(self._store_tidily)
 
-    def _table(self, name: str, *keys: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.state_dir}/{name}", keys)
+    def _store_tidily(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(batch, batch_id)
+
+    def _table(self, name: str, *keys: str, bucket_by: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.state_dir}/{name}", keys, bucket_by=bucket_by)
 
 
 class StatefulJob(StreamJob):
@@ -95,4 +99,4 @@ class StatefulJob(StreamJob):
         # the tables have it already and read nothing.
         with cached(batch):
             batch.write.format("noop").mode("append").save()
-            self.store(batch, batch_id)
+            self._store_tidily(batch, batch_id)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback.cleaning.lines import clean_lines, nan_as_null
 from comeback.functions.aggregates import named
 from comeback.incremental.order_log import WINNING_CHANGE
-from comeback.operators.joins import matching
+from comeback.sources.scratch import materialize
 from comeback.streaming.job import StatefulJob, StreamJob
 
 
@@ -18,15 +18,15 @@ class CleanedLines(StreamJob):
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
-        self.raw = self._table("raw_lines")
+        self.raw = self._table("raw_lines", bucket_by="order_id")
         self.cleaned = self._table("cleaned_lines", "order_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.raw.write(batch, batch_id)
         lines = self.raw.written_between(batch_id - 1, batch_id)
         if batch_id:
-            earlier = matching(self.raw.read(batch_id - 1), lines.select("order_id").dropna())
-            lines = lines.unionByName(earlier)
+            earlier = self.raw.read_matching(lines.select("order_id"), batch_id - 1)
+            lines = materialize(lines.unionByName(earlier))
         self.cleaned.write(clean_lines(lines), batch_id)
 
     def result(self) -> DataFrame:

@@ -11,7 +11,7 @@ from comeback.cleaning.inputs import stored_clean_lines
 from comeback.modelling.bundle import ModelBundle
 from comeback.settings import CUTOFFS
 from comeback.sources.files import commits
-from comeback.sources.scratch import output_folder
+from comeback.sources.scratch import state_folder
 from comeback.streaming import aggregates
 from comeback.streaming.feeds import replay_exports, replay_table
 from comeback.streaming.ingest import ExportLoader
@@ -28,7 +28,7 @@ def stream_ingest_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the CSV exports file by file; per file, what reached the table and the quarantine."""
-    job = ExportLoader(spark, output_folder(spark, "stream-exports", output_dir))
+    job = ExportLoader(spark, state_folder(spark, output_dir))
     return job.catch_up(replay_exports(spark, data_dir, f"{job.state_dir}/replay"))
 
 
@@ -36,7 +36,7 @@ def stream_clean_order_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The cleaned order log, with each order repaired anew whenever more of its lines came."""
-    job = CleanedLines(spark, output_folder(spark, "stream-clean", output_dir))
+    job = CleanedLines(spark, state_folder(spark, output_dir))
     return _backfill(job, data_dir)
 
 
@@ -44,7 +44,7 @@ def stream_latest_line_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The newest version of every line in the feed of corrections."""
-    job = LatestLineVersions(spark, output_folder(spark, "stream-versions", output_dir))
+    job = LatestLineVersions(spark, state_folder(spark, output_dir))
     return _backfill(job, data_dir, "order_line_changes")
 
 
@@ -52,7 +52,7 @@ def stream_customer_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each customer's activity, favourite item and last city."""
-    job = aggregates.CustomerActivity(spark, output_folder(spark, "stream-customers", output_dir))
+    job = aggregates.CustomerActivity(spark, state_folder(spark, output_dir))
     return _backfill(job, data_dir)
 
 
@@ -60,7 +60,7 @@ def stream_item_month_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each item's monthly numbers of lines and distinct buyers."""
-    job = aggregates.ItemMonthCounts(spark, output_folder(spark, "stream-months", output_dir))
+    job = aggregates.ItemMonthCounts(spark, state_folder(spark, output_dir))
     return _backfill(job, data_dir)
 
 
@@ -68,7 +68,7 @@ def stream_item_repeat_buyers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each item's repeat-buyer figures."""
-    job = aggregates.ItemRepeatBuyers(spark, output_folder(spark, "stream-repeats", output_dir))
+    job = aggregates.ItemRepeatBuyers(spark, state_folder(spark, output_dir))
     return _backfill(job, data_dir)
 
 
@@ -76,7 +76,7 @@ def stream_repurchase_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The repurchase labels, with the time at which each customer first came back."""
-    job = aggregates.RepurchaseLabels(spark, output_folder(spark, "stream-labels", output_dir))
+    job = aggregates.RepurchaseLabels(spark, state_folder(spark, output_dir))
     return _backfill(job, data_dir)
 
 
@@ -84,7 +84,7 @@ def stream_rescore_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a model, then keep every customer's probability current with it as their lines come."""
-    output = output_folder(spark, "stream-scores", output_dir)
+    output = state_folder(spark, output_dir)
     stored = f"{output}/bundle"
     if not commits(spark, stored):
         ModelBundle.fit(stored_clean_lines(spark, data_dir), CUTOFFS.train).save(stored)

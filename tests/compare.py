@@ -1,9 +1,13 @@
 """Comparing Spark results with each other and with DuckDB."""
 
 import math
+from collections import defaultdict
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+from pyspark.sql import DataFrameReader
 
 from tests.shops import DECLARED
 
@@ -63,3 +67,18 @@ def assert_matches_sql(table, data_dir, sql):
 def assert_same_table(actual, expected):
     assert actual.dtypes == expected.dtypes
     assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+@contextmanager
+def buckets_opened():
+    """Per versioned table, the buckets of which a block reads anything."""
+    opened, read = defaultdict(set), DataFrameReader.parquet
+
+    def recording(reader, *paths, **options):
+        for path in map(Path, paths):
+            if path.name.startswith("_bucket="):
+                opened[path.parents[1]].add(path.name)
+        return read(reader, *paths, **options)
+
+    with patch.object(DataFrameReader, "parquet", recording):
+        yield opened

@@ -1,15 +1,19 @@
 """Reading CSV exports. The damaged records here are made up for the tests."""
 
 import random
+from collections import Counter
 from datetime import datetime
 
+import pytest
+
 from comeback.functions.csv_fields import split_fields, typed_value
 from comeback.schema import EXPORT_LINE
-from comeback.sources import exports
+from comeback.sources import exports, queries
 from comeback.sources.duckdb_sql import ACCEPTED_EXPORT_LINES
+from comeback.sources.quarantine import ExportStore
 from comeback.sources.tables import read_table
 from tests.compare import assert_matches_sql, rows_of
-from tests.shops import csv_line, frame
+from tests.shops import csv_line, frame, write_tables
 
 VALUES = {
     "bigint": {
@@ -97,10 +101,9 @@ def test_no_record_is_lost_if_a_later_scan_would_cut_the_files_differently(
     spark, odd_shop, configure
 ):
     scan = exports.scan_export_files(spark, exports.restored_exports(spark, odd_shop))
-    with exports.parsed_files(scan) as parsed:
-        configure({"spark.sql.files.maxPartitionBytes": "4096"})
-        parsed.unpersist()
-        assert_matches_sql(exports.accepted_lines(parsed), odd_shop, ACCEPTED_EXPORT_LINES)
+    parsed = exports.parsed_files(scan, files_per_pass=3)
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    assert_matches_sql(exports.accepted_lines(parsed), odd_shop, ACCEPTED_EXPORT_LINES)
 
 
 def test_long_exports_are_restored_as_several_files(spark, odd_shop, tmp_path):
@@ -109,3 +112,48 @@ def test_long_exports_are_restored_as_several_files(spark, odd_shop, tmp_path):
     assert len(list(tmp_path.glob("in/file_id=2/*/part-*"))) > 1
     accepted, _ = exports.load_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert_matches_sql(accepted, odd_shop, ACCEPTED_EXPORT_LINES)
+
+
+def archived(*files):
+    return [
+        {"file_id": file_id, "line_no": line_no, "line_text": text}
+        for file_id, texts in enumerate(files)
+        for line_no, text in enumerate(texts)
+    ]
+
+
+def test_both_readers_agree_on_byte_order_marks_and_carriage_returns(spark, tmp_path):
+    marked = ["\ufefforder_id,goods_id", "x,1", "2,y"]
+    returns = ["order_id,goods_id", "5,6\r", "\r", "\ufeff7,8", "9,10"]
+    shop = write_tables(tmp_path, order_exports=archived(marked, returns, ["customer_city", "a\r"]))
+    accepted = queries.ingest_order_exports(spark, shop).select("goods_id", "customer_city")
+    rejected = queries.rejected_export_lines(spark, shop).select("line_text")
+    assert Counter(rows_of(accepted)) == Counter([(1, None), (10, None), (None, "a\r")])
+    assert sorted(text for (text,) in rows_of(rejected)) == ["\r", "2,y", "5,6\r", "\ufeff7,8"]
+
+
+def test_times_are_read_in_a_declared_format(spark):
+    expected = {
+        "03.07.2013 '23h59": datetime(2013, 7, 3, 23, 59),
+        **dict.fromkeys(["30.02.2013 '23h59", "03-07-2013 '23h59", "2013-07-03 23:59:00"]),
+    }
+    reading = typed_value("text", "timestamp_ntz", "dd.MM.yyyy 'HHhmm")
+    assert evaluate(spark, expected, reading) == expected
+    with pytest.raises(ValueError, match="needs yyyy, MM and dd"):
+        typed_value("text", "timestamp_ntz", "HH:mm")
+
+
+def test_a_replay_moves_what_now_fits_and_can_be_repeated(spark, tmp_path):
+    times = ["2013/07/03 10:00:00", "2013/02/30 10:00:00", "2013-07-04 10:00:00", "torn,off"]
+    store = ExportStore(spark, str(tmp_path))
+    store.load(frame(spark, archived(*[["order_pay_time", *times]] * 2), EXPORT_LINE))
+    for _ in range(2):
+        store.replay("file_id = 1", "yyyy/MM/dd HH:mm:ss")
+        typed, held = (
+            sorted(rows_of(table.read().select("file_id", "line_no")))
+            for table in (store.lines, store.quarantine)
+        )
+        assert typed == [(0, 3), (1, 1), (1, 3)]
+        assert held == [(0, 1), (0, 2), (0, 4), (1, 2), (1, 4)]
+    recovered = store.recovery_report().where("recovered").select("order_pay_time")
+    assert rows_of(recovered) == [(datetime(2013, 7, 3, 10),)]

@@ -14,7 +14,7 @@ from comeback.incremental.order_log import OrderLog
 from comeback.schema import LINE_CHANGE
 from comeback.settings import CUTOFFS
 from comeback.sources.tables import read_order_lines, read_table
-from tests.compare import assert_matches_sql, assert_same_table, rows_of
+from tests.compare import assert_matches_sql, assert_same_table, buckets_opened, rows_of
 from tests.shops import frame, purchase
 
 
@@ -57,6 +57,21 @@ def test_refresh_rewrites_affected_customers_only(spark, tmp_path):
     assert store.table.version() == 2
 
 
+def test_one_correction_opens_one_bucket_of_each_table(spark, tmp_path):
+    def sale(number, item, **change):
+        return purchase(number, item, order_id=number, order_detail_id=number, **change)
+
+    log = OrderLog(spark, f"{tmp_path}/log")
+    store = CustomerFeatureStore(spark, f"{tmp_path}/features", ["freq_goods"])
+    log.create(frame(spark, [sale(number, 1) for number in range(60)]))
+    store.refresh(log)
+    with buckets_opened() as opened:
+        log.apply(frame(spark, [sale(7, 2, change_id=1, changed_at="2014-02-01")], LINE_CHANGE))
+        store.refresh(log)
+    assert [len(buckets) for buckets in opened.values()] == [1, 1, 1]
+    assert rows_of(store.table.written_between(0, 1)) == [(7, 2)]
+
+
 def test_cooccurrence_survives_a_stop_and_a_repeated_period(spark, odd_shop, tmp_path):
     history = scoring_history(spark, odd_shop)
     earlier, later = history_before(history, CUTOFFS.train), label_window(history, CUTOFFS.train)
