@@ -9,6 +9,7 @@ so a pass is linear in the purchases.
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
 import numpy as np
@@ -17,29 +18,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.embeddings.vectors import to_arrow, to_matrix
+from comeback.features.purchases import item_lines
 from comeback.functions.aggregates import named
 from comeback.operators.joins import lookup
-from comeback.similarity.corpus import term_counts
 from comeback.similarity.pairs import with_basket_size
 from comeback.sources.scratch import cached, materialize
 
 _MIN_SHARD_PURCHASES = 25_000
 _MIN_FILE_BYTES = 8 * 2**20
 _TASKS_PER_WRITER = 8
+_SUMS_PER_AGGREGATE = 64
 
 
 @dataclass(frozen=True)
 class Layout:
     """Size limits of the layout.
 
-    A customer with more than ``basket_items`` items is dealt into several shards. Item vectors are
-    broadcast only while all of them fit into ``broadcast_bytes``, and shuffled beyond that.
+    A customer with more than ``basket_items`` items is worked on by joins instead of in a shard.
+    Item vectors are broadcast only while all of them fit into ``broadcast_bytes``, and routed to
+    their shards beyond that. A product takes several passes if one shard's vectors would exceed
+    ``shard_bytes``.
     """
 
     shard_purchases: int = 250_000
     shards_per_task: int = 16
     basket_items: int = 25_000
     broadcast_bytes: int = 128 * 2**20
+    shard_bytes: int = 128 * 2**20
 
 
 LAYOUT = Layout()
@@ -70,9 +75,21 @@ class Shard:
         return np.bincount(self.customer_of, per_purchase)
 
 
-def _sum_vectors(rows: DataFrame, key: str, width: int) -> DataFrame:
-    sums = ", ".join(f"sum(vector[{index}])" for index in range(width))
-    return rows.groupBy(key).agg(F.expr(f"array({sums}) AS vector"))
+def sum_vectors(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """Per key, the sum of its rows' ``vector``. Wide vectors are summed in pieces."""
+    step = min(width, _SUMS_PER_AGGREGATE)
+    sums = F.expr(f"array({', '.join(f'sum(get(vector, {i}))' for i in range(step))}) AS vector")
+    if width == step:
+        return rows.groupBy(key).agg(sums)
+    pieces = f"transform(sequence(1, {width}, {step}), first -> slice(vector, first, {step}))"
+    joined = f"slice(flatten(sort_array(collect_list(struct(piece, vector))).vector), 1, {width})"
+    return (
+        rows.selectExpr(key, f"posexplode({pieces}) AS (piece, vector)")
+        .groupBy(key, "piece")
+        .agg(sums)
+        .groupBy(key)
+        .agg(F.expr(f"{joined} AS vector"))
+    )
 
 
 def _shared_buyer_product(shard: Shard) -> np.ndarray:
@@ -88,8 +105,8 @@ class PurchaseMatrix:
     """The sharded purchases of one history. Open it with :func:`purchase_matrix`.
 
     ``items`` holds each item's number of ``buyers`` and its ``reach``, the sum of its row in the
-    co-occurrence matrix. ``dealt`` holds the purchases of customers who span several shards, or is
-    None if there are none.
+    co-occurrence matrix. ``dealt`` holds the purchases of customers who are too large for a shard,
+    or is None if there are none.
     """
 
     items: DataFrame
@@ -100,6 +117,17 @@ class PurchaseMatrix:
     dealt: DataFrame | None
     layout: Layout
 
+    @property
+    def widest_pass(self) -> int:
+        """How many numbers per item one pass may carry."""
+        items_per_shard = max(min(self.item_count, self.layout.shard_purchases), 1)
+        return max(self.layout.shard_bytes // (8 * items_per_shard), 1)
+
+    @cached_property
+    def _routes(self) -> DataFrame:
+        """Which shards need which items. Vectors travel along these, and the purchases stay put."""
+        return materialize(self.shards.select("shard", "goods_id"))
+
     def store(self, rows: DataFrame, width: int) -> DataFrame:
         """Materialize the outcome of a pass, about ``width`` doubles per item.
 
@@ -114,26 +142,26 @@ class PurchaseMatrix:
         width: int,
         function: Callable[[Shard], Mapping[str, np.ndarray]],
         schema: str,
-        where: str = "true",
     ) -> DataFrame:
         """Give each shard the ``vector`` of its items and gather what ``function`` returns."""
 
         def apply(table: pa.Table) -> pa.Table:
             return pa.table({name: to_arrow(data) for name, data in function(Shard(table)).items()})
 
-        shards, vectors = self.shards.where(where), vectors.select("goods_id", "vector")
+        def apply_routed(purchases: pa.Table, routed: pa.Table) -> pa.Table:
+            in_order = routed.sort_by("goods_id")["vector"]
+            return apply(purchases.sort_by("goods_id").append_column("vector", in_order))
+
+        vectors = vectors.select("goods_id", "vector")
         if self.item_count * width * 8 <= self.layout.broadcast_bytes:
-            supplied = shards.join(F.broadcast(vectors), "goods_id")
-        else:
-            supplied = lookup(shards, vectors.hint("merge"), "goods_id", "inner")
-        return supplied.groupBy("shard").applyInArrow(apply, schema)
+            supplied = self.shards.join(F.broadcast(vectors), "goods_id")
+            return supplied.groupBy("shard").applyInArrow(apply, schema)
+        routed = lookup(self._routes, vectors.hint("merge"), "goods_id", "inner")
+        arriving = routed.repartitionById(self.tasks, "shard").groupBy("shard")
+        return self.shards.groupBy("shard").cogroup(arriving).applyInArrow(apply_routed, schema)
 
     def sum_over_shards(
-        self,
-        vectors: DataFrame,
-        width: int,
-        function: Callable[[Shard], np.ndarray],
-        where: str = "true",
+        self, vectors: DataFrame, width: int, function: Callable[[Shard], np.ndarray]
     ) -> DataFrame:
         """Per item, the sum over all shards of the row that ``function`` returns for it."""
         partial = self.map_shards(
@@ -141,28 +169,39 @@ class PurchaseMatrix:
             width,
             lambda shard: {"goods_id": shard.goods_ids, "vector": function(shard)},
             "goods_id bigint, vector array<double>",
-            where,
         )
-        return _sum_vectors(partial, "goods_id", width)
+        return sum_vectors(partial, "goods_id", width)
 
     def times_cooccurrence(self, vectors: DataFrame, width: int) -> DataFrame:
         """Multiply the item co-occurrence matrix by item vectors, exactly.
 
-        The vectors are summed into baskets and the baskets back into items. Baskets that span
-        shards take the same two steps as joins.
+        The vectors are summed into baskets and the baskets back into items. Baskets too large for
+        a shard take the same two steps as joins.
         """
-        product = self.sum_over_shards(vectors, width, _shared_buyer_product, "NOT dealt")
+        if width > self.widest_pass:
+            left, right = (
+                self.times_cooccurrence(vectors.withColumn("vector", F.slice("vector", at, n)), n)
+                for at, n in ((1, width // 2), (width // 2 + 1, width - width // 2))
+            )
+            both = left.join(right.withColumnRenamed("vector", "rest").hint("merge"), "goods_id")
+            return both.selectExpr("goods_id", "concat(vector, rest) AS vector")
+        product = self.sum_over_shards(vectors, width, _shared_buyer_product)
         if self.dealt is None:
             return product
-        held = lookup(self.dealt, vectors.select("goods_id", "vector"), "goods_id")
-        returned = lookup(self.dealt, _sum_vectors(held, "customer_id", width), "customer_id")
-        return _sum_vectors(product.unionByName(returned.drop("customer_id")), "goods_id", width)
+        baskets = sum_vectors(self.dealt_with(vectors), "customer_id", width)
+        returned = lookup(self.dealt, baskets, "customer_id").select("goods_id", "vector")
+        return sum_vectors(product.union(returned), "goods_id", width)
+
+    def dealt_with(self, vectors: DataFrame) -> DataFrame:
+        """The ``dealt`` purchases, each with its item's ``vector``."""
+        return lookup(self.dealt, vectors.select("goods_id", "vector"), "goods_id")
 
 
 @contextmanager
-def purchase_matrix(history: DataFrame, layout: Layout = LAYOUT) -> Iterator[PurchaseMatrix]:
-    """Lay out the purchases of a history and keep them on the executors for a block."""
-    purchases = materialize(with_basket_size(term_counts(history))).selectExpr(
+def purchase_matrix(edges: DataFrame, layout: Layout = LAYOUT) -> Iterator[PurchaseMatrix]:
+    """Lay out the purchase edges of a history and keep them on the executors for a block."""
+    term_counts = item_lines(edges).selectExpr("goods_id", "customer_id", "dates AS term_count")
+    purchases = materialize(with_basket_size(term_counts)).selectExpr(
         "*", f"basket_size > {layout.basket_items} AS dealt"
     )
     per_item = {
@@ -176,21 +215,20 @@ def purchase_matrix(history: DataFrame, layout: Layout = LAYOUT) -> Iterator[Pur
         "count(*)", "nvl(sum(customer_share), 0)", "nvl(sum(buyers), 0)", "bool_or(dealt)"
     ).first()
 
-    cores = history.sparkSession.sparkContext.defaultParallelism
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     tasks = max(
         min(cores, size // _MIN_SHARD_PURCHASES + 1),
         ceil(size / layout.shard_purchases / layout.shards_per_task),
     )
     shard_count = tasks * (size // (tasks * layout.shard_purchases) + 1)
-    hand = f"pmod(xxhash64(goods_id), ceil(basket_size / {layout.basket_items}))"
-    shard = f"int(pmod(xxhash64(customer_id, {hand}), {shard_count}))"
     shards = (
-        purchases.selectExpr("*", f"{shard} AS shard")
+        purchases.where("NOT dealt")
+        .selectExpr("*", f"int(pmod(xxhash64(customer_id), {shard_count})) AS shard")
         .repartitionById(tasks, "shard")
-        .groupBy("shard", "goods_id", "dealt")
+        .groupBy("shard", "goods_id")
         .agg(F.expr("collect_list(struct(customer_id, term_count)) AS purchases"))
         .sortWithinPartitions("shard")
     )
-    dealt = purchases.where("dealt").select("customer_id", "goods_id") if any_dealt else None
+    dealt = purchases.where("dealt").select(term_counts.columns) if any_dealt else None
     with cached(shards):
         yield PurchaseMatrix(items, item_count, round(customer_count), shards, tasks, dealt, layout)

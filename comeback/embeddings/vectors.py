@@ -64,6 +64,7 @@ def sum_batches(rows: DataFrame, function: Callable[[Batch], np.ndarray]) -> np.
     partial_sums = rows.mapInArrow(add_batches, _PARTIAL_SUM)
     if rows.rdd.getNumPartitions() > _PARTIAL_SUMS_COLLECTED:
         merged = partial_sums.repartition(_PARTIAL_SUMS_COLLECTED)
+        merged = merged.mapInArrow(add_partial_sums, _PARTIAL_SUM).repartition(1)
         partial_sums = merged.mapInArrow(add_partial_sums, _PARTIAL_SUM)
     return sum(np.frombuffer(row.total) for row in partial_sums.collect())
 

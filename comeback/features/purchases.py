@@ -18,15 +18,20 @@ def distinct_purchases(history: DataFrame) -> DataFrame:
 
 
 def purchase_edges(history: DataFrame) -> DataFrame:
-    """Per customer and ``goods_id``: the ``lines`` that have an id, and the distinct ``days``.
+    """Per customer and ``goods_id``: the ``lines`` with an id, distinct ``days`` and ``dates``.
 
-    Days are month-days, without the year. Lines without an item form an edge of their own.
+    Days are month-days, without the year. Lines without an item form an edge of their own. Store
+    the result where several features or embeddings need it.
     """
-    measures = {"lines": "count(order_detail_id)", "days": distinct_month_days("order_pay_date")}
+    measures = {
+        "lines": "count(order_detail_id)",
+        "days": distinct_month_days("order_pay_date"),
+        "dates": "count(DISTINCT order_pay_date)",
+    }
     return history.groupBy("customer_id", "goods_id").agg(*named(measures))
 
 
-def edge_histogram(history: DataFrame, key: str) -> DataFrame:
+def edge_histogram(edges: DataFrame, key: str) -> DataFrame:
     """Per customer or item (``key``), how many of its edges have each number of lines and days.
 
     Even a best seller's histogram is short, because counts that add up to n take fewer than
@@ -34,8 +39,7 @@ def edge_histogram(history: DataFrame, key: str) -> DataFrame:
     """
     measures = {name: f"IF(goods_id IS NULL, NULL, {name})" for name in ("lines", "days")}
     return (
-        purchase_edges(history)
-        .groupBy(key, *named(measures))
+        edges.groupBy(key, *named(measures))
         .agg(*named({"weight": "count(goods_id)"}))
         .selectExpr("*", *histogram_windows(key, "lines"), *histogram_windows(key, "days"))
     )

@@ -7,19 +7,24 @@ import pytest
 
 from comeback.cleaning.inputs import scoring_history
 from comeback.cleaning.lines import tidy_lines
-from comeback.embeddings import queries
+from comeback.embeddings import clusters, krylov, queries
 from comeback.embeddings.items import item_embeddings
 from comeback.embeddings.matrix import Layout, purchase_matrix
 from comeback.embeddings.topics import TopicModel
 from comeback.embeddings.vectors import sum_batches
+from comeback.features.purchases import purchase_edges
 from comeback.similarity.duckdb_sql import ITEM_COOCCURRENCE
 from tests.compare import rows_of, sql_rows
 from tests.shops import frame, purchase, write_tables
 
-# Many small shards, customers dealt into several of them, and no broadcast of item vectors.
+# Many small shards, customers too large for them, and no broadcast of item vectors.
 CRAMPED = Layout(shard_purchases=100, shards_per_task=3, basket_items=6, broadcast_bytes=0)
 
 
+def edges_of(spark, shop):
+    return purchase_edges(scoring_history(spark, shop))
+
+
 def dense_cooccurrence(shop):
     cells = np.array(sql_rows(shop, ITEM_COOCCURRENCE))
     items, places = np.unique(cells[:, :2], return_inverse=True)
@@ -107,6 +112,48 @@ def test_clusters_are_tight_in_the_dense_spectral_embedding(spark, shop):
     check_clusters(by_item(queries.item_clusters(spark, shop), items)[:, 0], matrix)
 
 
+def many_groups(sizes, basket):
+    """Disjoint groups of items, with four customers per item who each buy within their group."""
+    draw = random.Random(0)
+    return [
+        purchase(group * 1000 + customer, group * 1000 + item)
+        for group, size in enumerate(sizes)
+        for customer in range(4 * size)
+        for item in draw.sample(range(size), basket)
+    ]
+
+
+# Groups no larger than a basket would be identical, and leave the leading eigenvectors undefined.
+@pytest.mark.parametrize(("groups", "sizes", "basket"), [(100, (8, 29), 4), (300, (4, 9), 3)])
+def test_many_groups_of_similar_strength_are_told_apart(spark, tmp_path, groups, sizes, basket):
+    draw = random.Random(1)
+    lines = many_groups([draw.randint(*sizes) for _ in range(groups)], basket)
+    shop = write_tables(tmp_path, order_lines=lines)
+    items, matrix = dense_cooccurrence(shop)
+    check_clusters(by_item(queries.item_clusters(spark, shop), items)[:, 0], matrix)
+
+
+def test_fits_that_cannot_converge_say_so(spark, tmp_path, monkeypatch):
+    shop = write_tables(tmp_path, order_lines=many_groups([8, 9, 10] * 15, 4))
+    monkeypatch.setattr(clusters, "MAX_COLUMNS", 400)
+    with pytest.raises(krylov.NotConvergedError, match="times what is allowed"):
+        queries.item_clusters(spark, shop)
+    monkeypatch.setattr(krylov, "MAX_COLUMNS", 50)
+    with pytest.raises(krylov.NotConvergedError, match="within 50 directions"):
+        queries.item_pca(spark, shop)
+
+
+def test_topics_do_not_depend_on_the_layout(spark, odd_shop):
+    def fitted(layout):
+        with purchase_matrix(edges_of(spark, odd_shop), layout) as matrix:
+            model = TopicModel.fit(matrix, topics=4, tolerance=0.1)
+            leaders = model.leading_customers(2)
+            return [sorted(rows_of(table)) for table in (model.item_weights(), leaders)]
+
+    for roomy, cramped in zip(fitted(Layout()), fitted(CRAMPED), strict=True):
+        assert np.allclose(roomy, cramped, rtol=1e-9)
+
+
 def test_items_that_share_buyers_share_topics(spark, shop):
     items, matrix = dense_cooccurrence(shop)
     weights = by_item(queries.item_topics(spark, shop), items)
@@ -138,7 +185,7 @@ def three_groups():
 def test_planted_groups_are_found_in_a_cramped_layout(spark, tmp_path):
     shop = write_tables(tmp_path, order_lines=three_groups())
     items, matrix = dense_cooccurrence(shop)
-    values = by_item(item_embeddings(scoring_history(spark, shop), CRAMPED), items)
+    values = by_item(item_embeddings(edges_of(spark, shop), CRAMPED), items)
     scores, weights, labels = values[:, :10], values[:, 10:50], values[:, 50]
     groups = np.array(items) // 100
     together = np.equal.outer(groups, groups)
@@ -148,7 +195,7 @@ def test_planted_groups_are_found_in_a_cramped_layout(spark, tmp_path):
 
 
 def test_leading_customers_of_a_topic_come_from_one_planted_group(spark):
-    with purchase_matrix(tidy_lines(frame(spark, three_groups()))) as matrix:
+    with purchase_matrix(purchase_edges(tidy_lines(frame(spark, three_groups())))) as matrix:
         leaders = TopicModel.fit(matrix, topics=3).leading_customers(5).toPandas()
     topics = leaders.sort_values("rank").groupby("topic")
     assert topics["rank"].agg(list).to_dict() == dict.fromkeys([1, 2, 3], [1, 2, 3, 4, 5])
@@ -163,10 +210,10 @@ def test_every_topic_lists_ten_customers(spark, odd_shop):
     assert places == [(topic, rank) for topic in range(1, 41) for rank in range(1, 11)]
 
 
-@pytest.mark.parametrize("layout", [Layout(), CRAMPED], ids=["roomy", "cramped"])
+@pytest.mark.parametrize("layout", [Layout(), Layout(shard_bytes=1), CRAMPED])
 def test_product_is_exact_in_any_layout(spark, odd_shop, layout):
     items, dense = dense_cooccurrence(odd_shop)
-    with purchase_matrix(scoring_history(spark, odd_shop), layout) as matrix:
+    with purchase_matrix(edges_of(spark, odd_shop), layout) as matrix:
         vectors = matrix.items.selectExpr("goods_id", "array(1D, pmod(goods_id, 7)) AS vector")
         product = by_item(matrix.times_cooccurrence(vectors, 2), items)[:, 0]
         assert (matrix.dealt is None) == (layout is not CRAMPED)
@@ -186,7 +233,7 @@ TINY_SHOPS = {
 def test_low_rank_catalogues(spark, tmp_path, name):
     shop = write_tables(tmp_path, order_lines=[purchase(*pair) for pair in TINY_SHOPS[name]])
     items, matrix = dense_cooccurrence(shop)
-    values = by_item(item_embeddings(scoring_history(spark, shop)), items)
+    values = by_item(item_embeddings(edges_of(spark, shop)), items)
     check_scores(values[:, :10], matrix)
     check_variances(queries.item_pca_variance(spark, shop), matrix)
     assert np.allclose(values[:, 10:50].sum(axis=1), 1)
