@@ -4,158 +4,95 @@ Both searches draw candidates cheaply and then count the shared buyers of those
 A similarity that they report is therefore true; what is approximate is that a pair may be missed.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from comeback.functions.aggregates import named
 from comeback.operators.joins import lookup
-from comeback.operators.ranking import number_rows_within, top_per_group
-from comeback.similarity.exact import MEASURES, NEIGHBOURS
-from comeback.similarity.pairs import (
-    BLOCK_ITEMS,
-    both_directions,
-    buyer_counts,
-    overlap_of_pairs,
-    pair_counts,
-    with_basket_size,
-    with_item_columns,
-)
+from comeback.similarity.exact import MEASURES, NEIGHBOURS, nearest_items
+from comeback.similarity.pairs import overlap_of_pairs, pair_counts, with_item_columns
+from comeback.similarity.resellers import RESELLER_ITEMS, mark_resellers, search_blocks
 from comeback.sources.scratch import materialize
 
-_MINHASHES = 48
-_SORT_DEPTH = 8
-# Groups and shortlists hold this many items for each neighbour that is asked for.
-_GROUP_FACTOR = 5
+GUARANTEE = 0.9
+_ROUNDING = 1e-9
 
 
-def _witnesses(purchases: DataFrame, spared_share: float, sample_size: int) -> DataFrame:
-    """Per item, about ``sample_size`` buyers through whom its similar items are looked for.
+def _witnessed_pairs(
+    purchases: DataFrame, items: DataFrame, share: float, sample_size: int
+) -> DataFrame:
+    """The pairs with an ordinary buyer in common that may share enough buyers.
 
-    Customers are drawn by one hash for all items, so a shared buyer tends to be drawn for both. An
-    item's heaviest buyers, who link it to the most items, are spared for as long as they make up
-    less than ``spared_share`` of its buyers.
+    Of a popular item only about ``sample_size`` buyers are looked at. They are drawn by one hash
+    for all items, and a sampled pair passes with a sixth of the overlap to expect.
     """
-    graded = with_basket_size(purchases).selectExpr("*", "int(log2(basket_size)) AS grade")
-    this_and_heavier = "sum(count) OVER (PARTITION BY goods_id ORDER BY grade DESC)"
-    needed_grade = f"max(IF(this_and_heavier >= {spared_share} * buyers, grade, NULL))"
-    items = (
-        graded.groupBy("goods_id", "grade")
-        .count()
-        .selectExpr(
-            "*",
-            f"{this_and_heavier} AS this_and_heavier",
-            "sum(count) OVER (PARTITION BY goods_id) AS buyers",
-        )
-        .groupBy("goods_id", "buyers")
-        .agg(F.expr(f"{needed_grade} AS needed_grade"))
-    )
     draw = "xxhash64(customer_id) / pow(2, 64) + 0.5"
-    return (
-        lookup(graded, items, "goods_id", "inner")
-        .where(f"grade <= needed_grade AND {draw} <= {sample_size} / buyers")
+    witnesses = (
+        lookup(purchases.where("NOT resold"), items, "goods_id", "inner")
+        .where(f"{draw} <= {sample_size} / buyers")
         .select("customer_id", "goods_id")
     )
+    enough = f"""IF(
+        greatest(buyers_a, buyers_b) <= {sample_size},
+        {share}D * (buyers_a + buyers_b) - least(resellers_a, resellers_b),
+        {share}D * (buyers_a + buyers_b) * {sample_size} / greatest(buyers_a, buyers_b) / 6)"""
+    pairs = pair_counts(materialize(witnesses)).where("item_a < item_b")
+    alike_in_size = f"least(buyers_a, buyers_b) >= {share}D * (buyers_a + buyers_b)"
+    return with_item_columns(pairs, items).where(f"{alike_in_size} AND shared_buyers >= {enough}")
+
+
+def _resold_pairs(
+    purchases: DataFrame, items: DataFrame, share: float, threshold: float, sample_size: int
+) -> DataFrame | None:
+    """The pairs whose resellers alone are enough, or half of it where witnesses may be sampled.
+
+    Each item owes its part of the overlap. The one that owes less must have twice its part among
+    its resellers, which rules out all items that mostly have other buyers.
+    """
+    owed = f"{share}D * buyers / IF(buyers > {threshold * sample_size}, 2, 1) AS value"
+    owing = items.where("resellers > 0").selectExpr("goods_id", "resellers", owed)
+    seekers = owing.where("resellers >= 2 * value").selectExpr("*", "2 * value AS key")
+    if seekers.isEmpty():
+        return None
+    offers = owing.where("resellers > value").selectExpr("*", "resellers AS key")
+
+    def choose(shared: np.ndarray, less: np.ndarray, more: np.ndarray) -> np.ndarray:
+        return (less <= more) & (shared >= less + more)
+
+    found = search_blocks(purchases.where("resold"), seekers, offers, "highest >= lowest", choose)
+    return found.where("item_a <> item_b").selectExpr(
+        "least(item_a, item_b)", "greatest(item_a, item_b)"
+    )
 
 
 def overlapping_items(
-    purchases: DataFrame, threshold: float = 0.3, sample_size: int = 256
+    purchases: DataFrame,
+    threshold: float = 0.3,
+    sample_size: int = 256,
+    reseller_items: int = RESELLER_ITEMS,
 ) -> DataFrame:
     """Nearly all pairs ``item_a < item_b`` whose ``jaccard`` similarity reaches the threshold.
 
-    Such a pair shares at least ``threshold`` of the larger item's buyers, and more than half of
-    those are left after heavy buyers are spared. A pair is a candidate if it shares that many
-    witnesses or, where buyers were sampled, a third of the number to expect. The work per item is
-    bounded by the sample size, however many buyers the item has.
+    Such a pair shares ``threshold / (1 + threshold)`` of the sum of its items' buyers. None is
+    missed unless an item has more than ``sample_size`` buyers. Baskets above ``reseller_items``
+    count in full but are never listed pair by pair.
     """
-    purchases = materialize(purchases)
-    witnessed = pair_counts(materialize(_witnesses(purchases, threshold / 2, sample_size)))
-    larger = "greatest(buyers_a, buyers_b)"
-    enough = f"{threshold / 2} * IF({larger} <= {sample_size}, {larger}, {sample_size} / 3)"
-    candidates = (
-        with_item_columns(witnessed.where("item_a < item_b"), buyer_counts(purchases))
-        .where(f"least(buyers_a, buyers_b) >= {threshold} * {larger} AND shared_buyers >= {enough}")
-        .select("item_a", "item_b")
-    )
+    purchases, items = mark_resellers(purchases, reseller_items)
+    share = threshold / (1 + threshold) - _ROUNDING
+    candidates = _witnessed_pairs(purchases, items, share, sample_size).select("item_a", "item_b")
+    if (resold := _resold_pairs(purchases, items, share, threshold, sample_size)) is not None:
+        candidates = candidates.union(resold).distinct()
     return (
-        overlap_of_pairs(materialize(candidates), purchases)
+        overlap_of_pairs(materialize(candidates), purchases.select("customer_id", "goods_id"))
         .selectExpr("item_a", "item_b", f"{MEASURES['jaccard']} AS jaccard")
         .where(f"jaccard >= {threshold}")
     )
 
 
-def _lookalike_groups(heavy: DataFrame, group_items: int) -> DataFrame:
-    """Cut heavy baskets into small ones, keeping items with similar heavy buyers together.
-
-    A basket is sorted by a few of its items' MinHashes, a different few for each customer (an LSH
-    forest; Bawa, Condie and Ganesan, 2005), and neighbours in that order form a group.
-    """
-    minima = ", ".join(f"min(hash({seed}, customer_id))" for seed in range(_MINHASHES))
-    signatures = heavy.groupBy("goods_id").agg(F.expr(f"array({minima}) AS signature"))
-    picks = ", ".join(
-        f"signature[pmod(hash(customer_id, {level}), {_MINHASHES})]" for level in range(_SORT_DEPTH)
-    )
-    keyed = lookup(heavy, signatures, "goods_id").selectExpr(
-        "customer_id", f"array({picks}) AS key", "goods_id"
-    )
-    return number_rows_within(keyed, "customer_id", ["key", "goods_id"], "place").selectExpr(
-        f"xxhash64(customer_id, place DIV {group_items}) AS customer_id", "goods_id"
-    )
-
-
-def _nominations(heavy: DataFrame, buyers: DataFrame, limit: int) -> DataFrame:
-    """Ordered item pairs that heavy buyers suggest, with the number of ``votes`` for each.
-
-    Every item nominates the members of its group, and the least popular items of the basket, which
-    are the closest of those that it shares just this one buyer with.
-    """
-    alike = both_directions(pair_counts(_lookalike_groups(heavy, _GROUP_FACTOR * limit)))
-    with_popularity = lookup(heavy, buyers, "goods_id", "inner")
-    rarest = top_per_group(with_popularity, "customer_id", ["buyers", "goods_id"], limit + 1)
-    rare = (
-        lookup(heavy, rarest.selectExpr("customer_id", "goods_id AS item_b"), "customer_id")
-        .groupBy("goods_id", "item_b")
-        .count()
-    )
-    return alike.union(rare).toDF("item_a", "item_b", "votes")
-
-
-def _shortlisted_pairs(
-    light_pairs: DataFrame, heavy: DataFrame, buyers: DataFrame, limit: int
-) -> DataFrame:
-    """Each item's most promising pairs, with the heavy buyers counted exactly for just those."""
-    evidence = {"light_buyers": "nvl(max(shared_buyers), 0)", "votes": "nvl(max(votes), 0)"}
-    candidates = (
-        light_pairs.unionByName(_nominations(heavy, buyers, limit), allowMissingColumns=True)
-        .where("item_a <> item_b")
-        .groupBy("item_a", "item_b")
-        .agg(*named(evidence))
-    )
-    promise = [F.desc(F.expr("pow(light_buyers + votes, 2) / buyers_b")), "item_b"]
-    shortlist = top_per_group(
-        with_item_columns(candidates, buyers), "item_a", promise, _GROUP_FACTOR * limit
-    ).select("item_a", "item_b", "light_buyers")
-    counted = overlap_of_pairs(materialize(shortlist), heavy)
-    return counted.selectExpr("item_a", "item_b", "light_buyers + shared_buyers AS shared_buyers")
-
-
 def nearly_nearest_items(
-    purchases: DataFrame, limit: int = NEIGHBOURS, heavy_above: int = BLOCK_ITEMS
+    purchases: DataFrame, limit: int = NEIGHBOURS, guarantee: float = GUARANTEE
 ) -> DataFrame:
-    """Close to the best neighbours of each item by cosine, at a cost linear in the purchases.
+    """Neighbours whose cosine is, rank by rank, at least ``guarantee`` times that of the nearest.
 
-    Baskets of up to ``heavy_above`` items are paired in full, which at that size is the cheapest
-    way. Larger ones only nominate a few neighbours per item.
+    Items and blocks whose bound promises no more than such a gain are left out of the search.
     """
-    baskets = materialize(with_basket_size(purchases))
-    buyers = buyer_counts(baskets)
-    pairs = both_directions(pair_counts(baskets.where(f"basket_size <= {heavy_above}")))
-    heavy = baskets.where(f"basket_size > {heavy_above}").drop("basket_size")
-    if not heavy.isEmpty():
-        pairs = _shortlisted_pairs(pairs, heavy, buyers, limit)
-    scored = with_item_columns(pairs.where("item_a <> item_b"), buyers).selectExpr(
-        "item_a AS goods_id",
-        "item_b AS neighbour_id",
-        "sqrt(pow(shared_buyers, 2) / (double(buyers_a) * buyers_b)) AS cosine",
-    )
-    ranked = top_per_group(scored, "goods_id", [F.desc("cosine"), "neighbour_id"], limit)
-    return ranked.select("goods_id", "rank", "neighbour_id", "cosine")
+    return nearest_items(purchases, limit, guarantee=guarantee).drop("shared_buyers")

@@ -1,11 +1,14 @@
 """Items as documents whose words are their buyers.
 
 A customer occurs in an item's document once for every date on which they bought it. The long forms
-(:func:`buyer_sequences`, :func:`term_counts`) have no size limit and are what the models read.
+(:func:`buyer_sequences`, :func:`term_counts`) have no size limit.
 :func:`buyer_sets` and :func:`buyer_documents` are exports with one row per item, so the most
-popular item has to fit into one Spark value, which holds 2 GB.
+popular item has to fit into one Spark value, which holds 2 GB. Their ``_parts`` forms hold the same
+content in numbered rows of bounded size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from comeback.features.purchases import distinct_purchases, item_lines
 from comeback.operators.joins import lookup
 from comeback.operators.ranking import number_rows, number_rows_within, sorted_pieces
 
+PART_ENTRIES = 10_000
 _WORD_ORDER = ("order_pay_date", "customer_id")
 
 
@@ -54,6 +58,30 @@ def buyer_documents(history: DataFrame) -> DataFrame:
     )
 
 
+def _parts(rows: DataFrame, order: Sequence[str], entries: int) -> DataFrame:
+    """Per item and ``part`` from 1, the next so many ``customers`` in the given order."""
+    in_order = "sort_array(collect_list(struct(place, customer_id))).customer_id"
+    return (
+        number_rows_within(rows, "goods_id", order, "place")
+        .groupBy("goods_id", F.expr(f"place DIV {entries} + 1 AS part"))
+        .agg(F.expr(in_order).alias("customers"))
+    )
+
+
+def buyer_set_parts(history: DataFrame, entries: int = PART_ENTRIES) -> DataFrame:
+    """:func:`buyer_sets` in numbered parts, which concatenate to each item's whole list."""
+    return _parts(distinct_purchases(history), ["customer_id"], entries).selectExpr(
+        "goods_id", "part", "customers AS goods_userlist", "bigint(size(customers)) goods_usercount"
+    )
+
+
+def buyer_document_parts(history: DataFrame, entries: int = PART_ENTRIES) -> DataFrame:
+    """:func:`buyer_documents` in numbered parts, which joined by spaces give the whole."""
+    text = "array_join(CAST(customers AS ARRAY<STRING>), ' ') AS document"
+    parts = _parts(_words(history), _WORD_ORDER, entries)
+    return parts.selectExpr("goods_id", "part", text, "bigint(size(customers)) AS words")
+
+
 def term_counts(history: DataFrame) -> DataFrame:
     """Per item and buyer, the ``term_count``: on how many dates they bought it."""
     return _words(history).groupBy("goods_id", "customer_id").agg(F.count("*").alias("term_count"))

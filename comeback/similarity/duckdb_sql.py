@@ -1,5 +1,7 @@
 """Similarities and the corpus stated in plain DuckDB SQL, as an independent check."""
 
+from comeback.similarity.corpus import PART_ENTRIES
+
 _WITH_PURCHASES = """
 WITH words AS (
     SELECT DISTINCT goods_id, order_pay_time::DATE AS order_pay_date, customer_id
@@ -64,3 +66,25 @@ FROM (SELECT DISTINCT * FROM goods_pairs WHERE item_a IS NOT NULL AND item_b IS
 LEFT JOIN pairs USING (item_a, item_b)
 LEFT JOIN items a ON a.goods_id = item_a
 LEFT JOIN items b ON b.goods_id = item_b"""
+
+ITEM_BUYER_SET_PARTS = f"""{_WITH_PURCHASES}
+SELECT goods_id, (position - 1) // {PART_ENTRIES} + 1 AS part,
+       list(customer_id ORDER BY position) AS goods_userlist, count(*) AS goods_usercount
+FROM (SELECT *, row_number() OVER (PARTITION BY goods_id ORDER BY customer_id) AS position
+      FROM purchases)
+GROUP BY ALL"""
+
+ITEM_BUYER_DOCUMENT_PARTS = f"""
+SELECT goods_id, (position - 1) // {PART_ENTRIES} + 1 AS part,
+       string_agg(customer_id, ' ' ORDER BY position) AS document, count(*) AS words
+FROM ({ITEM_BUYER_SEQUENCES}) GROUP BY ALL"""
+
+RECOMMENDED_ITEMS = f"""{_WITH_PURCHASES},
+candidates AS (
+    SELECT customer_id, neighbour_id AS goods_id, sum(cosine) AS score, count(*) AS supporting_items
+    FROM purchases JOIN ({MOST_SIMILAR_ITEMS}) USING (goods_id) GROUP BY 1, 2)
+SELECT customer_id,
+       row_number() OVER (
+           PARTITION BY customer_id ORDER BY round(score, 9) DESC, goods_id)::INT AS rank,
+       goods_id, score, supporting_items
+FROM candidates ANTI JOIN purchases USING (customer_id, goods_id) QUALIFY rank <= 10"""

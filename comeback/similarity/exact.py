@@ -3,12 +3,12 @@
 Results are sparse: two items without a common buyer have no row.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.functions.aggregates import named
 from comeback.operators.joins import lookup
-from comeback.operators.ranking import top_per_group
+from comeback.operators.ranking import number_rows, top_per_group
 from comeback.similarity.pairs import (
     both_directions,
     buyer_counts,
@@ -16,12 +16,16 @@ from comeback.similarity.pairs import (
     pair_counts,
     with_item_columns,
 )
+from comeback.similarity.resellers import (
+    RESELLER_ITEMS,
+    SEARCH_BLOCK,
+    mark_resellers,
+    search_blocks,
+)
 from comeback.sources.scratch import materialize
 
 NEIGHBOURS = 10
-RESELLER_ITEMS = 512
-# At most this many resellers get a bit, which bounds the number of masks at 256.
-_MASK_BITS = 8
+_CLOSENESS = "double(shared_buyers) * shared_buyers / buyers_b"
 MEASURES = {
     "cosine": "shared_buyers / sqrt(double(buyers_a) * buyers_b)",
     "jaccard": "shared_buyers / (buyers_a + buyers_b - shared_buyers)",
@@ -48,67 +52,114 @@ def _closest(pairs: DataFrame, group: str, limit: int) -> DataFrame:
     For a fixed item the cosine grows with shared² / buyers of the other. That is one division of
     whole numbers, so equal cosines compare as equal, which their square roots need not.
     """
-    closeness = F.expr("double(shared_buyers) * shared_buyers / buyers_b")
-    return top_per_group(pairs, group, [F.desc(closeness), "item_b"], limit)
+    return top_per_group(pairs, group, [F.expr(_CLOSENESS).desc(), "item_b"], limit)
 
 
-def _candidates_with_resellers(purchases: DataFrame, resellers: list[int], limit: int) -> DataFrame:
-    """Pairs that include every item's closest neighbours, without pairing the resellers' baskets.
+def _first_guesses(purchases: DataFrame, items: DataFrame, limit: int) -> DataFrame:
+    """Each item's closest among those that other customers link, and its resellers' rarest.
 
-    An item's resellers are a bit ``mask``, so their part in any pair is a bit count. Among items
-    with equal masks, those with the fewest buyers are the closest to anything that they share only
-    resellers with. So one short list per mask covers all the pairs that no other customer links.
+    Of all items that share just one reseller with it, those with the fewest buyers are the closest.
+    So only pairs with two resellers or more, and no other buyer in common, can be missing.
     """
-    bit = f"array_position(array({', '.join(f'{one}L' for one in resellers)}), customer_id)"
-    mask = f"bit_or(IF({bit} > 0, shiftleft(1, int({bit})), 0))"
-    items = materialize(
-        purchases.groupBy("goods_id").agg(*named({"buyers": "count(*)", "mask": mask}))
-    )
-
-    def per_reseller(rows: DataFrame, mask: str) -> DataFrame:
-        bits = f"explode(sequence(1, {len(resellers)})) AS bit"
-        return rows.selectExpr("*", bits).where(f"getbit({mask}, bit) = 1")
-
-    rarest = top_per_group(items, "mask", ["buyers", "goods_id"], limit + 1).selectExpr(
-        "goods_id AS item_b", "buyers AS buyers_b", "mask AS mask_b"
-    )
-    reachable = (
-        per_reseller(items.select("mask").distinct(), "mask")
-        .join(per_reseller(rarest, "mask_b"), "bit")
-        .selectExpr("mask", "item_b", "buyers_b", "bit_count(mask & mask_b) AS shared_buyers")
-        .distinct()
+    resold = purchases.where("resold").select("customer_id", "goods_id")
+    ranked = top_per_group(
+        lookup(resold, items, "goods_id", "inner"), "customer_id", ["buyers", "goods_id"], limit + 1
     )
-    unlinked = lookup(items, _closest(reachable, "mask", limit + 1), "mask", "inner")
+    rare = lookup(resold, ranked.selectExpr("customer_id", "goods_id AS item_b"), "customer_id")
+    linked = both_directions(pair_counts(purchases.where("NOT resold")))
     candidates = (
-        both_directions(pair_counts(purchases.where(f"{bit} = 0")))
-        .union(unlinked.selectExpr("goods_id", "item_b", "0L"))
+        linked.union(rare.selectExpr("goods_id", "item_b", "0L"))
+        .where("item_a <> item_b")
         .groupBy("item_a", "item_b")
-        .agg(F.max("shared_buyers").alias("other_buyers"))
+        .agg(F.max("shared_buyers").alias("others"))
     )
-    return with_item_columns(candidates, items).selectExpr(
-        "*", "other_buyers + bit_count(mask_a & mask_b) AS shared_buyers"
+    counted = overlap_of_pairs(materialize(candidates), resold).selectExpr(
+        "item_a", "item_b", "others + shared_buyers AS shared_buyers"
     )
+    return materialize(_closest(with_item_columns(counted, items), "item_a", limit))
+
+
+def _improved(
+    best: DataFrame,
+    resold: DataFrame,
+    items: DataFrame,
+    offers: DataFrame,
+    limit: int,
+    guarantee: float,
+) -> DataFrame:
+    """Each item's closest among its ``best`` so far and the offers that share several resellers.
+
+    An offer has to beat the item's bar, the closeness of its last neighbour. Through resellers
+    alone it can be no closer than the item has resellers.
+    """
+    bars = best.where(f"rank = {limit}").selectExpr(
+        "item_a AS goods_id", f"{_CLOSENESS} / {guarantee**2}D AS bar", "item_b"
+    )
+    seekers = (
+        items.join(bars, "goods_id", "left")
+        .fillna(0, ["bar"])
+        .where("resellers >= greatest(bar, 2)")
+        .selectExpr("goods_id", "bar AS value", "struct(bar AS closeness, ~item_b AS tie) AS key")
+    )
+
+    def choose(shared: np.ndarray, bar: np.ndarray, buyers: np.ndarray) -> np.ndarray:
+        closeness = shared * shared / buyers
+        # One more than the limit, since an item also meets itself.
+        last = np.sort(closeness, axis=1)[:, -limit - 1 :][:, :1]
+        ahead, tied = closeness > last, closeness == last
+        tied &= ahead.sum(axis=1, keepdims=True) + tied.cumsum(axis=1) <= limit + 1
+        return (ahead | tied) & (closeness >= bar) & (shared > 1)
+
+    found = search_blocks(resold, seekers, offers, "highest > lowest", choose)
+    pairs = best.select(found.columns).union(found).where("item_a <> item_b")
+    merged = pairs.groupBy("item_a", "item_b").agg(F.max("shared_buyers").alias("shared_buyers"))
+    return materialize(_closest(with_item_columns(merged, items), "item_a", limit))
+
+
+def _pairs_with_resellers(
+    purchases: DataFrame, limit: int, reseller_items: int, guarantee: float
+) -> DataFrame:
+    """The first guesses, improved by the items with several resellers.
+
+    Such an item offers a closeness of at most resellers² / buyers. The most promising are tried
+    first, in steps of growing size, so that the rest meet high bars and are mostly skipped.
+    """
+    purchases, items = mark_resellers(purchases, reseller_items)
+    resold = purchases.where("resold").select("customer_id", "goods_id")
+    best = _first_guesses(purchases, items, limit)
+    promise = "struct(double(resellers) * resellers / buyers AS closeness, ~goods_id AS tie) AS key"
+    offers = items.where("resellers > 1").selectExpr("goods_id", "buyers AS value", promise)
+    offers = number_rows(offers, [F.desc("key")], "turn")
+    tried, count = 0, offers.count()
+    while tried < count:
+        until = max(4 * tried, SEARCH_BLOCK)
+        step = offers.where(F.col("turn").between(tried, until - 1))
+        best, tried = _improved(best, resold, items, step, limit, guarantee), until
+    return best.select("item_a", "item_b", "shared_buyers")
 
 
 def nearest_items(
-    purchases: DataFrame, limit: int = NEIGHBOURS, reseller_items: int = RESELLER_ITEMS
+    purchases: DataFrame,
+    limit: int = NEIGHBOURS,
+    reseller_items: int = RESELLER_ITEMS,
+    guarantee: float = 1.0,
 ) -> DataFrame:
-    """Each item's closest other items by cosine similarity, exactly.
+    """Each item's closest other items by cosine similarity.
 
-    The few largest baskets above ``reseller_items`` count in full at a cost linear in their size.
+    Baskets above ``reseller_items`` count in full but are never listed pair by pair. At every rank
+    the cosine is true and at least ``guarantee`` times the best possible; 1 makes the search exact.
     """
-    sizes = purchases.groupBy("customer_id").count().where(f"count > {reseller_items}")
-    largest = sizes.orderBy(F.desc("count"), "customer_id").limit(_MASK_BITS).collect()
-    if largest:
-        pairs = _candidates_with_resellers(purchases, [row.customer_id for row in largest], limit)
+    if purchases.groupBy("customer_id").count().where(f"count > {reseller_items}").isEmpty():
+        pairs = both_directions(pair_counts(purchases))
     else:
-        pairs = with_item_columns(both_directions(pair_counts(purchases)), buyer_counts(purchases))
+        pairs = _pairs_with_resellers(purchases, limit, reseller_items, guarantee)
+    pairs = with_item_columns(pairs, buyer_counts(purchases))
     return _closest(pairs.where("item_a <> item_b"), "item_a", limit).selectExpr(
         "item_a AS goods_id",
         "rank",
         "item_b AS neighbour_id",
         "shared_buyers",
-        f"{MEASURES['cosine']} AS cosine",
+        f"sqrt({_CLOSENESS} / buyers_a) AS cosine",
     )
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback.cleaning.inputs import scoring_history
 from comeback.features.purchases import distinct_purchases
 from comeback.similarity import approximate, corpus, exact, sketches
-from comeback.sources.scratch import output_folder
+from comeback.similarity.recommend import recommend
+from comeback.sources.scratch import materialize, output_folder
 from comeback.sources.tables import read_table, table_path, write_table
 
 
@@ -33,6 +34,16 @@ def item_buyer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.buyer_documents(scoring_history(spark, data_dir))
 
 
+def item_buyer_set_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's set of buyers in numbered parts of bounded size."""
+    return corpus.buyer_set_parts(scoring_history(spark, data_dir))
+
+
+def item_buyer_document_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's buyer document in numbered parts of bounded size."""
+    return corpus.buyer_document_parts(scoring_history(spark, data_dir))
+
+
 def item_buyer_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse item-by-customer count matrix on which the topic model is fitted."""
     return corpus.indexed_term_counts(scoring_history(spark, data_dir))
@@ -58,6 +69,12 @@ def most_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.nearest_items(_purchases(spark, data_dir))
 
 
+def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every customer, the ten items they have not bought that lie closest to their own."""
+    purchases = materialize(_purchases(spark, data_dir))
+    return recommend(purchases, materialize(exact.nearest_items(purchases)))
+
+
 def buyer_set_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intersection and union sizes of the buyer sets of the requested item pairs."""
     requests = read_table(spark, data_dir, "goods_pairs")
@@ -83,7 +100,7 @@ def approx_buyer_overlap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one sketch per item and estimate the overlap of the requested pairs from those."""
-    path = table_path(output_folder(spark, "sketches", output_dir), "buyer_sketches")
+    path = table_path(output_folder(spark, "sketches", data_dir, output_dir), "buyer_sketches")
     stored = write_table(sketches.buyer_sketches(scoring_history(spark, data_dir)), path)
     return sketches.estimate_overlap(read_table(spark, data_dir, "goods_pairs"), stored)
 

@@ -5,10 +5,12 @@ from collections import Counter, defaultdict
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from comeback.cleaning.inputs import scoring_history
 from comeback.features.duckdb_sql import CUSTOMER_ITEM_EDGES
-from comeback.similarity import approximate, duckdb_sql, exact, queries, sketches
+from comeback.similarity import approximate, corpus, duckdb_sql, exact, queries, sketches
 from comeback.similarity.pairs import added_pair_counts, pair_counts
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
@@ -127,6 +129,73 @@ def test_nearly_nearest_items_where_heavy_buyers_dominate(spark, resellers):
     check_nearly_nearest(rows_of(found), brute_force_neighbours(purchases, 10), cosine)
 
 
+def random_baskets(spark, buyers, basket, items, own_buyers=0):
+    """Large random baskets and some buyers of one item each: the table, and the items' overlaps."""
+    draw = np.random.default_rng(0)
+    bought = draw.permuted(np.tile(np.arange(items) < basket, (buyers, 1)), axis=1)
+    lone = np.arange(items * own_buyers)
+    pairs = np.vstack([np.argwhere(bought), np.column_stack([buyers + lone, lone % items])])
+    shared = bought.T.astype(np.float32) @ bought
+    shared[np.diag_indices(items)] += own_buyers
+    return spark.createDataFrame(pd.DataFrame(pairs), PURCHASES), shared
+
+
+@pytest.mark.parametrize("shape", [(40, 2000, 10_000), (100, 1000, 8000)])
+def test_nearly_nearest_items_keep_their_guarantee_in_a_large_catalogue(spark, shape):
+    purchases, cosines = random_baskets(spark, *shape)
+    roots = np.sqrt(np.maximum(cosines.diagonal(), 1))
+    cosines /= roots
+    np.fill_diagonal(cosines, 0)
+    cosines.sort(axis=1)
+    found = approximate.nearly_nearest_items(purchases).toPandas()
+    best = cosines[found.goods_id, -found["rank"]] / roots[found.goods_id]
+    assert len(found) == np.count_nonzero(cosines[:, -10:])
+    assert (found.cosine >= 0.9 * best - 1e-6).all()
+
+
+def test_overlaps_through_resellers_are_all_found(spark):
+    purchases = purchases_with_resellers(6)
+    counts = brute_force_counts(purchases)
+    similar = [(a, b, n / (counts[a, a] + counts[b, b] - n)) for (a, b), n in counts.items()]
+    found = approximate.overlapping_items(spark.createDataFrame(purchases, PURCHASES))
+    assert_same_rows(rows_of(found), [(a, b, j) for a, b, j in similar if a < b and j >= 0.3])
+
+
+@pytest.mark.parametrize("search", [exact.nearest_items, approximate.overlapping_items])
+def test_pairs_grow_linearly_with_the_baskets_of_twenty_resellers(spark, monkeypatch, search):
+    made = []
+
+    def counting(step):
+        def counted(*arguments):
+            pairs = step(*arguments)
+            made[-1] += pairs.count()
+            return pairs
+
+        return counted
+
+    for module in (exact, approximate):
+        for name in ("pair_counts", "search_blocks", "overlap_of_pairs"):
+            monkeypatch.setattr(module, name, counting(getattr(module, name)))
+    for basket in (200, 400):
+        made.append(0)
+        search(random_baskets(spark, 20, basket, 10 * basket, own_buyers=5)[0])
+    assert made[1] < 2.4 * made[0] and made[1] < 20 * 400**2 / 10
+
+
+def test_numbered_parts_add_up_to_the_whole_sets_and_documents(spark, odd_shop):
+    history = scoring_history(spark, odd_shop)
+    sets, documents = defaultdict(list), defaultdict(list)
+    for item, part, buyers, count in sorted(rows_of(corpus.buyer_set_parts(history, 7))):
+        assert len(sets[item]) == 7 * (part - 1) and count == len(buyers) <= 7
+        sets[item] += buyers
+    for item, _, text, words in sorted(rows_of(corpus.buyer_document_parts(history, 7))):
+        assert words == len(text.split()) <= 7
+        documents[item].append(text)
+    assert sets == {row[0]: row[1] for row in rows_of(corpus.buyer_sets(history))}
+    whole = {row[0]: row[1] for row in rows_of(corpus.buyer_documents(history))}
+    assert {item: " ".join(texts) for item, texts in documents.items()} == whole
+
+
 def test_monthly_buyer_estimates(spark, shop):
     sql = """
         WITH months AS (
