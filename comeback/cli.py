@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from comeback import schema
 from comeback.cleaning.lines import clean_lines
 from comeback.features.table import aggregate_features
+from comeback.functions.csv_fields import TIME_FORMAT
 from comeback.incremental.features import CustomerFeatureStore
 from comeback.incremental.order_log import OrderLog
 from comeback.modelling.bundle import ModelBundle
@@ -42,13 +43,18 @@ _STREAMS = {
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Clean, build features, train and publish all scores. Resumes a run that was stopped."""
     job = score_exports if args.format == "csv" else score_order_log
-    settings = JobSettings(Cutoffs(args.train_cutoff, args.score_cutoff))
+    settings = JobSettings(
+        Cutoffs(args.train_cutoff, args.score_cutoff),
+        refit=args.refit,
+        recency_from_cutoff=args.recency_from_cutoff,
+        time_format=args.time_format,
+    )
     print(json.dumps(job(spark, args.input, args.output, settings), indent=2))
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of CSV exports into a typed order log and a quarantine."""
-    loaded = load_exports(spark, args.input, args.output)
+    loaded = load_exports(spark, args.input, args.output, args.time_format)
     print(json.dumps({name: table.count() for name, table in loaded._asdict().items()}))
 
 
@@ -85,6 +91,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     elif args.job == "scores":
         options = {"bundle": ModelBundle.load(spark, args.model), "cutoff": args.score_cutoff}
     if args.job == "exports":
+        options = {"time_format": args.time_format}
         feed = feeds.export_feed(spark, args.input, args.files_per_batch)
     else:
         declared = schema.LINE_CHANGE if args.job == "line-versions" else schema.ORDER_LINE
@@ -119,7 +126,18 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "train", "score")
     run.add_argument("--format", choices=["csv", "parquet"], default="csv")
-    command("ingest", _ingest)
+    run.add_argument(
+        "--refit",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="fit codes and embeddings anew for scoring instead of reusing those of training",
+    )
+    run.add_argument(
+        "--recency-from-cutoff",
+        action="store_true",
+        help="measure recency from each snapshot's last day instead of the end of the year",
+    )
+    ingest = command("ingest", _ingest)
     command("train", _train, "train")
     score = command("score", _score, "score")
     score.add_argument("--model", required=True, help="output folder of the train command")
@@ -130,6 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--model", help="output folder of the train command, for --job scores")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, default=feeds.FILES_PER_BATCH)
+    for reader in (run, ingest, stream):
+        reader.add_argument("--time-format", default=TIME_FORMAT, help="of pay times in CSV files")
     return parser
 
 

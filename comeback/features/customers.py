@@ -1,21 +1,24 @@
 """What a customer's own order lines say about them."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from comeback.features import names as feature_names
 from comeback.features.grains import Grain, ValueGrain, compute_features
-from comeback.features.purchases import edge_histogram
+from comeback.features.purchases import edge_histogram, purchase_edges
 from comeback.functions.aggregates import count_or_null, latest_text, named
 from comeback.functions.money import money_sum
 from comeback.functions.summaries import histogram_summary, monthly_summary
 from comeback.operators.frequencies import most_frequent
+from comeback.settings import FEATURE_OPTIONS, FeatureOptions
+
+MAX_GENDERS = 64
 
 _FIRST_DAY = "min(dayofyear(order_pay_date))"
 _LAST_DAY = "max(dayofyear(order_pay_date))"
 _DATES = "count(order_pay_date)"
+_GENDER = most_frequent("customer_gender")
 
 _BY_LINE = {
     "count": "count(*)",
@@ -41,8 +44,6 @@ _BY_LINE = {
     "order_pay_dayofyear_max": _LAST_DAY,
     "order_pay_dayofyear_min": _FIRST_DAY,
     "order_pay_dayofyear_gap": f"{_LAST_DAY} - {_FIRST_DAY} + 1",
-    # Counted to the end of the year, whatever the cutoff.
-    "order_pay_date_last": f"366 - {_LAST_DAY}",
 }
 
 # Kept apart from the above because aggregating text makes Spark sort instead of hash.
@@ -56,10 +57,7 @@ FAVOURITE_ITEM = {
 _BY_VALUE = {
     **FAVOURITE_ITEM,
     "is_member": f"({most_frequent('member_id')} > 0) IS TRUE",
-    **{
-        f"gender_{code}": f"int({most_frequent('customer_gender')} = {code})"
-        for code in feature_names.GENDER_CODES
-    },
+    "usual_gender": _GENDER,
     "order_status_most": most_frequent("order_status"),
     "order_detail_status_most": most_frequent("order_detail_status"),
     "user_goods_count": "count(goods_id)",
@@ -99,20 +97,40 @@ def _active_months(history: DataFrame) -> DataFrame:
     return history.groupBy("customer_id", "month").agg(*named(measures))
 
 
-_GRAINS = (
-    Grain(_BY_LINE),
-    Grain(_BY_LATEST_LINE),
-    ValueGrain(_BY_VALUE),
-    Grain(_BY_MONTH, _active_months),
-    Grain(_BY_ITEM, partial(edge_histogram, key="customer_id")),
-)
-
-
 def customer_features(
-    history: DataFrame, names: Sequence[str] = feature_names.CUSTOMER
+    history: DataFrame,
+    names: Sequence[str] | None = None,
+    options: FeatureOptions = FEATURE_OPTIONS,
+    edges: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per customer of a cleaned history, with the named features.
+    """One row per customer of a cleaned history, with the named features or else all of them.
 
     Tidied lines will do unless monthly spending is asked for, which needs repaired amounts.
+    ``edges`` are the history's purchase edges, if they are stored already.
     """
-    return compute_features(history, "customer_id", _GRAINS, names)
+    anchor_day = options.recency_anchor.timetuple().tm_yday if options.recency_anchor else 365
+    genders = {
+        feature_names.gender_column(code): f"int({_GENDER} = {code})" for code in options.genders
+    }
+
+    def by_item(lines: DataFrame) -> DataFrame:
+        return edge_histogram(purchase_edges(lines) if edges is None else edges, "customer_id")
+
+    grains = (
+        Grain(_BY_LINE | {"order_pay_date_last": f"{anchor_day} - {_LAST_DAY} + 1"}),
+        Grain(_BY_LATEST_LINE),
+        ValueGrain(_BY_VALUE | genders),
+        Grain(_BY_MONTH, _active_months),
+        Grain(_BY_ITEM, by_item),
+    )
+    wanted = names or feature_names.with_genders(feature_names.CUSTOMER, options.genders)
+    return compute_features(history, "customer_id", grains, wanted)
+
+
+def genders_found(history: DataFrame) -> tuple[int, ...]:
+    """The gender codes that are some customer's most frequent one."""
+    found = customer_features(history, ["usual_gender"]).select("usual_gender").distinct()
+    codes = tuple(sorted(code for (code,) in found.take(MAX_GENDERS + 1)))
+    if len(codes) > MAX_GENDERS:
+        raise ValueError(f"more than {MAX_GENDERS} gender codes; the column holds something else")
+    return codes

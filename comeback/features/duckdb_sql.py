@@ -283,3 +283,33 @@ def _training_set(cutoff: str) -> str:
 ROLLING_CUTOFF_TRAINING_SETS = WITH_CLEANED + " UNION ALL ".join(
     _training_set(f"2013-{month:02d}-04") for month in (4, 5, 6, 7)
 )
+
+_NUMBERS = ", ".join(f"coalesce({name}::DOUBLE, 0) AS {name}" for name in COMPARABLE_FEATURES)
+
+FEATURE_CORRELATIONS = f"""{WITH_CLEANED},
+cells AS (
+    UNPIVOT (SELECT customer_id, label::DOUBLE AS label, {_NUMBERS} FROM {_TRAINING})
+    ON COLUMNS(* EXCLUDE customer_id) INTO NAME feature VALUE value)
+SELECT a.feature AS column_a, b.feature AS column_b,
+       CASE WHEN min(a.value) = max(a.value) OR min(b.value) = max(b.value) THEN NULL
+            WHEN abs(corr(a.value, b.value)) < 1e-9 THEN 0
+            ELSE corr(a.value, b.value) END AS correlation
+FROM cells a JOIN cells b USING (customer_id) WHERE a.feature < b.feature GROUP BY 1, 2"""
+
+REPURCHASE_COHORTS = f"""{WITH_CLEANED},
+buyers AS (
+    SELECT customer_id, date_trunc('month', min(order_pay_date))::DATE AS cohort_month,
+           list_sort(list(DISTINCT order_pay_date))[2] AS second_date
+    FROM history GROUP BY customer_id),
+followed AS (
+    SELECT *,
+           unnest(range(date_diff('month', cohort_month, DATE '2014-01-01')))::INT AS months_later
+    FROM buyers),
+spent AS (
+    SELECT customer_id, date_diff('month', cohort_month, order_pay_date)::INT AS months_later,
+           coalesce(sum(order_detail_amount), 0) AS spend
+    FROM history JOIN buyers USING (customer_id) GROUP BY 1, 2)
+SELECT cohort_month, months_later, count(*) AS customers, count(spend) AS active,
+       count(*) FILTER (date_diff('month', cohort_month, second_date) <= months_later) AS returned,
+       returned / customers AS repurchase_rate, coalesce(sum(spend), 0) AS amount
+FROM followed LEFT JOIN spent USING (customer_id, months_later) GROUP BY 1, 2"""

@@ -1,13 +1,12 @@
 """What everyone's order lines say about an item."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from comeback.features import names as feature_names
 from comeback.features.grains import Grain, ValueGrain, compute_features
-from comeback.features.purchases import edge_histogram, item_lines
+from comeback.features.purchases import edge_histogram, item_lines, purchase_edges
 from comeback.functions.aggregates import named
 from comeback.functions.summaries import histogram_summary, monthly_summary
 
@@ -47,14 +46,22 @@ def _selling_months(history: DataFrame) -> DataFrame:
     return history.groupBy("goods_id", "month").agg(*named(measures))
 
 
-_GRAINS = (
-    Grain(_BY_LINE),
-    ValueGrain(_BY_VALUE),
-    Grain(_BY_MONTH, _selling_months),
-    Grain(_BY_BUYER, partial(edge_histogram, key="goods_id")),
-)
+def item_features(
+    history: DataFrame, names: Sequence[str] = feature_names.ITEM, edges: DataFrame | None = None
+) -> DataFrame:
+    """One row per item of a cleaned or tidied history, with the named features.
 
+    ``edges`` are the history's purchase edges, if they are stored already.
+    """
 
-def item_features(history: DataFrame, names: Sequence[str] = feature_names.ITEM) -> DataFrame:
-    """One row per item of a cleaned or tidied history, with the named features."""
-    return compute_features(item_lines(history), "goods_id", _GRAINS, names)
+    def by_buyer(lines: DataFrame) -> DataFrame:
+        of_items = purchase_edges(lines) if edges is None else item_lines(edges)
+        return edge_histogram(of_items, "goods_id")
+
+    grains = (
+        Grain(_BY_LINE),
+        ValueGrain(_BY_VALUE),
+        Grain(_BY_MONTH, _selling_months),
+        Grain(_BY_BUYER, by_buyer),
+    )
+    return compute_features(item_lines(history), "goods_id", grains, names)

@@ -1,15 +1,29 @@
 """The model's 140 features by name, in the column order of the feature tables."""
 
+from collections.abc import Sequence
+
 from comeback.functions.summaries import summary_names
+from comeback.settings import FEATURE_OPTIONS
 
 # Sizes of the three item embeddings.
 COMPONENTS = 10
 TOPICS = 40
 CLUSTERS = 3
-# Gender codes that get an indicator column; 0 is unknown.
-GENDER_CODES = (0, 1, 2)
 
-MEMBERSHIP_GENDER = ("count", "is_member", *(f"gender_{code}" for code in GENDER_CODES))
+
+def gender_column(code: int) -> str:
+    """The name of a gender code's indicator."""
+    return f"gender_{code}".replace("-", "minus_")
+
+
+def with_genders(features: Sequence[str], genders: Sequence[int]) -> tuple[str, ...]:
+    """The feature names with indicators for these genders in place of the usual ones."""
+    place = features.index(GENDERS[0])
+    return (*features[:place], *map(gender_column, genders), *features[place + len(GENDERS) :])
+
+
+GENDERS = tuple(map(gender_column, FEATURE_OPTIONS.genders))
+MEMBERSHIP_GENDER = ("count", "is_member", *GENDERS)
 LOCATION = ("customer_province", "customer_city")
 LINE_COUNTS = (
     "is_customer_rate_0",

@@ -13,6 +13,7 @@ from comeback.cleaning.inputs import scoring_history, stored_clean_lines, tidied
 from comeback.cleaning.lines import clean_lines
 from comeback.cleaning.snapshots import history_before
 from comeback.features import names, reports, rolling
+from comeback.features.cohorts import cohort_table
 from comeback.features.customers import customer_features
 from comeback.features.encoding import CODE_COLUMNS, Dictionaries, model_input
 from comeback.features.items import item_features
@@ -98,7 +99,7 @@ def customer_monthly_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_item_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase graph: how many lines and days link each customer to each item."""
-    return purchase_edges(item_lines(scoring_history(spark, data_dir)))
+    return purchase_edges(item_lines(scoring_history(spark, data_dir))).drop("dates")
 
 
 def customer_item_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +156,7 @@ def rolling_cutoff_training_sets(
     cutoffs: Sequence[date] = rolling.MONTHLY_CUTOFFS,
 ) -> DataFrame:
     """Store point-in-time features and 180-day labels for several cutoffs."""
-    output = output_folder(spark, "training-sets", output_dir)
+    output = output_folder(spark, "training-sets", data_dir, output_dir)
     return rolling.store_training_sets(tidied_lines(spark, data_dir), output, cutoffs)
 
 
@@ -178,7 +179,7 @@ def encode_with_training_codes(
     lines = tidied_lines(spark, data_dir)
     training = customer_features(history_before(lines, CUTOFFS.train), [*CODE_COLUMNS])
     scoring = customer_features(history_before(lines, CUTOFFS.score), [*CODE_COLUMNS])
-    output = output_folder(spark, "codes", output_dir)
+    output = output_folder(spark, "codes", data_dir, output_dir)
     stored = write_table(Dictionaries.fit(training).entries, table_path(output, "dictionaries"))
     coded = Dictionaries.of(stored).with_codes(scoring)
     return coded.select("customer_id", *CODE_COLUMNS.values(), "unseen")
@@ -212,3 +213,15 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = stored_clean_lines(spark, data_dir)
     tables = _at_both_cutoffs(spark, lambda cutoff: aggregate_features(lines, cutoff).table())
     return reports.drift(*tables)
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the numeric training features correlate with each other and with the label."""
+    lines = stored_clean_lines(spark, data_dir)
+    parts = aggregate_features(lines, CUTOFFS.train, label_customers(lines, CUTOFFS.train))
+    return reports.correlations(parts.table(), ["label", *reports.COMPARABLE_FEATURES])
+
+
+def repurchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's first-time buyers through the later months: who bought, returned and spent."""
+    return cohort_table(clean_lines(read_order_lines(spark, data_dir)), CUTOFFS.score)

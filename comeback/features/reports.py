@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from comeback.cleaning.snapshots import history_before
+from comeback.embeddings.vectors import Batch, sum_batches
 from comeback.features import names
 from comeback.features.customers import customer_features
 from comeback.features.encoding import CODE_COLUMNS, UNKNOWN_PLACE
@@ -90,3 +93,33 @@ def drift(
         cells = table.selectExpr(f"posexplode(array({values})) AS (place, value)")
         report = report.join(cells.groupBy("place").agg(*named(moments)), "place", "left")
     return report.drop("place")
+
+
+def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson's ``correlation`` of every two columns, null counting as 0; null if one is constant.
+
+    One pass finds the means and another sums the products of the centred values.
+    """
+    columns = sorted(columns)
+    values = ", ".join(f"coalesce(double({name}), 0D)" for name in columns)
+    vectors = table.selectExpr(f"array({values}) AS vector")
+    extent = {"mean": "avg(col)", "spread": "max(col) - min(col)"}
+    extents = vectors.selectExpr("posexplode(vector)").groupBy("pos").agg(*named(extent)).collect()
+    matrix = np.full((len(columns), len(columns)), np.nan)
+    if extents:
+        _, means, spreads = np.array(sorted(extents)).T
+        spreads[spreads == 0] = np.nan
+
+        def products(batch: Batch) -> np.ndarray:
+            centred = (batch["vector"] - means) / spreads
+            return centred.T @ centred
+
+        sums = sum_batches(vectors, products).reshape(matrix.shape)
+        matrix = np.clip(sums / np.sqrt(np.outer(sums.diagonal(), sums.diagonal())), -1, 1)
+        matrix[np.abs(matrix) < 1e-9] = 0
+    rows = [
+        (columns[a], columns[b], None if np.isnan(matrix[a, b]) else float(matrix[a, b]))
+        for a, b in combinations(range(len(columns)), 2)
+    ]
+    schema = "column_a string, column_b string, correlation double"
+    return table.sparkSession.createDataFrame(rows, schema)

@@ -31,3 +31,24 @@ ranked AS (
 SELECT scorer, tenth::INT AS decile, count(*) AS customers, avg(result) AS mean_result,
        avg(label) AS repurchase_rate, avg(label) / nullif(max(overall_rate), 0) AS lift
 FROM ranked GROUP BY scorer, tenth"""
+
+# The isotonic fit at a level is the highest, over all starts up to it, of the lowest mean onwards.
+CALIBRATED_SCORES = f"""{_WITH_SCORED},
+levels AS (
+    SELECT scorer, result, sum(3 * label) AS hits, sum(2 * label + 1) AS weight,
+           sum(sum(3 * label)) OVER so_far AS all_hits,
+           sum(sum(2 * label + 1)) OVER so_far AS all_weight
+    FROM scored GROUP BY scorer, result WINDOW so_far AS (PARTITION BY scorer ORDER BY result)),
+means AS (
+    SELECT scorer, b.result,
+           min((b.all_hits - a.all_hits + a.hits) / (b.all_weight - a.all_weight + a.weight))
+               OVER (PARTITION BY scorer, a.result ORDER BY b.result DESC) AS lowest
+    FROM levels a JOIN levels b USING (scorer) WHERE a.result <= b.result),
+fit AS (SELECT scorer, result AS level, max(lowest) AS p FROM means GROUP BY ALL),
+sheets AS (
+    SELECT scorer, customer_id, max(result) AS result FROM outside_scores
+    WHERE customer_id IS NOT NULL AND result BETWEEN 0 AND 1 GROUP BY ALL)
+SELECT scorer, customer_id, label, result,
+       coalesce(max(p) FILTER (level <= result), min(p)) AS calibrated
+FROM sheets LEFT JOIN ({LABELS}) USING (customer_id) LEFT JOIN fit USING (scorer)
+GROUP BY 1, 2, 3, 4"""

@@ -1,20 +1,28 @@
 """Training, scoring and judging over a data folder."""
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.cleaning.inputs import stored_clean_lines
+from comeback.cleaning.snapshots import history_before
+from comeback.features.customers import genders_found
 from comeback.features.labels import label_customers
 from comeback.features.table import aggregate_features
 from comeback.modelling import metrics
 from comeback.modelling.backtest import backtest
 from comeback.modelling.bundle import ModelBundle, training_data
+from comeback.modelling.calibration import calibrate
+from comeback.modelling.score_history import MONTH_ENDS, store_score_history
 from comeback.modelling.splits import with_side
 from comeback.modelling.training import train_with_holdout
 from comeback.modelling.tuning import tune
 from comeback.operators.concurrency import concurrently
-from comeback.settings import CUTOFFS
-from comeback.sources.scratch import materialize, output_folder
+from comeback.settings import CUTOFFS, FeatureOptions
+from comeback.sources.files import commits
+from comeback.sources.scratch import materialize, output_folder, state_folder
 from comeback.sources.tables import read_order_lines, read_table, table_path, write_table
 
 
@@ -41,7 +49,7 @@ def train_repurchase_model(
 ) -> DataFrame:
     """Fit and store the model; return every training customer's forecast and the holdout loss."""
     model, loss, split = train_with_holdout(_training_matrix(spark, data_dir))
-    model.save(spark, f"{output_folder(spark, 'train', output_dir)}/model")
+    model.save(spark, f"{output_folder(spark, 'train', data_dir, output_dir)}/model")
     return model.score(split).withColumn("holdout_loss", F.lit(loss))
 
 
@@ -55,7 +63,7 @@ def tune_repurchase_model(
 ) -> DataFrame:
     """Cross-validate depth and length, store the best model, return the out-of-fold forecasts."""
     tuning = tune(_training_matrix(spark, data_dir))
-    tuning.model.save(spark, f"{output_folder(spark, 'tune', output_dir)}/model")
+    tuning.model.save(spark, f"{output_folder(spark, 'tune', data_dir, output_dir)}/model")
     return tuning.predictions
 
 
@@ -68,7 +76,7 @@ def score_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a model bundle, load it anew, and score the newest snapshot into ``scores``."""
-    output = output_folder(spark, "score", output_dir)
+    output = output_folder(spark, "score", data_dir, output_dir)
     lines = stored_clean_lines(spark, data_dir)
     _, newest = concurrently(
         spark,
@@ -80,6 +88,29 @@ def score_with_saved_model(
     return write_table(scores, table_path(output, "scores"))
 
 
+def backfill_score_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: Sequence[date] = MONTH_ENDS,
+) -> DataFrame:
+    """Store a model unless there is one, and under it every customer's score at month ends."""
+    output = state_folder(spark, output_dir)
+    lines, stored = stored_clean_lines(spark, data_dir), f"{output}/bundle"
+    if not commits(spark, stored):
+        genders = genders_found(history_before(lines, CUTOFFS.train))
+        options = FeatureOptions(recency_anchor=CUTOFFS.train - timedelta(1), genders=genders)
+        ModelBundle.fit(lines, CUTOFFS.train, options=options).save(stored)
+    return store_score_history(lines, ModelBundle.load(spark, stored), f"{output}/history", days)
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outside scorer's sheet, recalibrated to the weighted log loss on its labelled part."""
+    scores = metrics.best_valid_scores(read_table(spark, data_dir, "outside_scores"))
+    scored = materialize(scores.join(_labels(spark, data_dir), "customer_id", "left"))
+    return calibrate(scored.select("scorer", "customer_id", "label", "result"), "scorer")
+
+
 def weighted_logloss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outside scorer's log loss, a returning customer weighing three times as much."""
     losses = materialize(metrics.loss_by(_labelled_outside_scores(spark, data_dir), "scorer"))

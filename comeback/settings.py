@@ -16,6 +16,18 @@ class Cutoffs:
             raise ValueError(f"scoring cutoff {self.score} precedes training cutoff {self.train}")
 
 
+@dataclass(frozen=True)
+class FeatureOptions:
+    """What the customer features leave open.
+
+    Recency counts to the day of the year of ``recency_anchor``, by default day 365. Each of the
+    ``genders`` gets an indicator column; 0 is unknown.
+    """
+
+    recency_anchor: date | None = None
+    genders: tuple[int, ...] = (0, 1, 2)
+
+
 @dataclass(frozen=True)
 class Boosting:
     """Size and regularisation of the boosted trees."""
@@ -41,5 +53,6 @@ class Holdout:
 
 
 CUTOFFS = Cutoffs()
+FEATURE_OPTIONS = FeatureOptions()
 BOOSTING = Boosting()
 HOLDOUT = Holdout()

@@ -2,16 +2,17 @@
 
 from datetime import date
 
+import numpy as np
 import pytest
 
 from comeback.cleaning.lines import clean_lines
 from comeback.cleaning.snapshots import history_before
 from comeback.features import duckdb_sql, names, queries
-from comeback.features.customers import customer_features
+from comeback.features.customers import customer_features, genders_found
 from comeback.features.encoding import model_input
 from comeback.features.items import item_features
 from comeback.features.labels import label_customers
-from comeback.settings import CUTOFFS
+from comeback.settings import CUTOFFS, FeatureOptions
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.shops import frame, purchase
 
@@ -86,6 +87,17 @@ def test_labels_by_hand(lines, days, labels):
     assert_columns(label_customers(lines, CUTOFFS.train, days), {"label": labels})
 
 
+def test_recency_anchor_and_gender_levels_are_options(spark):
+    rows = [purchase(1, 5, "2013-07-01", customer_gender=-1), purchase(2, 5, "2012-12-30")]
+    history = clean_lines(frame(spark, rows))
+    options = FeatureOptions(date(2013, 7, 3), genders_found(history))
+    features = customer_features(history, options=options)
+    indicators = [name for name in features.columns if name.startswith("gender")]
+    assert indicators == ["gender_minus_1", "gender_0"]
+    chosen = features.select("customer_id", "order_pay_date_last", *indicators)
+    assert sorted(rows_of(chosen)) == [(1, 3, 1, 0), (2, -180, 0, 1)]
+
+
 def test_unknown_features_are_refused(lines):
     with pytest.raises(ValueError, match="goods_day"):
         customer_features(lines, ["count", "goods_day"])
@@ -109,12 +121,17 @@ def test_model_input_follows_the_given_order(spark):
     ]
 
 
-def test_model_input_matrix_starts_with_each_snapshots_own_codes(spark, odd_shop):
+def test_model_input_matrix_holds_each_snapshots_own_codes_and_features(spark, odd_shop):
     rows = rows_of(queries.model_input_matrix(spark, odd_shop))
     assert all(len(row[-1]) == len(names.ALL) and None not in row[-1] for row in rows)
     assert all((label is None) == (snapshot == "score") for snapshot, _, label, _ in rows)
     codes = [(snapshot, customer, *map(int, values[:3])) for snapshot, customer, _, values in rows]
     assert_same_rows(codes, sql_rows(odd_shop, duckdb_sql.ENCODE_CATEGORIES))
+    tables = {"train": queries.training_feature_table, "score": queries.scoring_feature_table}
+    for snapshot, table in tables.items():
+        features = sorted(rows_of(table(spark, odd_shop).select("customer_id", *names.ALL[3:])))
+        numbers = [row[-1][3:] for row in sorted(rows) if row[0] == snapshot]
+        assert np.allclose(numbers, [[value or 0 for value in row[1:]] for row in features])
 
 
 def test_rerunning_a_cutoff_replaces_only_its_training_set(spark, odd_shop, tmp_path):

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from comeback import cli
+from comeback.features import names
 from comeback.incremental.features import CustomerFeatureStore
 from comeback.plans import queries
 from comeback.plans.repurchase import JobSettings, score_order_log, sheet_folder
@@ -90,6 +91,31 @@ def test_run_command_goes_from_csv_files_to_the_sheet(spark, tmp_path, capsys):
     check_loyal_sheet(f"{tmp_path}/out")
 
 
+def test_archived_exports_are_scored(spark, tmp_path):
+    texts = enumerate(csv_lines(loyal_lines()))
+    archive = [{"file_id": 1, "line_no": number, "line_text": text} for number, text in texts]
+    shop = write_tables(tmp_path, order_exports=archive)
+    assert queries.repurchase_scores_from_csv(spark, shop, f"{shop}/out").count() == 604
+    check_loyal_sheet(f"{shop}/out")
+
+
+def test_scoring_can_reuse_what_training_fitted_and_anchor_recency(loyal_shop, spark, tmp_path):
+    options = ["--format", "parquet", "--no-refit", "--recency-from-cutoff"]
+    cli.main(["run", f"{loyal_shop}/order_lines.parquet", str(tmp_path), *options])
+    check_loyal_sheet(tmp_path)
+
+    def matrix(name):
+        (folder,) = tmp_path.glob(f"stages/*/{name}_matrix.*")
+        return pd.DataFrame(pq.read_table(folder)["features"].to_pylist(), columns=names.ALL)
+
+    training, scoring = matrix("training"), matrix("scoring")
+    embedding = list(names.EMBEDDING)
+    known, met = (rows.groupby("freq_goods")[embedding].max() for rows in (training, scoring))
+    assert met.iloc[:-1].equals(known) and not met.iloc[-1].any()
+    assert set(training.order_pay_date_last + training.order_pay_dayofyear_max) == {185}
+    assert set(scoring.order_pay_date_last + scoring.order_pay_dayofyear_max) == {366}
+
+
 def test_ingest_command_counts_what_it_loaded(spark, tmp_path, capsys):
     # The last record is damaged on purpose.
     (tmp_path / "orders.csv").write_text("customer_id\n1\n2\nguest\n")

@@ -8,8 +8,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from comeback.cleaning.inputs import stored_clean_lines
+from comeback.cleaning.inputs import stored_clean_lines, tidied_lines
+from comeback.cleaning.snapshots import history_before
 from comeback.features import names
+from comeback.features.customers import customer_features
 from comeback.features.duckdb_sql import CUSTOMER_FAVOURITE_ITEM, LABELS
 from comeback.features.table import aggregate_features
 from comeback.modelling import metrics, queries
@@ -188,3 +190,40 @@ def test_saved_model_scores_everyone_and_marks_new_items(spark, loyal_shop):
     assert_matches_sql(scores.drop("new_item", "result"), loyal_shop, favourites)
     assert sorted(rows_of(scores.where("new_item").select("customer_id"))) == [(9001,), (9002,)]
     assert scores.where("(result > 0 AND result < 1) IS NOT TRUE").isEmpty()
+
+
+def auc_of(labels, results):
+    positives, negatives = labels.sum(), (1 - labels).sum()
+    return (results.rank()[labels == 1].sum() / positives - (positives + 1) / 2) / negatives
+
+
+def test_the_model_ranks_better_than_the_number_of_purchase_days(spark, data_root):
+    sample = str(data_root / "sf0.1")
+    held_out = queries.train_repurchase_model(spark, sample).where("side = 'validation'").toPandas()
+    history = history_before(tidied_lines(spark, sample), CUTOFFS.train)
+    rows = held_out.merge(customer_features(history, ["user_order_day"]).toPandas())
+    assert auc_of(rows.label, rows.result) > auc_of(rows.label, rows.user_order_day)
+
+
+def test_the_backtest_ranks_well_at_both_cutoffs(spark, data_root):
+    rows = queries.backtest_repurchase_model(spark, str(data_root / "sf0.1")).toPandas()
+    assert [auc_of(at.label, at.result) >= 0.58 for _, at in rows.groupby("cutoff")] == [True] * 2
+
+
+def test_score_history_follows_every_customer_and_doubles_no_month(spark, loyal_shop, tmp_path):
+    days = [date(2013, 7, 31), date(2013, 9, 30)]
+    history = queries.backfill_score_history(spark, loyal_shop, str(tmp_path), days)
+    known = f"""
+        SELECT as_of, customer_id, count(*) AS count,
+               (dayofyear(as_of) - max(dayofyear(order_pay_time)) + 1)::INT AS order_pay_date_last
+        FROM order_lines JOIN (SELECT unnest({list(map(str, days))}::DATE[]) AS as_of)
+            ON order_pay_time::DATE <= as_of
+        WHERE customer_id IS NOT NULL GROUP BY 1, 2"""
+    assert_matches_sql(history.drop("result", "result_change"), loyal_shop, known)
+    rows = history.toPandas().sort_values(["as_of", "customer_id"])
+    assert rows.result.between(0, 1, inclusive="neither").all()
+    changes = rows.groupby("customer_id").result.diff()
+    assert np.allclose(rows.result_change, changes, equal_nan=True)
+    again = queries.backfill_score_history(spark, loyal_shop, str(tmp_path), days[:1]).toPandas()
+    assert again.sort_values("customer_id").result.tolist() == rows.result.iloc[:600].tolist()
+    assert spark.read.parquet(f"{tmp_path}/history/*").count() == len(rows)

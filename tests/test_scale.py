@@ -2,18 +2,22 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from comeback.cleaning.inputs import scoring_history
+from comeback.cleaning.inputs import scoring_history, stored_clean_lines
 from comeback.cleaning.lines import clean_lines
 from comeback.embeddings.matrix import Layout, purchase_matrix
 from comeback.features import queries as features
+from comeback.features import table as feature_table
 from comeback.features.customers import customer_features
 from comeback.features.items import item_features
+from comeback.features.purchases import purchase_edges
 from comeback.operators.joins import lookup
 from comeback.operators.ranking import number_rows_within, sorted_pieces
+from comeback.settings import CUTOFFS
 from comeback.similarity import queries as similarity
 from comeback.sources import exports
 from comeback.sources.tables import read_order_lines, read_table
@@ -107,6 +111,32 @@ def test_relational_work_stays_partitioned_and_in_the_jvm(spark, odd_shop, confi
 @pytest.mark.parametrize("fits", [True, False])
 def test_item_vectors_are_broadcast_only_while_they_fit(spark, odd_shop, fits):
     layout = Layout() if fits else Layout(broadcast_bytes=100)
-    with purchase_matrix(scoring_history(spark, odd_shop), layout) as matrix:
+    with purchase_matrix(purchase_edges(scoring_history(spark, odd_shop)), layout) as matrix:
         vectors = matrix.items.selectExpr("goods_id", "array(1D) AS vector")
         assert ("Broadcast" in plan_of(matrix.times_cooccurrence(vectors, 1))) == fits
+
+
+def test_a_pass_without_broadcast_leaves_the_purchases_in_place(spark, odd_shop):
+    layout = Layout(shard_purchases=100, shards_per_task=2, broadcast_bytes=0)
+    with purchase_matrix(purchase_edges(scoring_history(spark, odd_shop)), layout) as matrix:
+        vectors = matrix.items.selectExpr("goods_id", "array(double(buyers)) AS vector")
+        plan = plan_of(matrix.times_cooccurrence(vectors, 1), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert any("vector" in columns for columns in shuffled)
+    assert not any("purchases" in columns for columns in shuffled)
+
+
+def test_a_snapshot_groups_its_lines_by_customer_and_item_once(spark, odd_shop, monkeypatch):
+    plans, store = [], feature_table.materialize
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return store(rows)
+
+    def embed(edges):
+        return recording(edges).select("goods_id").distinct()
+
+    monkeypatch.setattr(feature_table, "materialize", recording)
+    feature_table.all_features(stored_clean_lines(spark, odd_shop), CUTOFFS.score, embed=embed)
+    by_edge = re.compile(r"keys=\[customer_id#\d+L, goods_id#\d+L\]")
+    assert sum(bool(by_edge.search(plan)) for plan in plans) == 1
