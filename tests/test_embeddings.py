@@ -123,8 +123,8 @@ def many_groups(sizes, basket):
     ]
 
 
-# Groups no larger than a basket would be identical, and leave the leading eigenvectors undefined.
-@pytest.mark.parametrize(("groups", "sizes", "basket"), [(100, (8, 29), 4), (300, (4, 9), 3)])
+# Among smaller groups some would be identical, which leaves the leading eigenvectors undefined.
+@pytest.mark.parametrize(("groups", "sizes", "basket"), [(100, (8, 29), 4), (300, (6, 7), 3)])
 def test_many_groups_of_similar_strength_are_told_apart(spark, tmp_path, groups, sizes, basket):
     draw = random.Random(1)
     lines = many_groups([draw.randint(*sizes) for _ in range(groups)], basket)
