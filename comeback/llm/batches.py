@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +63,12 @@ def strings(texts: pa.Array) -> np.ndarray:
     return texts.to_numpy(zero_copy_only=False)
 
 
+def spelling_hashes(texts: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each text."""
+    spellings = strings(texts.cast(pa.large_binary()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a well-mixed 64-bit hash of each unsigned 64-bit value."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

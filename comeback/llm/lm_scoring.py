@@ -17,9 +17,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comeback.llm.batches import lists_of, map_texts, split_words, struct_of, text_chunks
+from comeback.llm.batches import (
+    chunks,
+    lists_of,
+    spelling_hashes,
+    split_words,
+    strings,
+    struct_of,
+    text_chunks,
+)
 from comeback.llm.fitting import sum_over_partitions
-from comeback.llm.log_bilinear import LogBilinear
+from comeback.llm.log_bilinear import LogBilinear, Softmax
 from comeback.llm.rows import whole_text
 from comeback.operators.joins import lookup
 from comeback.sources.scratch import materialize
@@ -66,12 +74,30 @@ class Lexicon:
     counts: np.ndarray
     end_count: int
     network_words: int
+    hashes: np.ndarray
+    by_hash: np.ndarray
+
+    @classmethod
+    def of(
+        cls, words: pa.Array, counts: np.ndarray, end_count: int, network_words: int
+    ) -> "Lexicon":
+        """Index the words by their hashes."""
+        hashes = spelling_hashes(words)
+        order = np.argsort(hashes)
+        return cls(words, counts, end_count, min(network_words, len(words)), hashes[order], order)
+
+    def _places(self, spellings: pa.Array) -> np.ndarray:
+        """Where each spelling stands among the words, or their number if it does not."""
+        if not len(self.words):
+            return np.zeros(len(spellings), np.intp)
+        places = self.by_hash[np.searchsorted(self.hashes[:-1], spelling_hashes(spellings))]
+        same = strings(pc.equal(self.words.take(places), spellings))
+        return np.where(same, places, len(self.words))
 
     def encode(self, texts: pa.Array, context: int) -> Encoded:
         """Number the tokens. Before the start of a text, the context consists of end marks."""
         words = split_words(pc.ascii_lower(texts))
-        places = pc.index_in(words.distinct, self.words.cast(words.distinct.type))
-        places = places.fill_null(len(self.words)).to_numpy()[words.codes]
+        places = self._places(words.distinct)[words.codes]
         lengths = np.bincount(words.owners, minlength=len(texts)) + 1
         owners = np.repeat(np.arange(len(texts)), lengths)
         of_words = np.arange(len(places)) + words.owners
@@ -175,11 +201,11 @@ def _lexicon(word_counts: DataFrame, too_rare: int, network_words: int) -> Lexic
     listed = word_counts.where(frequent | (F.col("word") == _END_SPELLING)).toArrow()
     is_end = pc.field("word") == _END_SPELLING
     words = listed.filter(~is_end).sort_by([("count", "descending"), ("word", "ascending")])
-    return Lexicon(
+    return Lexicon.of(
         words["word"].combine_chunks(),
         words["count"].to_numpy(),
         end_count=sum(listed.filter(is_end)["count"].to_pylist()),
-        network_words=min(network_words, len(words)),
+        network_words=network_words,
     )
 
 
@@ -207,10 +233,10 @@ def _sweep(
 def _tally(network: LogBilinear, lexicon: Lexicon) -> Column:
     """Per text, all sums that need no word outside the lexicon, and those words."""
 
-    def tally(texts: pa.Array) -> pa.Array:
+    def tally(texts: pa.Array, softmax: Softmax) -> pa.Array:
         encoded = lexicon.encode(texts, network.context)
         rare, logs = encoded.tokens == _RARE, np.log10(encoded.counts + 1)
-        predicted = network.log_probabilities(encoded.contexts, encoded.tokens) / np.log(10)
+        predicted = softmax.log_probabilities(encoded.contexts, encoded.tokens) / np.log(10)
         return struct_of(
             n_tokens=np.bincount(encoded.owners),
             n_listed=np.bincount(encoded.owners[encoded.counts > 0], minlength=len(texts)),
@@ -225,4 +251,11 @@ def _tally(network: LogBilinear, lexicon: Lexicon) -> Column:
         "n_tokens long, n_listed long, n_rare long, all_logs double, rare_logs double,"
         " network_score double, unlisted array<string>"
     )
-    return map_texts(tally, "text", fields, max_bytes=_CHUNK_BYTES)
+
+    @F.arrow_udf(fields)
+    def over_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        softmax = Softmax(network)
+        for texts in batches:
+            yield pa.concat_arrays([tally(part, softmax) for part in chunks(texts, _CHUNK_BYTES)])
+
+    return over_partition(whole_text())

@@ -12,7 +12,9 @@ import numpy as np
 _GROUP = 32
 _GROUPS_PER_STEP = 32
 _NOISE_TOKENS = 16
-_LOGITS_AT_ONCE = 1 << 17
+_TOKENS_AT_ONCE = 1 << 13
+_LOGITS_AT_ONCE = 1 << 16
+_REMEMBERED_CONTEXTS = 2_000_003
 
 
 @dataclass(frozen=True)
@@ -32,29 +34,9 @@ class LogBilinear:
         size = len(unigram) * (2 * dimensions + 1) + context * dimensions**2
         start = np.random.default_rng(seed).normal(0, 0.05, size).astype(np.float32)
         model = cls(unigram, context, dimensions, start)
-        model._split(start)[1][:] = np.tile(np.eye(dimensions), (context, 1))
+        model.split(start)[1][:] = np.tile(np.eye(dimensions), (context, 1))
         return model
 
-    def log_probabilities(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each token's probability after its row of context tokens.
-
-        The softmax is exact: every different context is multiplied with the whole vocabulary.
-        """
-        shape = (len(self.unigram),) * self.context
-        keys, which = np.unique(np.ravel_multi_index(contexts.T, shape), return_inverse=True)
-        predicted = self._predict(np.column_stack(np.unravel_index(keys, shape)))[1]
-        outputs = self._split(self.parameters)[2].copy()
-        outputs[:, -1] += np.log(self.unigram)
-        normalisers = np.empty(len(keys))
-        ones = np.ones(len(outputs), np.float32)
-        step = max(1, _LOGITS_AT_ONCE // len(outputs))
-        for start in range(0, len(keys), step):
-            logits = predicted[start : start + step] @ outputs.T
-            peaks = logits.max(axis=1)
-            logits -= peaks[:, None]
-            normalisers[start : start + step] = peaks + np.log(np.exp(logits, out=logits) @ ones)
-        return np.einsum("ij,ij->i", predicted[which], outputs[tokens]) - normalisers[which]
-
     def train(
         self,
         contexts: np.ndarray,
@@ -66,11 +48,12 @@ class LogBilinear:
         """One shuffled AdaGrad pass, in place; ``squares`` sums the squared gradients so far."""
         order = random.permutation(len(tokens))
         groups = np.resize(order, (-(-len(order) // _GROUP), _GROUP))
-        noise = random.choice(len(self.unigram), (len(groups), _NOISE_TOKENS), p=self.unigram)
+        draws = random.multinomial(len(groups) * _NOISE_TOKENS, self.unigram)
+        noise = random.permutation(np.arange(len(draws)).repeat(draws)).reshape(len(groups), -1)
         for start in range(0, len(groups), _GROUPS_PER_STEP):
             step = slice(start, start + _GROUPS_PER_STEP)
             chosen = groups[step].ravel()
-            gradient = self.contrast_gradient(contexts[chosen], tokens[chosen], noise[step])
+            gradient = self.contrast_gradient(contexts.take(chosen, 0), tokens[chosen], noise[step])
             squares += gradient * gradient
             self.parameters[:] += rate * gradient / np.sqrt(squares)
 
@@ -82,8 +65,8 @@ class LogBilinear:
         It rewards telling each true token from tokens drawn from the unigram distribution, whose
         term cancels out of the logits. An equal share of the examples uses each row of ``noise``.
         """
-        inputs, positions, outputs = self._split(self.parameters)
-        joined, predicted = self._predict(contexts)
+        _, positions, outputs = self.split(self.parameters)
+        joined, predicted = self.predict(contexts)
         grouped = predicted.reshape(len(noise), -1, self.dimensions + 1)
         true, false = outputs.take(tokens, axis=0), outputs.take(noise, axis=0)
         shift = np.float32(np.log(noise.shape[1]))
@@ -91,30 +74,81 @@ class LogBilinear:
         fooled = 0.5 + 0.5 * np.tanh((grouped @ false.mT - shift) / 2)
 
         pull = (missed * true - (fooled @ false).reshape(true.shape))[:, :-1]
-        by_output = _sum_rows(tokens, missed * predicted, outputs.shape)
-        by_output -= _sum_rows(noise, fooled.mT @ grouped, outputs.shape)
-        by_input = _sum_rows(contexts, pull @ positions.T, inputs.shape)
+        gradient = np.zeros(len(self.parameters), np.float32)
+        by_input, by_position, by_output = self.split(gradient)
+        _add_rows(by_output, tokens, missed * predicted)
+        _add_rows(by_output, noise, -(fooled.mT @ grouped))
+        _add_rows(by_input, contexts, pull @ positions.T)
         # The position matrices take part in every example, so they get the mean gradient.
-        by_position = (joined.T @ pull).ravel() / len(tokens)
-        return np.concatenate([by_input, by_position, by_output], dtype=np.float32)
+        by_position += joined.T @ pull / len(tokens)
+        return gradient
 
-    def _split(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def split(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of the input vectors, the position matrices, and the output vectors with biases."""
         words, width = len(self.unigram), self.dimensions
-        square, outputs = np.split(flat, [len(flat) - words * (width + 1)])
-        inputs, positions = np.split(square.reshape(-1, width), [words])
-        return inputs, positions, outputs.reshape(words, width + 1)
+        end = len(flat) - words * (width + 1)
+        narrow = flat[:end].reshape(-1, width)
+        return narrow[:words], narrow[words:], flat[end:].reshape(words, width + 1)
 
-    def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The contexts' input vectors side by side, and their predicted vectors ending in a 1."""
-        inputs, positions, _ = self._split(self.parameters)
+        inputs, positions, _ = self.split(self.parameters)
         joined = inputs.take(contexts, axis=0).reshape(len(contexts), -1)
         predicted = np.ones((len(contexts), self.dimensions + 1), np.float32)
         predicted[:, :-1] = joined @ positions
         return joined, predicted
 
 
-def _sum_rows(rows: np.ndarray, vectors: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    """A flat matrix of that shape in which each vector is added to its row."""
-    cells = rows.reshape(-1, 1) * shape[1] + np.arange(shape[1])
-    return np.bincount(cells.ravel(), vectors.ravel(), shape[0] * shape[1])
+class Softmax:
+    """A model's exact probabilities. Normalisers of contexts are kept in a cache of fixed size."""
+
+    def __init__(self, model: LogBilinear) -> None:
+        self._model = model
+        self._outputs = model.split(model.parameters)[2].copy()
+        self._outputs[:, -1] += np.log(model.unigram)
+        self._keys = np.full(_REMEMBERED_CONTEXTS, -1)
+        self._values = np.zeros(_REMEMBERED_CONTEXTS, np.float32)
+
+    def log_probabilities(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each token's probability after its row of context tokens."""
+        logits = np.empty(len(tokens))
+        for start in range(0, len(tokens), _TOKENS_AT_ONCE):
+            part = slice(start, start + _TOKENS_AT_ONCE)
+            predicted = self._model.predict(contexts[part])[1]
+            logits[part] = np.einsum("ij,ij->i", predicted, self._outputs.take(tokens[part], 0))
+            logits[part] -= self._normalisers(contexts[part], predicted)
+        return logits
+
+    def _normalisers(self, contexts: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+        keys = np.ravel_multi_index(contexts.T, (len(self._outputs),) * self._model.context)
+        slots = keys % _REMEMBERED_CONTEXTS
+        normalisers, missing = self._values[slots], np.flatnonzero(self._keys[slots] != keys)
+        _, firsts, which = np.unique(keys[missing], return_index=True, return_inverse=True)
+        normalisers[missing] = _log_sum_exp(predicted[missing[firsts]], self._outputs)[which]
+        self._keys[slots[missing]] = keys[missing]
+        self._values[slots[missing]] = normalisers[missing]
+        return normalisers
+
+
+def _log_sum_exp(predicted: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    """Per predicted vector, the logarithm of the sum of its exponentiated logits."""
+    sums = np.empty(len(predicted), np.float32)
+    columns, ones = outputs.T.copy(), np.ones(len(outputs), np.float32)
+    step = max(1, _LOGITS_AT_ONCE // len(outputs))
+    with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
+        for start in range(0, len(predicted), step):
+            logits = predicted[start : start + step] @ columns
+            sums[start : start + step] = np.exp(logits, out=logits) @ ones
+        logs = np.log(sums)
+    # Contrastive training keeps the sums near 1; any that leave single precision are done again.
+    for row in np.flatnonzero(~(np.abs(logs) < 60)):
+        logs[row] = np.logaddexp.reduce(outputs @ predicted[row])
+    return logs
+
+
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each vector to its row, also where rows repeat."""
+    width = matrix.shape[1]
+    cells = rows.reshape(-1, 1) * width + np.arange(width)
+    # The fast path of ``at`` needs NumPy's own dtype object, which unpickled arrays don't carry.
+    np.add.at(matrix.ravel(), cells.ravel(), vectors.ravel().view(np.float32))

@@ -5,9 +5,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from comeback.llm.batches import scramble, split_words, strings
+from comeback.llm.batches import scramble, spelling_hashes, split_words
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -22,8 +21,7 @@ class Bag(NamedTuple):
 def shingle_bags(texts: pa.Array, size: int) -> list[Bag]:
     """The runs of ``size`` lower-cased words in each text; a shorter text is one shingle."""
     words = split_words(pc.utf8_lower(texts))
-    spellings = strings(words.distinct.cast(pa.large_binary()))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    hashes = spelling_hashes(words.distinct)
     lengths = np.bincount(words.owners, minlength=len(texts))
     # Zeros after each text keep its shingles from reaching into the next one.
     padded = np.zeros(len(words.codes) + size * len(texts), np.uint64)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from comeback.llm.lm_scoring import Training, fit_language_model
-from comeback.llm.log_bilinear import LogBilinear
+from comeback.llm.log_bilinear import LogBilinear, Softmax
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_documents, odd_rows, prose
 
@@ -24,7 +24,7 @@ def test_the_softmax_is_normalised():
     network = small_network()
     network.parameters[:] *= 30
     contexts = np.repeat([[0, 0], [3, 6]], 7, axis=0)
-    probabilities = np.exp(network.log_probabilities(contexts, np.tile(np.arange(7), 2)))
+    probabilities = np.exp(Softmax(network).log_probabilities(contexts, np.tile(np.arange(7), 2)))
     assert probabilities.reshape(2, 7).sum(axis=1) == pytest.approx(1, abs=1e-4)
 
 
@@ -34,13 +34,13 @@ def test_the_gradient_matches_differences_of_the_contrastive_objective():
 
     def objective(parameters):
         moved = replace(network, parameters=parameters)
-        logits = moved._predict(contexts)[1] @ moved._split(parameters)[2].T - np.log(4)
+        logits = moved.predict(contexts)[1] @ moved.split(parameters)[2].T - np.log(4)
         false = np.take_along_axis(logits, np.repeat(noise, 3, axis=0), axis=1)
         return -np.logaddexp(0, -logits[np.arange(6), true]).sum() - np.logaddexp(0, false).sum()
 
     point = network.parameters.astype(float)
     slopes = np.array([objective(point + step) - objective(point) for step in 1e-6 * np.eye(67)])
-    network._split(slopes)[1][:] /= len(true)
+    network.split(slopes)[1][:] /= len(true)
     assert network.contrast_gradient(contexts, true, noise) == pytest.approx(slopes / 1e-6, abs=1e-4)
 
 
