@@ -13,6 +13,8 @@ import numpy as np
 from comeback.llm.fitting import minimise
 
 _LARGEST_LOGIT = 30.0
+_SCREEN = 1 << 18
+_TOKENS_AT_ONCE = 1 << 14
 
 
 class Posterior(NamedTuple):
@@ -24,9 +26,18 @@ class Posterior(NamedTuple):
 
 
 def forward_backward(logits: np.ndarray, follows: np.ndarray, coupling: float) -> Posterior:
-    """Exact inference over all sequences at once, with messages kept as odds."""
+    """Exact inference over all sequences, a few thousand tokens' worth of whole ones at a time."""
     if not len(logits):
         return Posterior(np.zeros(0), 0.0, 0.0)
+    starts = np.flatnonzero(~follows)
+    cuts = starts[1:][np.diff(starts // _TOKENS_AT_ONCE) > 0]
+    pieces = zip(np.split(logits, cuts), np.split(follows, cuts), strict=True)
+    marginals, pairs, logs = zip(*(_posterior(*piece, coupling) for piece in pieces), strict=True)
+    return Posterior(np.concatenate(marginals), sum(pairs), sum(logs))
+
+
+def _posterior(logits: np.ndarray, follows: np.ndarray, coupling: float) -> Posterior:
+    """The forward and backward passes, with messages kept as odds."""
     odds = np.exp(logits)
     bonds = np.where(follows, np.exp(coupling), 1.0)
     ones = np.ones(len(odds))
@@ -59,30 +70,42 @@ def _iterate_fractions(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarra
     return values
 
 
+def _occurrences(known: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every occurrence of one of the sorted ``known`` features: the token, and which it is."""
+    # Most features are ruled out by their low bits, in a table that fits the processor's cache.
+    possible = np.zeros(_SCREEN, bool)
+    possible[known & (_SCREEN - 1)] = True
+    tokens, numbers = [], []
+    for kind in features:
+        suspects = np.flatnonzero(possible[kind & (_SCREEN - 1)])
+        places = np.searchsorted(known[:-1], kind[suspects])
+        found = known[places] == kind[suspects]
+        tokens.append(suspects[found])
+        numbers.append(places[found])
+    return np.concatenate(tokens), np.concatenate(numbers)
+
+
 @dataclass(frozen=True)
 class ChainCrf:
-    """A token's logit is ``bias`` plus the ``weights`` of its features."""
+    """A token's logit is ``bias`` plus the ``weights`` of its ``known`` features."""
 
+    known: np.ndarray
     weights: np.ndarray
     bias: float
     coupling: float
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, follows: np.ndarray, tags: np.ndarray, size: int, ridge: float
+        cls, features: np.ndarray, follows: np.ndarray, tags: np.ndarray, ridge: float
     ) -> "ChainCrf":
         """Maximise the penalised conditional likelihood of the boolean ``tags``.
 
-        ``features`` has a column of numbers below ``size`` per token. As is usual for such
-        models, only features seen with tag 1 get a weight.
+        ``features`` has a column of integers per token. As is usual for such models, only features
+        seen with tag 1 get a weight.
         """
-        supported = np.unique(features[:, tags])
-        count = len(supported)
-        numbers = np.full(size, count, np.int32)
-        numbers[supported] = np.arange(count)
-        numbered = numbers[features]
-        kinds, tokens = np.nonzero(numbered < count)
-        used = numbered[kinds, tokens]
+        known = np.unique(features[:, tags])
+        count = len(known)
+        tokens, used = _occurrences(known, features)
         pairs = np.count_nonzero(tags[1:] & tags[:-1] & follows[1:])
         # Steps are scaled to how often a parameter is at stake, which evens out the curvature.
         at_stake = np.append(np.bincount(used, minlength=count), [len(tags), pairs])
@@ -104,15 +127,12 @@ class ChainCrf:
         start = np.zeros(count + 2)
         start[-2] = np.log((tags.sum() + 1) / (len(tags) + 2))
         fitted = minimise(loss, start / scales, 1e-3) * scales
-        weights = np.zeros(size, np.float32)
-        weights[supported] = fitted[:count]
-        return cls(weights, float(fitted[-2]), float(_bounded(fitted[-1])))
+        return cls(known, fitted[:count], float(fitted[-2]), float(_bounded(fitted[-1])))
 
     def marginals(self, features: np.ndarray, follows: np.ndarray) -> np.ndarray:
         """Each token's probability of tag 1, given its whole sequence."""
-        logits = np.full(features.shape[1], self.bias)
-        for kind in features:
-            logits += self.weights[kind]
+        tokens, used = _occurrences(self.known, features)
+        logits = self.bias + np.bincount(tokens, self.weights[used], len(follows))
         return forward_backward(_bounded(logits), follows, self.coupling).marginals
 
 

@@ -33,6 +33,7 @@ _PREFIXES = (3, 4, 5, 6, 7, 8)
 _SUFFIXES = (4, 6)
 _BASE = 0x9E3779B97F4A7C15
 _CUE_RATIO = 10
+_CHUNK_BYTES = 1 << 17
 _RESULT = "score double, spans array<struct<start: long, end: long, probability: double>>"
 
 
@@ -88,7 +89,7 @@ class ToxicityModel:
         any length are read whole. Null, empty and wordless ones score 0 and have no spans. Nothing
         but the text matters, so repeated texts tie.
         """
-        return map_texts(self._assess, text, _RESULT, max_bytes=1 << 18)
+        return map_texts(self._assess, text, _RESULT, max_bytes=_CHUNK_BYTES)
 
     def keep_clean(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows, with all columns and repeats, whose ``text`` scores below the threshold."""
@@ -142,9 +143,9 @@ def fit_toxicity_model(
     tokens = _tokenise_sample(sample["text"].combine_chunks())
     tags = _annotated(tokens, sample["spans"]) if spans else _cued(tokens, toxic)
     if not tags.any():
-        never = ChainCrf(np.zeros(_FEATURES, np.float32), bias=-np.inf, coupling=0.0)
+        never = ChainCrf(np.zeros(0, np.int32), np.zeros(0), bias=-np.inf, coupling=0.0)
         return ToxicityModel(never, Calibration(np.zeros(2), intercept=-np.inf))
-    tagger = ChainCrf.fit(tokens.features, tokens.follows, tags, _FEATURES, ridge)
+    tagger = ChainCrf.fit(tokens.features, tokens.follows, tags, ridge)
     measures = _measures(tokens, tagger.marginals(tokens.features, tokens.follows), len(toxic))
     return ToxicityModel(tagger, Calibration.fit(measures, toxic, np.ones(len(toxic))))
 
@@ -160,7 +161,7 @@ def _measures(tokens: Tokens, marginals: np.ndarray, count: int) -> np.ndarray:
 
 def _tokenise_sample(texts: pa.Array) -> Tokens:
     parts, done = [tokenise(texts[:0])], 0
-    for chunk in chunks(texts):
+    for chunk in chunks(texts, _CHUNK_BYTES):
         part = tokenise(chunk)
         parts.append(part._replace(owners=part.owners + done))
         done += len(chunk)
@@ -192,7 +193,8 @@ def _cued(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
         novelty[np.unique(words << 32 | np.roll(words, side), return_index=True)[1]] += 1
     counted = novelty == 2
     seen, here = np.unique(tokens.features[:, counted & suspect], return_counts=True)
-    there = np.bincount(tokens.features[:, counted & ~suspect].ravel(), minlength=_FEATURES)[seen]
+    in_clean = np.sort(tokens.features[:, counted & ~suspect], axis=None)
+    there = np.searchsorted(in_clean, seen, "right") - np.searchsorted(in_clean, seen, "left")
 
     share = (here.sum() + 1) / (np.count_nonzero(counted) * len(tokens.features) + 2)
     both = here + there
