@@ -27,6 +27,8 @@ def chunks(
         stop = min(max(int(fitting), start + 1), start + max_rows)
         yield texts.slice(start, stop - start)
         start = stop
+    # Workers are reused, and Arrow would otherwise keep their largest need for good.
+    pa.default_memory_pool().release_unused()
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], **limits: int) -> Iterator[pa.Array]:

@@ -35,7 +35,7 @@ from comeback.sources.scratch import materialize
 _END, _RARE, _FIRST_WORD = 0, 1, 2
 _END_SPELLING = ""
 _LEXICON_WORD_BYTES = 64
-_CHUNK_BYTES = 2 << 20
+_COUNTED_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -189,7 +189,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in text_chunks(batches, max_bytes=4 * _CHUNK_BYTES, max_rows=10_000):
+    for texts in text_chunks(batches, max_bytes=_COUNTED_BYTES):
         words = split_words(pc.ascii_lower(texts))
         spellings = pa.concat_arrays([words.distinct, pa.array([_END_SPELLING], texts.type)])
         counts = np.append(np.bincount(words.codes), len(texts))
@@ -218,7 +218,7 @@ def _sweep(
         copy = replace(network, parameters=network.parameters.copy())
         squares, seen = np.full_like(copy.parameters, 0.1), 0
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        for chunk in text_chunks(batches, max_bytes=_CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             encoded = lexicon.encode(chunk, network.context)
             copy.train(encoded.contexts, encoded.tokens, squares, rate, random)
             seen += len(encoded.tokens)
@@ -256,6 +256,6 @@ def _tally(network: LogBilinear, lexicon: Lexicon) -> Column:
     def over_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         softmax = Softmax(network)
         for texts in batches:
-            yield pa.concat_arrays([tally(part, softmax) for part in chunks(texts, _CHUNK_BYTES)])
+            yield pa.concat_arrays([tally(part, softmax) for part in chunks(texts)])
 
     return over_partition(whole_text())

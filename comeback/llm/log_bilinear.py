@@ -14,7 +14,7 @@ _GROUPS_PER_STEP = 32
 _NOISE_TOKENS = 16
 _TOKENS_AT_ONCE = 1 << 13
 _LOGITS_AT_ONCE = 1 << 16
-_REMEMBERED_CONTEXTS = 2_000_003
+_REMEMBERED_CONTEXTS = 1_000_003
 
 
 @dataclass(frozen=True)
