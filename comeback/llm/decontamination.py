@@ -28,6 +28,7 @@ from comeback.sources.scratch import materialize
 
 _BLOCKS = 4
 _BLOCK_BITS = 16
+_SHORT_WORD = 3
 # The vote over a window is unrolled, and the JVM compiles methods only up to a certain size.
 _WIDEST_WINDOW = 63
 
@@ -174,9 +175,16 @@ def _block_variants(radius: int) -> list[int]:
 
 
 def _with_words(texts: DataFrame, *kept: str | Column) -> DataFrame:
+    """Add the ``words`` and the ``hashes`` with which all but the last of them vote.
+
+    A short word is hashed together with the next. Otherwise the few that fill every text would
+    decide the votes, and unrelated windows would get similar fingerprints.
+    """
     words = F.array_remove(F.split(F.lower(whole_text()), r"[^\p{L}\p{M}\p{N}]+"), "")
-    hashes = F.transform("words", lambda word: F.xxhash64(word))
-    return texts.select(*kept, words.alias("words")).withColumn("hashes", hashes)
+    hashes = f"""transform(
+        slice(words, 1, greatest(size(words) - 1, 0)),
+        (word, i) -> xxhash64(word, IF(length(word) <= {_SHORT_WORD}, words[i + 1], NULL)))"""
+    return texts.select(*kept, words.alias("words")).withColumn("hashes", F.expr(hashes))
 
 
 def _shape_array(shapes: list[WindowShape]) -> str:
@@ -187,10 +195,10 @@ def _shape_array(shapes: list[WindowShape]) -> str:
 def _candidate_passages(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """The item-sized passages around all windows whose fingerprint is near one of an item's."""
     ladder = window_shapes()
-    fitting = f"filter({_shape_array(ladder)}, s -> s.width + s.stride - 1 <= size(words))"
+    fitting = f"filter({_shape_array(ladder)}, s -> s.width + s.stride - 1 <= size(hashes))"
     item_windows = items.selectExpr(
         "item", "hashes", "size(words) AS item_size", f"array_max({fitting}.width) AS width"
-    ).withColumn("start", F.expr("explode(sequence(0, item_size - width))"))
+    ).withColumn("start", F.expr("explode(sequence(0, size(hashes) - width))"))
     windows_by_width = dict(item_windows.groupBy("width").count().collect())
     shapes = [shape for shape in ladder if shape.width in windows_by_width] or ladder[:1]
     widest = shapes[-1].width
@@ -230,7 +238,7 @@ def _verified_passages(docs: DataFrame, benchmark: DataFrame, search: Search) ->
     size = search.shingle_words
     items = materialize(
         _with_words(benchmark.select("item_id", "text").distinct(), "item_id")
-        .where(F.size("words") >= size)
+        .where(F.size("words") >= max(size, 2))
         .withColumn("item", F.monotonically_increasing_id())
     )
     shingles = (
