@@ -182,11 +182,10 @@ def _cutoffs(sized: DataFrame, mixture: Mixture) -> DataFrame:
         F.min("place").alias("first"), F.max("place").alias("last")
     )
     starts = numbered.groupBy(*_LENGTH).agg(F.min("place").alias("start"))
-    ends = lookup(quotas, starts, _LENGTH, "inner").selectExpr(*_LENGTH, "start + quota - 1 AS end")
-    cutoffs = (
-        lookup(ties, ends, _LENGTH, "inner")
-        .where("end BETWEEN first AND last")
-        .selectExpr(*_LENGTH, "draw AS cutoff", "IF(end < last, end - first + 1, NULL) AS tied_quota")
+    ends = lookup(quotas.where("quota > 0"), starts, _LENGTH, "inner")
+    last_taken = numbered.join(ends.selectExpr("start + quota - 1 AS place"), "place")
+    cutoffs = lookup(ties, last_taken, [*_LENGTH, "draw"], "inner").selectExpr(
+        *_LENGTH, "draw AS cutoff", "IF(place < last, place - first + 1, NULL) AS tied_quota"
     )
     return join_side(lookup(quotas.drop("count", "spare", "quota"), cutoffs, _LENGTH))
 
