@@ -1,4 +1,4 @@
-"""Preparing text corpora for language-model training: filters, deduplication, scoring and mixing."""
+"""Preparing text corpora for language-model training: filtering, deduplication and mixing."""
 
 import sys
 

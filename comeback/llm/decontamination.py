@@ -75,7 +75,8 @@ def find_contamination(
 
     Null and empty texts, and items too short for one shingle, match nothing; an empty table on
     either side gives no rows. Texts of any length are searched whole. Of tied passages the first
-    is reported. Repeated rows are reported once, null ids like any other. Other columns are ignored.
+    is reported. Repeated rows are reported once, and null ids like any other. Other columns are
+    ignored.
     """
     best = F.min(F.struct((-F.col("similarity")).alias("loss"), "first_word", "distance"))
     return (
@@ -91,7 +92,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
-    """The rows of ``docs``, with all columns, in whose text :func:`find_contamination` finds nothing."""
+    """The rows, with all columns, in whose text :func:`find_contamination` finds nothing."""
     leaking = join_side(_verified_passages(docs, benchmark, search).select("text_key").distinct())
     return lookup(boxed(docs, text_key()), leaking, "text_key", "left_anti").select("row.*")
 

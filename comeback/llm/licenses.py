@@ -21,7 +21,8 @@ _MARKED = "split(regexp_replace(line, r.pattern, ' <$1>'), ' ')"
 _SPANS = """zip_with(
     array_compact(transform(marked, (word, i) -> IF(startswith(word, '<'), i - 1L, NULL))),
     array_compact(transform(marked, (word, i) -> IF(endswith(word, '>'), bigint(i), NULL))),
-    (a, b) -> struct(a AS start, b AS stop, r.rule AS rule, r.label AS label, r.confidence AS confidence)
+    (a, b) -> struct(
+        a AS start, b AS stop, r.rule AS rule, r.label AS label, r.confidence AS confidence)
 )"""
 _FOUND = f"transform(matching, r -> transform(array({_MARKED}), marked -> {_SPANS})[0])"
 

@@ -31,7 +31,7 @@ Source = str | None
 
 @dataclass(frozen=True)
 class Mixture:
-    """A mix of ``share`` times the corpus's words, with no document in it over ``max_epochs`` times.
+    """A mix of ``share`` times the corpus's words, with no document over ``max_epochs`` times.
 
     ``weights`` maps sources to weights, unnamed ones being left out, or is a sequence that repeats
     over the sources in code-point order with the null source last.

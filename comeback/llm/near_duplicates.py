@@ -226,7 +226,7 @@ def _spanning_links(tile: pa.Table, matching: Matching) -> pa.Table:
         starts = np.cumsum(sizes[partners]) - sizes[partners]
         a = np.add.reduceat(mine, starts) / totals[one]
         b = np.add.reduceat(theirs, starts) / totals[partners]
-        # With the shares a and b of their weights in common, texts reach 1 / (1/a + 1/b - 1) at most.
+        # Texts with shares a and b of their weights in common reach at most 1 / (1/a + 1/b - 1).
         for other in partners[a * b > threshold * (a + b - a * b)]:
             if roots[other] != roots[one] and probability_jaccard(bag, bags[other]) >= threshold:
                 low, high = sorted((roots[one], roots[other]))

@@ -74,7 +74,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity and toxic spans, by a model that has not seen the held-out fifth."""
+    """Every document's toxicity and spans, by a model that has not seen the held-out fifth."""
     docs = corpus.read(spark, data_dir)
     found = corpus.train_toxicity_model(docs, corpus.read(spark, data_dir, "labels")).assess()
     scored = docs.select("doc_id", corpus.held_out().alias("held_out"), found.alias("found"))

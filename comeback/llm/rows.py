@@ -26,7 +26,7 @@ def text_key() -> Column:
 
 
 def boxed(rows: DataFrame, *columns: str | Column) -> DataFrame:
-    """Working ``columns`` beside the struct ``row``, which keeps the caller's names out of reach."""
+    """Working ``columns`` beside the struct ``row``, which shields the caller's own names."""
     return rows.select(F.struct("*").alias("row"), *columns)
 
 

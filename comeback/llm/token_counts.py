@@ -111,8 +111,9 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """For any ``context_limit``: the ``longer_documents`` it cuts and the ``truncated_tokens`` left."""
-    asked = histogram.withColumn("context_limit", F.explode(F.lit(list(limits)).cast("array<long>")))
+    """Per ``context_limit``: the ``longer_documents`` cut and the ``truncated_tokens`` left."""
+    listed = F.lit(list(limits)).cast("array<long>")
+    asked = histogram.withColumn("context_limit", F.explode(listed))
     cut = "coalesce(max(IF(n_tokens > context_limit, {}, NULL)), 0)"
     suffixes = asked.groupBy("context_limit", "total_tokens").agg(
         F.expr(cut.format("longer_documents + documents")).alias("longer_documents"),

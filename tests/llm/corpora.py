@@ -13,8 +13,8 @@ _SYLLABLES = {
 
 
 def prose(draw: random.Random, words: int, lang: str = "en") -> str:
-    spellings = ("".join(draw.choices(_SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
-    return " ".join(spellings)
+    syllables = _SYLLABLES[lang]
+    return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words))
 
 
 def edited(draw: random.Random, text: str, edits: int) -> str:

@@ -41,7 +41,8 @@ def test_the_gradient_matches_differences_of_the_contrastive_objective():
     point = network.parameters.astype(float)
     slopes = np.array([objective(point + step) - objective(point) for step in 1e-6 * np.eye(67)])
     network.split(slopes)[1][:] /= len(true)
-    assert network.contrast_gradient(contexts, true, noise) == pytest.approx(slopes / 1e-6, abs=1e-4)
+    gradient = network.contrast_gradient(contexts, true, noise)
+    assert gradient == pytest.approx(slopes / 1e-6, abs=1e-4)
 
 
 def test_word_order_is_learned_for_held_out_texts(spark):

@@ -14,7 +14,7 @@ def test_the_histogram_agrees_with_another_tokenizer_on_odd_rows(spark):
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     tokenizer.encode_special_tokens = True
     texts = [row[1] or "" for row in [*odd_rows(), *more]]
-    lengths = np.array([len(each) for each in tokenizer.encode_batch(texts, add_special_tokens=False)])
+    lengths = np.array([*map(len, tokenizer.encode_batch(texts, add_special_tokens=False))])
 
     def at(limit):
         longer = lengths[lengths > limit]

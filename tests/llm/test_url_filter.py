@@ -23,7 +23,8 @@ def test_models_are_distributions_and_separate_held_out_urls(spark):
     columns = "url string, rejected boolean"
     model = fit_url_classifier(spark.createDataFrame(made_up_urls(0), columns))
     scored = spark.createDataFrame(made_up_urls(1), columns)
-    rejected, chances = np.array(rows_of(scored.select("rejected", model.rejection_probability()))).T
+    scored = scored.select("rejected", model.rejection_probability())
+    rejected, chances = np.array(rows_of(scored)).T
     assert np.abs(rejected - chances).max() < 0.4 and np.abs(rejected - chances).mean() < 0.05
 
     markov = model.ratio.rejected
