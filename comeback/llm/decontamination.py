@@ -10,7 +10,9 @@
 One window per position and item length would be dozens per word. Instead, items of similar length
 share a window a little shorter than they are, which advances by a stride that fits in the spare
 words, and an item is indexed at every offset of that window. So wherever a copy begins, one window
-lies wholly inside it and a verbatim copy is always found. The corpus is not shuffled.
+lies wholly inside it. A verbatim copy is therefore always found, and so is one that lost as many
+words at its ends as the threshold allows. An edit further inside moves a window's fingerprint by a
+few bits, and such a copy is found if that stays within reach. The corpus is not shuffled.
 """
 
 import math
@@ -29,19 +31,30 @@ from comeback.sources.scratch import materialize
 _BLOCKS = 4
 _BLOCK_BITS = 16
 _SHORT_WORD = 3
+_ROUNDING = 1e-9
 # The vote over a window is unrolled, and the JVM compiles methods only up to a certain size.
 _WIDEST_WINDOW = 63
 
 
 @dataclass(frozen=True)
 class Search:
-    """How close a passage must be to an item, and how much of the index is broadcast at a time."""
+    """How close a passage must be to an item, and how much of the index is broadcast at a time.
+
+    The index returns all fingerprints within ``radius`` bits and most of those slightly beyond.
+    Whatever it returns up to ``reach`` bits away is verified.
+    """
 
     radius: int = 7
+    reach: int = 12
     shingle_words: int = 5
     threshold: float = 0.8
     index_rows_per_pass: int = 2_000_000
 
+    @property
+    def dispensable(self) -> float:
+        """The share of an item's shingles that a passage of its length may lack and still match."""
+        return (1 - self.threshold) / (1 + self.threshold) + _ROUNDING
+
 
 class WindowShape(NamedTuple):
     """Windows of ``width`` words that begin every ``stride`` words."""
@@ -56,7 +69,7 @@ class WindowShape(NamedTuple):
 
 
 def window_shapes() -> list[WindowShape]:
-    """The ladder of shapes. An item uses the widest one that it is sure to contain."""
+    """The ladder of shapes. An item uses the widest one that its copies are sure to contain."""
     shapes, words = [], 1
     while (width := words - words // 5) <= _WIDEST_WINDOW:
         shapes.append(WindowShape(width, stride=words // 5 + 1))
@@ -196,7 +209,9 @@ def _shape_array(shapes: list[WindowShape]) -> str:
 def _candidate_passages(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """The item-sized passages around all windows whose fingerprint is near one of an item's."""
     ladder = window_shapes()
-    fitting = f"filter({_shape_array(ladder)}, s -> s.width + s.stride - 1 <= size(hashes))"
+    lost = f"floor((size(words) - {search.shingle_words - 1}) * {search.dispensable}D)"
+    intact = f"greatest(size(hashes) - {lost}, 1)"
+    fitting = f"filter({_shape_array(ladder)}, s -> s.width + s.stride - 1 <= {intact})"
     item_windows = items.selectExpr(
         "item", "hashes", "size(words) AS item_size", f"array_max({fitting}.width) AS width"
     ).withColumn("start", F.expr("explode(sequence(0, size(hashes) - width))"))
@@ -221,7 +236,7 @@ def _candidate_passages(docs: DataFrame, items: DataFrame, search: Search) -> Da
     def one_pass(number: int) -> DataFrame:
         part = indexed.where(F.pmod(F.xxhash64("item", "offset"), passes) == number)
         index = F.broadcast(multi_index(part, search.radius))
-        hits = within_radius(fingerprints, index, search.radius).selectExpr(
+        hits = within_radius(fingerprints, index, max(search.radius, search.reach)).selectExpr(
             "doc_id",
             "text_key",
             "item",
