@@ -158,19 +158,30 @@ def multi_index(fingerprints: DataFrame, radius: int) -> DataFrame:
     Two fingerprints within the radius differ by at most ``radius // 4`` bits in one of their four
     blocks, so each block is filed with all its variants that near.
     """
-    variants = ", ".join(f"key ^ {mask}" for mask in _block_variants(radius))
-    keyed = fingerprints.withColumn("key", F.explode(_block_keys()))
-    varied = keyed.withColumn("key", F.expr(f"explode(array({variants}))"))
-    return varied.withColumnRenamed("simhash", "indexed").drop("width")
+    return _with_keys(fingerprints, radius).withColumnRenamed("simhash", "indexed").drop("width")
 
 
-def within_radius(fingerprints: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """Pair each ``simhash`` with all indexed ones of its ``width`` up to that ``distance``."""
-    hits = fingerprints.withColumn("key", F.explode(_block_keys())).join(index, "key")
+def within_radius(
+    fingerprints: DataFrame, index: DataFrame, radius: int, probed: int = 0
+) -> DataFrame:
+    """Pair each ``simhash`` with all indexed ones of its ``width`` up to that ``distance``.
+
+    An index filed with radius 0 gives the same pairs as one filed with ``probed``, if the variants
+    are looked up instead.
+    """
+    hits = _with_keys(fingerprints, probed).join(index, "key")
     measured = hits.withColumn("distance", F.expr("bit_count(simhash ^ indexed)"))
     return measured.where(F.col("distance") <= radius)
 
 
+def _with_keys(fingerprints: DataFrame, radius: int) -> DataFrame:
+    keyed = fingerprints.withColumn("key", F.explode(_block_keys()))
+    if radius < _BLOCKS:
+        return keyed
+    variants = ", ".join(f"key ^ {mask}" for mask in _block_variants(radius))
+    return keyed.withColumn("key", F.expr(f"explode(array({variants}))"))
+
+
 def _block_keys() -> Column:
     keys = (
         f"shiftleft(width * {_BLOCKS}L + {block}, {_BLOCK_BITS})"
@@ -230,13 +241,17 @@ def _candidate_passages(docs: DataFrame, items: DataFrame, search: Search) -> Da
     )
     fingerprints = with_simhash(doc_windows, widest)
 
-    index_rows = sum(windows_by_width.values()) * _BLOCKS * len(_block_variants(search.radius))
-    passes = max(1, math.ceil(index_rows / search.index_rows_per_pass))
+    # Filing the variants saves lookups. A large benchmark goes without, which saves corpus scans.
+    blocks = sum(windows_by_width.values()) * _BLOCKS
+    roomy = blocks * len(_block_variants(search.radius)) <= search.index_rows_per_pass
+    filed, probed = (search.radius, 0) if roomy else (0, search.radius)
+    passes = max(1, math.ceil(blocks / search.index_rows_per_pass))
+    reach = max(search.radius, search.reach)
 
     def one_pass(number: int) -> DataFrame:
         part = indexed.where(F.pmod(F.xxhash64("item", "offset"), passes) == number)
-        index = F.broadcast(multi_index(part, search.radius))
-        hits = within_radius(fingerprints, index, max(search.radius, search.reach)).selectExpr(
+        index = F.broadcast(multi_index(part, filed))
+        hits = within_radius(fingerprints, index, reach, probed).selectExpr(
             "doc_id",
             "text_key",
             "item",
