@@ -67,18 +67,17 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
     """Exactly one row, with all its columns, of each of the :func:`duplicate_classes`.
 
     The lowest non-null ``doc_id`` stays. A tie goes to the lower digest of the text, and to any
-    one of several rows that agree in both.
+    one of several rows that agree in both. Only repeated ids can tie; without them the texts pass
+    through a single join and are not grouped.
     """
-    copied = _copied_texts(docs, matching)
     rows = boxed(docs, "doc_id", text_key())
-    single = lookup(rows, copied, "text_key", "left_anti").select("row")
-    chosen = (
-        lookup(rows, copied, "text_key", "inner")
-        .where("doc_id <=> class_id")
-        .groupBy("root")
-        .agg(F.min_by("row", "text_key").alias("row"))
-    )
-    return single.union(chosen.select("row")).select("row.*")
+    classed = lookup(rows, _copied_texts(docs, matching), "text_key")
+    lowest = classed.where("root IS NULL OR doc_id <=> class_id")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return lowest.select("row.*")
+    tied = lowest.where("root IS NOT NULL").groupBy("root")
+    chosen = tied.agg(F.min_by("row", "text_key").alias("row"))
+    return lowest.where("root IS NULL").select("row").union(chosen.select("row")).select("row.*")
 
 
 def _copied_texts(docs: DataFrame, matching: Matching) -> DataFrame:

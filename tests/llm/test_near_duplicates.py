@@ -13,7 +13,15 @@ from comeback.llm.components import component_roots
 from comeback.llm.near_duplicates import Matching, drop_near_duplicates, duplicate_classes
 from comeback.llm.probminhash import Bag, probability_jaccard, shingle_bags, signatures
 from tests.compare import rows_of
-from tests.llm.corpora import assert_untouched, documents, edited, odd_documents, odd_rows, prose
+from tests.llm.corpora import (
+    assert_untouched,
+    documents,
+    edited,
+    odd_documents,
+    odd_rows,
+    physical_plan,
+    prose,
+)
 
 WEIGHTS = st.dictionaries(st.integers(0, 12), st.integers(1, 9), min_size=1)
 
@@ -97,6 +105,16 @@ def test_a_large_group_costs_linear_work(spark, monkeypatch):
     assert sum(seated) < 2 * 3000
 
 
+def test_documents_with_unique_ids_pass_through_one_join(spark):
+    draw = random.Random(4)
+    base, other = prose(draw, 150), prose(draw, 150)
+    rows = [(5, base), (None, base), (3, edited(draw, base, 1)), (9, other), (8, other), (1, "x")]
+    kept = drop_near_duplicates(documents(spark, rows))
+    plan = physical_plan(kept)
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 8]
+
+
 def test_components_of_long_chains(spark):
     nodes = random.Random(0).sample(range(120), 120)
     chains = nodes[:80], nodes[80:]
