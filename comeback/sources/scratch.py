@@ -72,14 +72,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables that this thread makes in a block, so that nothing piles up."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
+def scratch_in(folder: TemporaryFolder) -> Iterator[None]:
+    """Put the scratch tables that this thread makes in a block into the given folder."""
     outer = _scope.set(folder.location)
     try:
         yield
     finally:
         _scope.reset(outer)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in a block, so that nothing piles up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    try:
+        with scratch_in(folder):
+            yield
+    finally:
         folder.discard()
 
 

@@ -14,6 +14,7 @@ from comeback.embeddings.topics import TopicModel
 from comeback.embeddings.vectors import sum_batches
 from comeback.features.purchases import purchase_edges
 from comeback.similarity.duckdb_sql import ITEM_COOCCURRENCE
+from comeback.sources.files import exists
 from tests.compare import rows_of, sql_rows
 from tests.shops import frame, purchase, write_tables
 
@@ -143,6 +144,21 @@ def test_fits_that_cannot_converge_say_so(spark, tmp_path, monkeypatch):
         queries.item_pca(spark, shop)
 
 
+def test_a_growing_basis_keeps_only_its_first_and_last_table(spark, odd_shop):
+    visited = []
+
+    def form(space):
+        visited.append(space)
+        return space.image_gram
+
+    with purchase_matrix(edges_of(spark, odd_shop)) as matrix:
+        start = krylov.KrylovSpace.start(matrix, "1D", krylov.random_signs(2, 0), 2)
+        solved = start.solve(form, 1, 1e-3)[0]
+        assert start.rows.count() == solved.rows.count() == matrix.item_count
+        between = [exists(spark, space.storage.location) for space in visited[1:-1]]
+    assert between and not any(between)
+
+
 def test_topics_do_not_depend_on_the_layout(spark, odd_shop):
     def fitted(layout):
         with purchase_matrix(edges_of(spark, odd_shop), layout) as matrix:
