@@ -1,12 +1,18 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and weight by source."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.llm import corpus
 from comeback.llm.decontamination import drop_contaminated
 from comeback.llm.mixing import mix_documents
 from comeback.llm.near_duplicates import drop_near_duplicates
-from comeback.sources.scratch import materialize
+from comeback.plans.stages import Stages, describe_input
+from comeback.sources.scratch import scratch_scope, state_folder
+from comeback.sources.tables import table_path
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,12 +56,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each one's result as Parquet.
 
     Every stage reads whole texts, passes all columns on unchanged, and turns no rows into no rows.
+    Its working tables are removed as soon as its result is stored. With a ``work_dir``, a run that
+    was stopped goes on after its last finished stage, unless an input table has changed since.
     """
+    watched = INPUT_TABLES if work_dir else ()
+    inputs = {name: describe_input(spark, table_path(sf_dir, name)) for name in watched}
+    stages = Stages(spark, state_folder(spark, work_dir), inputs)
     docs = corpus.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = stages.table(name, partial(stage, spark, docs, sf_dir))
     return docs
