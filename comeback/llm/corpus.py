@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.llm.language_id import LanguageIdentifier, fit_language_identifier
-from comeback.llm.rows import join_side
+from comeback.llm.rows import join_decisions
 from comeback.llm.toxicity import ToxicityModel, fit_toxicity_model
 from comeback.sources.tables import table_path
 
@@ -26,5 +26,7 @@ def train_language_identifier(docs: DataFrame) -> LanguageIdentifier:
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit to the labelled documents outside the test fold. Of conflicting labels, toxic wins."""
-    known = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit_toxicity_model(docs.select("doc_id", "text").join(join_side(known), "doc_id"))
+    training = labels.where(~held_out() & F.col("doc_id").isNotNull())
+    known = training.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labelled = join_decisions(docs.select("doc_id", "text"), known, "doc_id", "inner")
+    return fit_toxicity_model(labelled)

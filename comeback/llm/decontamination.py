@@ -24,7 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comeback.llm.rows import boxed, join_side, text_key, whole_text
+from comeback.llm.rows import boxed, join_decisions, text_key, whole_text
 from comeback.operators.joins import lookup
 from comeback.sources.scratch import materialize
 
@@ -106,8 +106,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
     """The rows, with all columns, in whose text :func:`find_contamination` finds nothing."""
-    leaking = join_side(_verified_passages(docs, benchmark, search).select("text_key").distinct())
-    return lookup(boxed(docs, text_key()), leaking, "text_key", "left_anti").select("row.*")
+    leaking = _verified_passages(docs, benchmark, search).select("text_key").distinct()
+    return join_decisions(boxed(docs, text_key()), leaking, "text_key", "left_anti").select("row.*")
 
 
 def with_simhash(windows: DataFrame, widest: int) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from comeback.llm.batches import chunks, lists_of, map_texts
 from comeback.llm.components import component_roots
 from comeback.llm.probminhash import band_keys, probability_jaccard, shingle_bags, signatures
-from comeback.llm.rows import boxed, join_side, text_key, whole_text
+from comeback.llm.rows import boxed, join_decisions, join_side, text_key, whole_text
 from comeback.operators.joins import lookup
 from comeback.operators.ranking import number_rows
 from comeback.sources.scratch import materialize
@@ -57,8 +57,8 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
     row. Null ids are classed like others, and name a class only if it has no other. An empty table
     gives no rows. Other columns are ignored.
     """
-    copies = lookup(docs.select("doc_id", text_key()), _copied_texts(docs, matching), "text_key")
-    return copies.selectExpr(
+    copied = join_side(_copied_texts(docs, matching))
+    return lookup(docs.select("doc_id", text_key()), copied, "text_key").selectExpr(
         "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(class_size, 1) AS class_size"
     )
 
@@ -71,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
     through a single join and are not grouped.
     """
     rows = boxed(docs, "doc_id", text_key())
-    classed = lookup(rows, _copied_texts(docs, matching), "text_key")
+    classed = join_decisions(rows, _copied_texts(docs, matching), "text_key", "left")
     lowest = classed.where("root IS NULL OR doc_id <=> class_id")
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return lowest.select("row.*")
@@ -88,7 +88,7 @@ def _copied_texts(docs: DataFrame, matching: Matching) -> DataFrame:
         F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size")
     )
     copied = lookup(classed, classes.where("class_size > 1"), "root", "inner")
-    return join_side(copied.select("text_key", "root", "class_id", "class_size"))
+    return copied.select("text_key", "root", "class_id", "class_size")
 
 
 def _signed_texts(docs: DataFrame, matching: Matching) -> DataFrame:
@@ -150,7 +150,7 @@ def _candidate_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> D
     """``node``, ``buckets`` and one copy of the ``text`` of the nodes that share a bucket."""
     wanted = materialize(nodes.join(members.select("node").distinct(), "node"))
     texts = docs.select(text_key(), whole_text().alias("text"))
-    texts = lookup(texts, join_side(wanted.select("text_key")), "text_key", "left_semi")
+    texts = join_decisions(texts, wanted.select("text_key"), "text_key", "left_semi")
     once = texts.dropDuplicates(["text_key"]).join(wanted, "text_key")
     return materialize(once.select("node", "buckets", "text"))
 

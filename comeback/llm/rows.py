@@ -5,9 +5,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comeback.operators.joins import lookup
 from comeback.sources.scratch import materialize
 
 BROADCAST_ROWS = 500_000
+# A Bloom filter is made of Spark's bitmaps of 4 KB, so it takes 64 MB at most.
+MAX_BLOOM_PAGES = 1 << 14
+_PAGE_BITS = 1 << 15
+_BITS_PER_KEY = 16
+_PROBES = 3
 
 
 def whole_text(column: str | Column = "text") -> Column:
@@ -34,3 +40,52 @@ def join_side(narrow: DataFrame) -> DataFrame:
     """Store a table of narrow rows, marked for broadcast if a count shows it to be small."""
     stored = materialize(narrow)
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
+def join_decisions(rows: DataFrame, decisions: DataFrame, key: str, how: str) -> DataFrame:
+    """Join wide ``rows`` to narrow ``decisions`` while shuffling as few of the rows as possible.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and null keys match each other.
+    Decisions too many to broadcast are summed up in a Bloom filter of bounded size, and only the
+    rows that pass it go to the exact join. Of the rows without a decision that is about 0.5% up to
+    30 million decisions and 8% at 100 million. The result is the same either way.
+    """
+    stored = materialize(decisions)
+    count = stored.count()
+    if count <= BROADCAST_ROWS:
+        return lookup(rows, F.broadcast(stored), key, how)
+    pages = min(count * _BITS_PER_KEY // _PAGE_BITS + 1, MAX_BLOOM_PAGES)
+    possible, impossible = sift(rows, stored, key, pages)
+    joined = lookup(possible, stored, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(impossible, allowMissingColumns=True)
+
+
+def sift(rows: DataFrame, listed: DataFrame, key: str, pages: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be ``listed`` and those where it is not, without shuffling them.
+
+    This is a blocked Bloom filter: a key picks one of the broadcast ``pages`` and a few bits in it.
+    """
+    # Equal numbers of different widths hash alike only as text.
+    spelled = f"string(`{key}`)"
+    page = f"pmod(xxhash64({spelled}), {pages}) AS _page"
+    bits = [f"int(pmod(xxhash64({spelled}, {probe}), {_PAGE_BITS}))" for probe in range(_PROBES)]
+    bitmaps = (
+        listed.selectExpr(f"`{key}`", page)
+        # Keys are far smaller than the pages that every task would fill from them beforehand.
+        .repartition("_page")
+        .selectExpr("_page", f"explode(array({', '.join(bits)})) AS bit")
+        .groupBy("_page")
+        .agg(F.bitmap_construct_agg("bit").alias("_bitmap"))
+    )
+    are_set = " AND ".join(
+        f"getbit(int(conv(hex(substr(_bitmap, int({bit} div 8) + 1, 1)), 16, 10)), {bit} % 8) = 1"
+        for bit in bits
+    )
+    probed = lookup(rows.selectExpr("*", page), F.broadcast(materialize(bitmaps)), "_page")
+    possible, impossible = (
+        probed.where(f"({are_set}) IS {outcome}").drop("_page", "_bitmap")
+        for outcome in ("TRUE", "NOT TRUE")
+    )
+    return possible, impossible

@@ -1,6 +1,7 @@
 """The pipeline on planted cases, and the ready-made queries on the sample tables."""
 
 import random
+import shutil
 import zlib
 from collections import Counter
 
@@ -8,6 +9,9 @@ import pytest
 
 import corpus_pipeline
 from comeback.llm import corpus, queries
+from comeback.llm.rows import BROADCAST_ROWS
+from comeback.sources.files import exists
+from comeback.sources.scratch import materialize
 from tests.compare import rows_of
 from tests.llm.corpora import assert_untouched, edited, odd_documents, prose
 from tests.llm.test_toxicity import labelled
@@ -31,7 +35,9 @@ def planted(spark, tmp_path_factory):
     return str(folder), {i for i, toxic in enumerate(flags, 100) if not toxic} | {300, None, 6, 7}
 
 
-def test_planted_cases_go_and_clean_documents_stay(spark, planted):
+@pytest.mark.parametrize("broadcast", [BROADCAST_ROWS, 0], ids=["broadcast", "sifted"])
+def test_planted_cases_go_and_clean_documents_stay(spark, planted, monkeypatch, broadcast):
+    monkeypatch.setattr("comeback.llm.rows.BROADCAST_ROWS", broadcast)
     folder, clean = planted
     mixed = corpus_pipeline.run(spark, folder)
     copies = Counter(rows_of(mixed.select("doc_id", "text")))
@@ -40,6 +46,33 @@ def test_planted_cases_go_and_clean_documents_stay(spark, planted):
     assert_untouched(mixed)
 
 
+def test_a_stopped_run_resumes_until_its_input_changes(spark, planted, tmp_path, monkeypatch):
+    folder, work = str(shutil.copytree(planted[0], tmp_path / "in")), str(tmp_path / "work")
+    calls, working_files = [], []
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        working = materialize(docs.where("doc_id >= 300"))
+        working_files.extend(working.inputFiles())
+        return working
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, work)
+    assert corpus_pipeline.run(spark, folder, work).count() == 4
+    assert calls == ["first", "second", "second"]
+    assert working_files and not any(exists(spark, file) for file in working_files)
+
+    odd_documents(spark, [(400, "late")]).write.parquet(f"{folder}/documents.parquet", "append")
+    assert corpus_pipeline.run(spark, folder, work).count() == 5
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_passes_an_empty_table_on(spark, planted, name):
     nothing = corpus.read(spark, planted[0]).where("doc_id < 0")
