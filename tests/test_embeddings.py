@@ -259,3 +259,19 @@ def test_low_rank_catalogues(spark, tmp_path, name):
 def test_partial_sums_of_many_tasks_are_merged_before_they_are_collected(spark):
     rows = spark.range(0, 100, 1, 40).selectExpr("array(double(id), 1D) AS vector")
     assert sum_batches(rows, lambda batch: batch["vector"].sum(axis=0)).tolist() == [4950, 100]
+
+
+def test_a_large_sum_is_collected_once_however_many_tasks_add_to_it(spark, monkeypatch):
+    rows, collected = spark.range(0, 60, 1, 12), []
+    collect = type(rows).collect
+
+    def measured(table):
+        found = collect(table)
+        collected.extend(len(row.total) for row in found)
+        return found
+
+    monkeypatch.setattr(type(rows), "collect", measured)
+    cells = np.arange(90_000.0).reshape(300, 300).T
+    total = sum_batches(rows, lambda batch: cells * batch["id"].sum())
+    assert (total == sum(range(60)) * cells.ravel()).all()
+    assert sum(collected) == total.nbytes
