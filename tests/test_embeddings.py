@@ -275,3 +275,13 @@ def test_a_large_sum_is_collected_once_however_many_tasks_add_to_it(spark, monke
     total = sum_batches(rows, lambda batch: cells * batch["id"].sum())
     assert (total == sum(range(60)) * cells.ravel()).all()
     assert sum(collected) == total.nbytes
+
+
+def test_a_task_exchanges_each_items_vector_once(spark, odd_shop):
+    items, dense = dense_cooccurrence(odd_shop)
+    layout = Layout(shard_purchases=50, shards_per_task=1000)
+    with purchase_matrix(edges_of(spark, odd_shop), layout) as matrix:
+        assert matrix.tasks == 1 and matrix.shards.count() == len(items)
+        vectors = matrix.items.selectExpr("goods_id", "array(1D, pmod(goods_id, 7)) AS vector")
+        product = by_item(matrix.times_cooccurrence(vectors, 2), items)[:, 0]
+    assert (product == dense @ [[1, item % 7] for item in items]).all()
