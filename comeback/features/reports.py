@@ -14,7 +14,7 @@ from comeback.features.customers import customer_features
 from comeback.features.encoding import CODE_COLUMNS, UNKNOWN_PLACE
 from comeback.features.items import item_features
 from comeback.features.labels import with_label
-from comeback.features.table import with_favourite_item
+from comeback.features.table import FeatureParts, with_favourite_item
 from comeback.functions.aggregates import named
 from comeback.functions.calendar import paid_before, paid_from
 
@@ -95,6 +95,17 @@ def drift(
     return report.drop("place")
 
 
+def drift_of_parts(
+    training: FeatureParts, scoring: FeatureParts, features: Sequence[str] = COMPARABLE_FEATURES
+) -> DataFrame:
+    """:func:`drift` of two feature tables, of whose customers only the favourite item is joined."""
+    own = [name for name in features if name in training.customers.columns]
+    of_item = [name for name in features if name not in own]
+    return drift(training.customers, scoring.customers, own).unionByName(
+        drift(training.table(), scoring.table(), of_item)
+    )
+
+
 def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``correlation`` of every two columns, null counting as 0; null if one is constant.
 

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,18 +11,20 @@ from pyspark.sql import functions as F
 from comeback.cleaning.inputs import scoring_history, stored_clean_lines
 from comeback.cleaning.lines import clean_lines
 from comeback.embeddings.matrix import Layout, purchase_matrix
+from comeback.features import grains, reports
 from comeback.features import queries as features
 from comeback.features import table as feature_table
 from comeback.features.customers import customer_features
 from comeback.features.items import item_features
 from comeback.features.purchases import purchase_edges
+from comeback.operators.gathering import per_key
 from comeback.operators.joins import lookup
 from comeback.operators.ranking import number_rows_within, sorted_pieces
 from comeback.settings import CUTOFFS
 from comeback.similarity import queries as similarity
 from comeback.sources import exports
 from comeback.sources.tables import read_order_lines, read_table
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 # Make a few thousand rows behave like a table too large to broadcast or to merge into one task.
 AS_IF_LARGE = {
@@ -40,6 +43,11 @@ def plan_of(table, mode="simple"):
     return text.getvalue()
 
 
+def shuffles_of(table):
+    """The columns that go into each shuffle."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(table, "formatted"))
+
+
 @pytest.fixture
 def skewed(spark, configure):
     """Rows of which one key holds a third."""
@@ -140,3 +148,33 @@ def test_a_snapshot_groups_its_lines_by_customer_and_item_once(spark, odd_shop,
     feature_table.all_features(stored_clean_lines(spark, odd_shop), CUTOFFS.score, embed=embed)
     by_edge = re.compile(r"keys=\[customer_id#\d+L, goods_id#\d+L\]")
     assert sum(bool(by_edge.search(plan)) for plan in plans) == 1
+
+
+def test_ordinary_keys_are_gathered_and_hot_keys_stay_spread(skewed):
+    rows = skewed.selectExpr("IF(id % 3 = 1, NULL, key) AS key", "id")
+    placed = per_key(rows, "key", lambda some: some.withColumn("task", F.spark_partition_id()), 999)
+    placed = placed.fillna(-1).toPandas()
+    tasks = placed.groupby("key").task.nunique()
+    assert sorted(placed.id) == list(range(30_000))
+    assert tasks[tasks > 1].to_dict() == {-1: 8, 0: 8}
+    assert placed[placed.key > 0].task.value_counts().max() <= 999
+
+
+def test_hot_customers_get_the_same_features(spark, odd_shop, monkeypatch):
+    history = scoring_history(spark, odd_shop)
+    wanted = ["count", "customer_city", "freq_goods", "user_order_day", "monthly_goods_max"]
+    gathered = rows_of(customer_features(history, wanted))
+    middle = sorted(row[1] for row in gathered)[len(gathered) // 2]
+    monkeypatch.setattr(grains, "per_key", partial(per_key, task_rows=middle))
+    assert_same_rows(rows_of(customer_features(history, wanted)), gathered)
+
+
+def test_drift_does_not_shuffle_the_customers_own_features(spark, skewed):
+    parts = feature_table.FeatureParts(
+        skewed.selectExpr("key AS freq_goods", "id AS spend"),
+        spark.range(500).selectExpr("id AS goods_id", "id % 7 AS buyers"),
+    )
+    report = reports.drift_of_parts(parts, parts, ["spend", "buyers"])
+    joined = reports.drift(parts.table(), parts.table(), ["spend", "buyers"])
+    assert not any("spend" in columns for columns in shuffles_of(report))
+    assert_same_rows(rows_of(report), rows_of(joined))
