@@ -15,6 +15,7 @@ from comeback.features import grains, reports
 from comeback.features import queries as features
 from comeback.features import table as feature_table
 from comeback.features.customers import customer_features
+from comeback.features.encoding import Dictionaries
 from comeback.features.items import item_features
 from comeback.features.purchases import purchase_edges
 from comeback.operators.gathering import per_key
@@ -178,3 +179,10 @@ def test_drift_does_not_shuffle_the_customers_own_features(spark, skewed):
     joined = reports.drift(parts.table(), parts.table(), ["spend", "buyers"])
     assert not any("spend" in columns for columns in shuffles_of(report))
     assert_same_rows(rows_of(report), rows_of(joined))
+
+
+def test_customers_are_not_shuffled_for_the_codes_of_a_few_places(skewed):
+    places = ("string(id % 5) AS customer_province", "string(id % 50) AS customer_city")
+    customers = skewed.selectExpr("id AS customer_id", "key AS freq_goods", *places)
+    coded = Dictionaries.fit(customers).with_codes(customers)
+    assert sum("customer_id" in columns for columns in shuffles_of(coded)) == 1
