@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.aggregates import named
+from comeback.operators.gathering import per_key
 from comeback.operators.joins import lookup
 from comeback.operators.ranking import top_per_group
 
@@ -17,17 +18,24 @@ def recommend(
 
     An item's ``score`` is the sum of its cosines to the customer's ``supporting_items``, those that
     list it among their ``neighbours``. Scores equal to nine decimals go to the lower id first.
+    An item's neighbours travel as one list, which is unpacked only where the customer is ranked.
     """
-    suggested = lookup(purchases, neighbours, "goods_id", "inner").selectExpr(
-        "customer_id", "neighbour_id AS goods_id", "cosine"
+    lists = neighbours.groupBy("goods_id").agg(
+        F.expr("collect_list(struct(neighbour_id AS goods_id, cosine)) AS suggested")
     )
     measures = {"score": "sum(cosine)", "supporting_items": "count(cosine)", "mentions": "count(*)"}
+    order = [F.round("score", 9).desc(), "goods_id"]
     # A purchase is a mention without a cosine, so the one aggregation also finds what is owned.
-    candidates = (
-        suggested.unionByName(purchases, allowMissingColumns=True)
-        .groupBy("customer_id", "goods_id")
-        .agg(*named(measures))
-        .where("mentions = supporting_items")
-    )
-    best = top_per_group(candidates, "customer_id", [F.round("score", 9).desc(), "goods_id"], limit)
+    owned = "array(struct(goods_id, double(NULL) AS cosine))"
+
+    def rank(baskets: DataFrame) -> DataFrame:
+        candidates = (
+            baskets.selectExpr("customer_id", f"inline(concat({owned}, nvl(suggested, array())))")
+            .groupBy("customer_id", "goods_id")
+            .agg(*named(measures))
+            .where("mentions = supporting_items")
+        )
+        return top_per_group(candidates, "customer_id", order, limit)
+
+    best = per_key(lookup(purchases, lists, "goods_id"), "customer_id", rank)
     return best.select("customer_id", "rank", "goods_id", "score", "supporting_items")

@@ -23,6 +23,7 @@ from comeback.operators.joins import lookup
 from comeback.operators.ranking import number_rows_within, sorted_pieces
 from comeback.settings import CUTOFFS
 from comeback.similarity import queries as similarity
+from comeback.similarity.recommend import recommend
 from comeback.sources import exports
 from comeback.sources.tables import read_order_lines, read_table
 from tests.compare import assert_same_rows, rows_of
@@ -186,3 +187,10 @@ def test_customers_are_not_shuffled_for_the_codes_of_a_few_places(skewed):
     customers = skewed.selectExpr("id AS customer_id", "key AS freq_goods", *places)
     coded = Dictionaries.fit(customers).with_codes(customers)
     assert sum("customer_id" in columns for columns in shuffles_of(coded)) == 1
+
+
+def test_recommendations_are_scored_and_ranked_in_one_task(spark, skewed):
+    purchases = skewed.selectExpr("id AS customer_id", "key AS goods_id")
+    neighbours = spark.range(50).selectExpr("id % 5 goods_id", "id neighbour_id", "0.5D cosine")
+    shuffles = shuffles_of(recommend(purchases, neighbours))
+    assert shuffles and not any("score" in columns or "sum" in columns for columns in shuffles)
