@@ -66,9 +66,14 @@ def _first_guesses(purchases: DataFrame, items: DataFrame, limit: int) -> DataFr
         lookup(resold, items, "goods_id", "inner"), "customer_id", ["buyers", "goods_id"], limit + 1
     )
     rare = lookup(resold, ranked.selectExpr("customer_id", "goods_id AS item_b"), "customer_id")
-    linked = both_directions(pair_counts(purchases.where("NOT resold")))
+    ordinary = pair_counts(purchases.where("NOT resold")).where("item_a <> item_b")
+    linked = both_directions(materialize(with_item_columns(ordinary, items)))
+    # Resellers can add to a pair's count only if both of its items have some.
+    unsettled = F.expr("resellers_a > 0 AND resellers_b > 0")
     candidates = (
-        linked.union(rare.selectExpr("goods_id", "item_b", "0L"))
+        linked.where(unsettled)
+        .select("item_a", "item_b", "shared_buyers")
+        .union(rare.selectExpr("goods_id", "item_b", "0L"))
         .where("item_a <> item_b")
         .groupBy("item_a", "item_b")
         .agg(F.max("shared_buyers").alias("others"))
@@ -76,7 +81,9 @@ def _first_guesses(purchases: DataFrame, items: DataFrame, limit: int) -> DataFr
     counted = overlap_of_pairs(materialize(candidates), resold).selectExpr(
         "item_a", "item_b", "others + shared_buyers AS shared_buyers"
     )
-    return materialize(_closest(with_item_columns(counted, items), "item_a", limit))
+    pairs = with_item_columns(counted, items).unionByName(linked.where(~unsettled))
+    needed = pairs.select("item_a", "item_b", "shared_buyers", "buyers_b")
+    return materialize(_closest(needed, "item_a", limit))
 
 
 def _improved(
@@ -149,11 +156,12 @@ def nearest_items(
     Baskets above ``reseller_items`` count in full but are never listed pair by pair. At every rank
     the cosine is true and at least ``guarantee`` times the best possible; 1 makes the search exact.
     """
+    items = buyer_counts(purchases)
     if purchases.groupBy("customer_id").count().where(f"count > {reseller_items}").isEmpty():
-        pairs = both_directions(pair_counts(purchases))
+        pairs = both_directions(with_item_columns(pair_counts(purchases), items))
     else:
-        pairs = _pairs_with_resellers(purchases, limit, reseller_items, guarantee)
-    pairs = with_item_columns(pairs, buyer_counts(purchases))
+        found = _pairs_with_resellers(purchases, limit, reseller_items, guarantee)
+        pairs = with_item_columns(found, items)
     return _closest(pairs.where("item_a <> item_b"), "item_a", limit).selectExpr(
         "item_a AS goods_id",
         "rank",

@@ -66,7 +66,7 @@ def item_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's ten nearest other items by cosine similarity."""
-    return exact.nearest_items(_purchases(spark, data_dir))
+    return exact.nearest_items(materialize(_purchases(spark, data_dir)))
 
 
 def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def approx_item_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly each item's ten nearest items, without pairing heavy buyers' baskets in full."""
-    return approximate.nearly_nearest_items(_purchases(spark, data_dir))
+    return approximate.nearly_nearest_items(materialize(_purchases(spark, data_dir)))
 
 
 def approx_item_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -239,3 +239,18 @@ def test_loyalty_quantiles_are_values_at_about_the_right_rank(spark, shop):
         ascending, n = np.sort(buyers[item], axis=0), len(buyers[item])
         near = np.abs(np.arange(1, n + 1) - n * percent / 100) <= 1 + n / 200
         assert (ascending[near] == estimates).any(axis=0).all()
+
+
+def test_only_pairs_of_resold_items_are_counted_again(spark, monkeypatch):
+    ordinary = [(buyer, item) for buyer in range(1, 20) for item in range(buyer, buyer + 3)]
+    purchases = [*((0, item) for item in range(8)), *ordinary]
+    recounted, overlap = set(), exact.overlap_of_pairs
+
+    def recording(pairs, resold):
+        recounted.update(*rows_of(pairs.select("item_a", "item_b")))
+        return overlap(pairs, resold)
+
+    monkeypatch.setattr(exact, "overlap_of_pairs", recording)
+    nearest = exact.nearest_items(spark.createDataFrame(purchases, PURCHASES), 4, reseller_items=5)
+    assert_same_rows(rows_of(nearest), brute_force_neighbours(purchases, 4))
+    assert recounted == set(range(8))
