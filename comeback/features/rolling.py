@@ -11,6 +11,7 @@ from comeback.functions.aggregates import named
 from comeback.functions.calendar import paid_before
 from comeback.operators.concurrency import concurrently
 from comeback.operators.frequencies import most_frequent, value_counts
+from comeback.operators.gathering import per_key
 from comeback.sources.scratch import materialize
 from comeback.sources.tables import table_path, write_table
 
@@ -52,11 +53,14 @@ def store_training_sets(
     cutoffs = sorted(set(cutoffs))
     relevant = history_before(lines, cutoffs[-1] + timedelta(label_days))
     counters = {_column_of(cutoff): f"count_if({paid_before(cutoff)})" for cutoff in cutoffs}
-    customers = materialize(
-        value_counts(relevant, "customer_id", ["order_pay_date", "order_id", "goods_id"], counters)
-        .groupBy("customer_id")
-        .agg(*named({_column_of(cutoff): _training_row(cutoff, label_days) for cutoff in cutoffs}))
-    )
+    by_cutoff = {_column_of(cutoff): _training_row(cutoff, label_days) for cutoff in cutoffs}
+
+    def summarise(history: DataFrame) -> DataFrame:
+        columns = ["order_pay_date", "order_id", "goods_id"]
+        counts = value_counts(history, "customer_id", columns, counters)
+        return counts.groupBy("customer_id").agg(*named(by_cutoff))
+
+    customers = materialize(per_key(relevant, "customer_id", summarise))
 
     def store(cutoff: date) -> DataFrame:
         rows = customers.select(f"{_column_of(cutoff)}.*").where("count > 0")

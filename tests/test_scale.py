@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from comeback.cleaning.inputs import scoring_history, stored_clean_lines
 from comeback.cleaning.lines import clean_lines
 from comeback.embeddings.matrix import Layout, purchase_matrix
-from comeback.features import grains, reports
+from comeback.features import grains, reports, rolling
 from comeback.features import queries as features
 from comeback.features import table as feature_table
 from comeback.features.customers import customer_features
@@ -194,3 +194,15 @@ def test_recommendations_are_scored_and_ranked_in_one_task(spark, skewed):
     neighbours = spark.range(50).selectExpr("id % 5 goods_id", "id neighbour_id", "0.5D cosine")
     shuffles = shuffles_of(recommend(purchases, neighbours))
     assert shuffles and not any("score" in columns or "sum" in columns for columns in shuffles)
+
+
+def test_training_sets_count_values_in_the_customers_task(spark, odd_shop, monkeypatch):
+    shuffles, store = [], rolling.materialize
+
+    def recording(rows):
+        shuffles.extend(shuffles_of(rows))
+        return store(rows)
+
+    monkeypatch.setattr(rolling, "materialize", recording)
+    features.rolling_cutoff_training_sets(spark, odd_shop)
+    assert len(shuffles) == 1 and "count" not in shuffles[0]
