@@ -206,3 +206,8 @@ def test_training_sets_count_values_in_the_customers_task(spark, odd_shop, monke
     monkeypatch.setattr(rolling, "materialize", recording)
     features.rolling_cutoff_training_sets(spark, odd_shop)
     assert len(shuffles) == 1 and "count" not in shuffles[0]
+
+
+def test_customer_frequency_counts_values_in_the_customers_task(spark, odd_shop):
+    shuffles = shuffles_of(features.customer_frequency(spark, odd_shop))
+    assert len(shuffles) == 1 and "count" not in shuffles[0]
