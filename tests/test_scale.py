@@ -211,3 +211,12 @@ def test_training_sets_count_values_in_the_customers_task(spark, odd_shop, monke
 def test_customer_frequency_counts_values_in_the_customers_task(spark, odd_shop):
     shuffles = shuffles_of(features.customer_frequency(spark, odd_shop))
     assert len(shuffles) == 1 and "count" not in shuffles[0]
+
+
+def test_the_vectors_of_a_modest_catalogue_are_not_gathered_in_every_pass(spark):
+    edges = spark.range(2000).selectExpr("id AS goods_id", "id % 500 AS customer_id", "1L AS dates")
+    with purchase_matrix(edges) as matrix:
+        vectors = matrix.items.selectExpr("goods_id", "array_repeat(1D, 48) AS vector")
+        product = matrix.times_cooccurrence(vectors, 48)
+        assert "Broadcast" not in plan_of(product)
+        assert product.where("vector = array_repeat(4D, 48)").count() == 2000
