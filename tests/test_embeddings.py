@@ -285,3 +285,19 @@ def test_a_task_exchanges_each_items_vector_once(spark, odd_shop):
         vectors = matrix.items.selectExpr("goods_id", "array(1D, pmod(goods_id, 7)) AS vector")
         product = by_item(matrix.times_cooccurrence(vectors, 2), items)[:, 0]
     assert (product == dense @ [[1, item % 7] for item in items]).all()
+
+
+def test_landmarks_are_ranked_without_their_positions(spark, monkeypatch):
+    profiles = spark.range(0, 40, 1, 8).selectExpr(
+        "id AS goods_id", "array(double(id), 1D) AS position", "pow(1e6, id) AS weight"
+    )
+    ranked, order_by = [], type(profiles).orderBy
+
+    def recording(rows, *order):
+        ranked.extend(rows.columns)
+        return order_by(rows, *order)
+
+    monkeypatch.setattr(type(profiles), "orderBy", recording)
+    landmarks = clusters._Landmarks.draw(profiles, 3, clusters.GAMMA, 0)
+    assert landmarks.positions.tolist() == [[39, 1], [38, 1], [37, 1]]
+    assert ranked and "position" not in ranked
