@@ -1,8 +1,9 @@
-"""Running figures per customer and per item, kept in Spark's state store.
+"""Running figures per customer and per item. A batch writes only the keys that it touches.
 
-Distinct counts are exact. Each combination is let through ``dropDuplicates`` once and the first
-sightings are summed, so every state entry has a fixed size and a hot customer or item is spread
-over all partitions. A batch writes only the keys that it changes.
+Distinct counts are exact. In Spark's state store, each combination is let through
+``dropDuplicates`` once and the first sightings are summed. Jobs that would need several such
+entries for every line keep what they have seen in tables instead, which a batch reads in bulk.
+Either way a hot customer or item is spread over all partitions.
 """
 
 from datetime import date
@@ -14,9 +15,10 @@ from comeback.cleaning.lines import tidy_lines
 from comeback.features.customers import FAVOURITE_ITEM
 from comeback.features.purchases import item_lines
 from comeback.functions.aggregates import latest_text, named
-from comeback.functions.calendar import paid_before, paid_from
+from comeback.functions.calendar import distinct_bits, month_day_masks, paid_before, paid_from
 from comeback.settings import CUTOFFS
-from comeback.streaming.job import StatefulJob
+from comeback.sources.scratch import materialize
+from comeback.streaming.job import StatefulJob, StreamJob
 
 
 def _dated_lines(stream: DataFrame) -> DataFrame:
@@ -78,52 +80,46 @@ class ItemMonthCounts(StatefulJob):
         return self.months.read()
 
 
-class ItemRepeatBuyers(StatefulJob):
+class ItemRepeatBuyers(StreamJob):
     """Each item's buyers, those among them who bought it on several days, and the repeat days.
 
-    State counts the days of every item and buyer. The few pairs that pass one day are also stored
-    in ``repeaters``, so that only the new ones are added to their item's stored count.
+    ``days`` holds the days of every item and buyer as bit masks. A batch compares the pairs that it
+    touches with their stored days, and adds what they gained to their item's stored counts.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
-        self.repeaters = self._table("repeaters", bucket_by="customer_id")
+        self.days = self._table("days", bucket_by="customer_id")
         self.items = self._table("items", "goods_id")
 
-    def updates(self, stream: DataFrame) -> DataFrame:
-        """Changed ``days`` per item and buyer, and with a null customer the item's ``buyers``."""
-        lines = item_lines(_dated_lines(stream))
-        new_days = lines.select("goods_id", "customer_id", "month_day").dropDuplicates()
-        new_buyers = lines.select("goods_id", "customer_id").dropDuplicates()
-        events = _stack(
-            new_days.selectExpr("*", "explode(array(customer_id, NULL)) AS buyer"),
-            new_buyers.select("goods_id"),
-        )
-        counts = {"days": "count(month_day)", "buyers": "count_if(month_day IS NULL)"}
-        totals = events.groupBy("goods_id", "buyer").agg(*named(counts))
-        return totals.withColumnRenamed("buyer", "customer_id")
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        totals = batch.where("customer_id IS NULL")
-        new = batch.where("customer_id IS NOT NULL AND days > 1").select("goods_id", "customer_id")
+        pair = ["customer_id", "goods_id"]
+        masks = {f"mask{n}": mask for n, mask in enumerate(month_day_masks("order_pay_date"))}
+        seen = item_lines(_dated_lines(batch)).select(*pair, *named(masks | {"new": "true"}))
         if batch_id:
-            known = self.repeaters.read_matching(new, batch_id - 1)
-            new = new.join(known, new.columns, "left_anti")
-        self.repeaters.write(new, batch_id)
-        gains = self.repeaters.written_between(batch_id - 1, batch_id)
-        counts = gains.selectExpr("goods_id", "1L AS count")
+            known = self.days.read_matching(seen.select(pair), batch_id - 1, exact=False)
+            seen = _stack(seen, known)
+        merged = {name: f"bit_or({name})" for name in masks}
+        counted = {
+            "days": distinct_bits(masks),
+            "known_days": distinct_bits(f"IF(new, 0L, {name})" for name in masks),
+        }
+        pairs = seen.groupBy(pair).agg(*named(counted | merged))
+        grown = materialize(pairs.where("days > known_days"))
+        self.days.write(grown.select(*pair, *masks), batch_id)
+
+        gains = {
+            "buyers": "count_if(known_days = 0)",
+            "repeat_buyers": "count_if(known_days <= 1 AND days > 1)",
+            "repeat_days": "sum(days - greatest(known_days, 1))",
+        }
+        counts = materialize(grown.groupBy("goods_id").agg(*named(gains)))
         if batch_id:
-            stored = self.items.read_matching(totals.select("goods_id"), batch_id - 1)
-            counts = counts.union(stored.select("goods_id", "repeat_buyers"))
-        sums = counts.groupBy("goods_id").agg(*named({"count": "sum(count)"}))
-        figures = totals.join(sums, "goods_id", "left").selectExpr(
-            "goods_id",
-            "buyers",
-            "coalesce(count, 0) AS repeat_buyers",
-            "days - buyers AS repeat_days",
-            "repeat_buyers / buyers AS repeat_buyer_ratio",
-        )
-        self.items.write(figures, batch_id)
+            stored = self.items.read_matching(counts.select("goods_id"), batch_id - 1)
+            sums = {name: f"sum({name})" for name in gains}
+            counts = _stack(counts, stored).groupBy("goods_id").agg(*named(sums))
+        ratio = "repeat_buyers / buyers AS repeat_buyer_ratio"
+        self.items.write(counts.selectExpr("*", ratio), batch_id)
 
     def result(self) -> DataFrame:
         return self.items.read()
