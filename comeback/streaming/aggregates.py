@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.cleaning.lines import tidy_lines
 from comeback.features.customers import FAVOURITE_ITEM
+from comeback.features.grains import Grain, ValueGrain, compute_features
 from comeback.features.purchases import item_lines
 from comeback.functions.aggregates import latest_text, named
 from comeback.functions.calendar import distinct_bits, month_day_masks, paid_before, paid_from
@@ -125,46 +126,34 @@ class ItemRepeatBuyers(StreamJob):
         return self.items.read()
 
 
-class CustomerActivity(StatefulJob):
+class CustomerActivity(StreamJob):
     """Each customer's lines, dates and orders, last purchase, favourite item and last city.
 
-    State counts the lines of every customer and item. Counts only grow, so the favourite is either
-    the stored one or one of the items that the batch touched.
+    The few columns that these depend on are kept by customer in ``lines``, and a batch aggregates
+    those of the customers whom it touches.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
+        self.lines = self._table("lines", bucket_by="customer_id")
         self.customers = self._table("customers", "customer_id")
 
-    def updates(self, stream: DataFrame) -> DataFrame:
-        """Changed line counts per customer and item, and with a null item the customer's totals."""
-        lines = _dated_lines(stream)
-        counted_under = "explode(array_distinct(array(goods_id, NULL))) AS goods_id"
-        date_and_order = "stack(2, order_pay_date, NULL, NULL, order_id) AS (new_date, new_order)"
-        events = _stack(
-            lines.selectExpr(
-                "customer_id", counted_under, "order_pay_time", "order_detail_id", "customer_city"
-            ),
-            lines.selectExpr("customer_id", date_and_order).dropDuplicates(),
-        )
-        figures = {
-            "count": "count(order_pay_time)",
-            "user_order_day": "count(new_date)",
-            "father_order_count": "count(new_order)",
-            "last_paid": "max(order_pay_time)",
-            "customer_city": latest_text("IF(goods_id IS NULL, customer_city, NULL)"),
-        }
-        return events.groupBy("customer_id", "goods_id").agg(*named(figures))
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        totals = batch.where("goods_id IS NULL").drop("goods_id")
-        contenders = batch.selectExpr("customer_id", "goods_id", "count AS occurrences")
+        ids = "customer_id", "order_id", "order_detail_id", "goods_id"
+        arrived = _dated_lines(batch).select(*ids, "order_pay_time", "customer_city")
+        self.lines.write(arrived, batch_id)
+        lines = self.lines.written_between(batch_id - 1, batch_id).selectExpr("*", "true AS new")
         if batch_id:
-            stored = self.customers.read_matching(totals.select("customer_id"), batch_id - 1)
-            holders = stored.select("customer_id", "freq_goods", "favourite_lines")
-            contenders = holders.toDF(*contenders.columns).unionByName(contenders)
-        favourites = contenders.groupBy("customer_id").agg(*named(FAVOURITE_ITEM))
-        self.customers.write(favourites.join(totals, "customer_id"), batch_id)
+            known = self.lines.read_matching(lines.select("customer_id"), batch_id - 1, exact=False)
+            lines = _stack(lines, known)
+        totals = {"count": "count(*)", "touched": "bool_or(new)"}
+        distinct = {"user_order_day": "count(paid_on)", "father_order_count": "count(order_id)"}
+        latest = {"last_paid": "max(order_pay_time)", "customer_city": latest_text("customer_city")}
+        grains = Grain(totals | latest), ValueGrain(FAVOURITE_ITEM | distinct)
+        names = [name for grain in grains for name in grain.features]
+        dated = lines.selectExpr("*", "date(order_pay_time) AS paid_on")
+        figures = compute_features(dated, "customer_id", grains, names, small_groups=True)
+        self.customers.write(figures.where("touched").drop("touched"), batch_id)
 
     def result(self) -> DataFrame:
         return self.customers.read().select(
