@@ -106,19 +106,36 @@ def drift_of_parts(
     )
 
 
-def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _as_vectors(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = ", ".join(f"coalesce(double({name}), 0D)" for name in columns)
+    return table.selectExpr(f"array({values}) AS vector")
+
+
+def _extents(table: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """The mean and the range of each column, unless the table is empty."""
+    if not columns:
+        return {}
+    cells = _as_vectors(table, columns).selectExpr("posexplode(vector)")
+    found = cells.groupBy("pos").agg(*named({"mean": "avg(col)", "spread": "max(col) - min(col)"}))
+    return {columns[place]: (mean, spread) for place, mean, spread in found.collect()}
+
+
+def correlations(
+    table: DataFrame, columns: Sequence[str], unjoined: DataFrame | None = None
+) -> DataFrame:
     """Pearson's ``correlation`` of every two columns, null counting as 0; null if one is constant.
 
-    One pass finds the means and another sums the products of the centred values.
+    One pass finds the means and another sums the products of the centred values. If ``table`` adds
+    columns to the rows of ``unjoined``, the first pass reads that one's own without the join.
     """
     columns = sorted(columns)
-    values = ", ".join(f"coalesce(double({name}), 0D)" for name in columns)
-    vectors = table.selectExpr(f"array({values}) AS vector")
-    extent = {"mean": "avg(col)", "spread": "max(col) - min(col)"}
-    extents = vectors.selectExpr("posexplode(vector)").groupBy("pos").agg(*named(extent)).collect()
+    vectors = _as_vectors(table, columns)
+    own = [name for name in columns if unjoined is not None and name in unjoined.columns]
+    added = [name for name in columns if name not in own]
+    extents = _extents(unjoined, own) | _extents(table, added)
     matrix = np.full((len(columns), len(columns)), np.nan)
     if extents:
-        _, means, spreads = np.array(sorted(extents)).T
+        means, spreads = np.array([extents[name] for name in columns]).T
         spreads[spreads == 0] = np.nan
 
         def products(batch: Batch) -> np.ndarray:

@@ -220,3 +220,21 @@ def test_the_vectors_of_a_modest_catalogue_are_not_gathered_in_every_pass(spark)
         product = matrix.times_cooccurrence(vectors, 48)
         assert "Broadcast" not in plan_of(product)
         assert product.where("vector = array_repeat(4D, 48)").count() == 2000
+
+
+def test_correlations_find_their_means_without_joining_wide_rows(spark, skewed, monkeypatch):
+    parts = feature_table.FeatureParts(
+        skewed.selectExpr("key AS freq_goods", "id AS spend"),
+        spark.range(500).selectExpr("id AS goods_id", "id % 7 AS buyers"),
+    )
+    joined = rows_of(reports.correlations(parts.table(), ["spend", "buyers"]))
+    shuffles, collect = [], type(skewed).collect
+
+    def recording(rows):
+        shuffles.extend(shuffles_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(type(skewed), "collect", recording)
+    report = reports.correlations(parts.table(), ["spend", "buyers"], parts.customers)
+    assert sum("spend" in columns for columns in shuffles) == 1
+    assert_same_rows(rows_of(report), joined)
