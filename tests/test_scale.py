@@ -238,3 +238,16 @@ def test_correlations_find_their_means_without_joining_wide_rows(spark, skewed,
     report = reports.correlations(parts.table(), ["spend", "buyers"], parts.customers)
     assert sum("spend" in columns for columns in shuffles) == 1
     assert_same_rows(rows_of(report), joined)
+
+
+def test_ordinary_keys_get_no_counter_of_their_own(skewed, monkeypatch):
+    counters, group_by = [], type(skewed).groupBy
+
+    def recording(rows, *keys):
+        counters.append(rows.select(*keys).distinct().count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(skewed), "groupBy", recording)
+    rows = skewed.selectExpr("IF(key = 0, 0, id) AS key")
+    assert per_key(rows, "key", lambda some: some, 999).count() == 30_000
+    assert counters and sum(counters) < 10_000
