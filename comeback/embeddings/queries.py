@@ -6,25 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.cleaning.inputs import scoring_history
 from comeback.embeddings.clusters import cluster_items
-from comeback.embeddings.matrix import PurchaseMatrix, purchase_matrix
+from comeback.embeddings.matrix import (
+    LAYOUT,
+    PRODUCT_LAYOUT,
+    Layout,
+    PurchaseMatrix,
+    purchase_matrix,
+)
 from comeback.embeddings.pca import component_scores, explained_variance
 from comeback.embeddings.topics import TopicModel
 from comeback.features.purchases import purchase_edges
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> AbstractContextManager[PurchaseMatrix]:
-    return purchase_matrix(purchase_edges(scoring_history(spark, data_dir)))
+def _matrix(
+    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT
+) -> AbstractContextManager[PurchaseMatrix]:
+    return purchase_matrix(purchase_edges(scoring_history(spark, data_dir)), layout)
 
 
 def item_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's scores on the ten leading principal components of the co-occurrence matrix."""
-    with _matrix(spark, data_dir) as matrix:
+    with _matrix(spark, data_dir, PRODUCT_LAYOUT) as matrix:
         return component_scores(matrix)
 
 
 def item_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the co-occurrence matrix each of the ten components explains."""
-    with _matrix(spark, data_dir) as matrix:
+    with _matrix(spark, data_dir, PRODUCT_LAYOUT) as matrix:
         return explained_variance(matrix)
 
 
@@ -42,5 +50,5 @@ def topic_leading_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items in three groups, by spectral clustering of their cosine similarity profiles."""
-    with _matrix(spark, data_dir) as matrix:
+    with _matrix(spark, data_dir, PRODUCT_LAYOUT) as matrix:
         return cluster_items(matrix)

@@ -301,3 +301,20 @@ def test_landmarks_are_ranked_without_their_positions(spark, monkeypatch):
     landmarks = clusters._Landmarks.draw(profiles, 3, clusters.GAMMA, 0)
     assert landmarks.positions.tolist() == [[39, 1], [38, 1], [37, 1]]
     assert ranked and "position" not in ranked
+
+
+@pytest.mark.parametrize("layout", [Layout(), Layout(shard_bytes=1), CRAMPED])
+def test_a_basis_is_stored_packed_with_its_exact_image(spark, odd_shop, layout):
+    items, dense = dense_cooccurrence(odd_shop)
+    with purchase_matrix(edges_of(spark, odd_shop), layout) as matrix:
+        space = krylov.KrylovSpace.start(matrix, "2D", "array(1D, pmod(goods_id, 7))", 2)
+    assert dict(space.rows.dtypes)["image"] == "binary"
+    image = np.array([np.frombuffer(row.image) for row in sorted(space.rows.collect())])
+    assert (image == 4 * dense @ [[1, item % 7] for item in items]).all()
+
+
+def test_products_take_no_more_tasks_than_their_exchange_is_worth(spark):
+    edges = spark.range(60_000).selectExpr("id % 5000 goods_id", "id DIV 3 customer_id", "1L dates")
+    with purchase_matrix(edges) as usual, purchase_matrix(edges, queries.PRODUCT_LAYOUT) as lean:
+        assert (usual.tasks, lean.tasks) == (3, 1)
+        assert lean.shards.count() == 5000
