@@ -318,3 +318,11 @@ def test_products_take_no_more_tasks_than_their_exchange_is_worth(spark):
     with purchase_matrix(edges) as usual, purchase_matrix(edges, queries.PRODUCT_LAYOUT) as lean:
         assert (usual.tasks, lean.tasks) == (3, 1)
         assert lean.shards.count() == 5000
+
+
+def test_cluster_positions_are_stored_packed(spark, odd_shop):
+    width = clusters.FIRST_DIRECTIONS
+    with purchase_matrix(edges_of(spark, odd_shop)) as matrix:
+        space = krylov.KrylovSpace.start(matrix, "1D", krylov.random_signs(width, 0), width)
+    profiles = clusters._reduced_profiles(space, 4, clusters.GAMMA)
+    assert rows_of(profiles.selectExpr("length(position)").distinct()) == [(4 * 8,)]
