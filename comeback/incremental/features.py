@@ -37,7 +37,7 @@ class CustomerFeatureStore:
     ) -> None:
         self.table = VersionedTable(spark, root, ["customer_id"])
         self.names = names
-        self.histories = CustomerHistories(spark, f"{root}/lines", cutoff, correctable=True)
+        self.histories = CustomerHistories(spark, f"{root}/lines", cutoff, True, names)
 
     def refresh(self, order_log: OrderLog) -> None:
         """Build all features the first time; later, rewrite or delete affected customers only."""

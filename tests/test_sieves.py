@@ -3,6 +3,9 @@
 import pytest
 
 from comeback.cleaning.duckdb_sql import CLEAN_ORDER_LINES
+from comeback.incremental.duckdb_sql import REFRESHED_CUSTOMER_FEATURES
+from comeback.incremental.features import CustomerFeatureStore
+from comeback.incremental.queries import refresh_customer_features
 from comeback.operators import sieves
 from comeback.operators.joins import lookup
 from comeback.sources import versioned
@@ -47,3 +50,20 @@ def test_only_rewritten_keys_are_joined_when_layers_merge(spark, tmp_path, joine
 def test_a_sifted_stream_cleans_the_same_lines(spark, odd_shop, monkeypatch):
     monkeypatch.setattr(sieves, "MIN_KEYS", 1)
     assert_matches_sql(stream_clean_order_lines(spark, odd_shop), odd_shop, CLEAN_ORDER_LINES)
+
+
+def test_a_refresh_stores_only_the_values_it_needs(spark, odd_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(sieves, "MIN_KEYS", 1)
+    refreshed = refresh_customer_features(spark, odd_shop, str(tmp_path))
+    assert_matches_sql(refreshed, odd_shop, REFRESHED_CUSTOMER_FEATURES)
+    histories = CustomerFeatureStore(spark, f"{tmp_path}/customer_features").histories
+    for table in (histories.raw, histories.cleaned):
+        assert table.read(0).dropna("all", subset=["customer_city", "goods_price"]).isEmpty()
+
+
+def test_unwanted_rows_are_sifted_out_before_they_are_matched(spark, tmp_path, joined):
+    table = versioned.VersionedTable(spark, str(tmp_path), ["id"])
+    table.write(spark.range(30_000), 0)
+    wanted = spark.range(0, 30_000, 10)
+    assert_same_table(table.read_matching(wanted), wanted)
+    assert max(joined) < 6000
