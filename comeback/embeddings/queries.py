@@ -3,52 +3,51 @@
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comeback.cleaning.inputs import scoring_history
 from comeback.embeddings.clusters import cluster_items
-from comeback.embeddings.matrix import (
-    LAYOUT,
-    PRODUCT_LAYOUT,
-    Layout,
-    PurchaseMatrix,
-    purchase_matrix,
-)
+from comeback.embeddings.matrix import FIT_LAYOUT, PRODUCT_LAYOUT, PurchaseMatrix, purchase_matrix
 from comeback.embeddings.pca import component_scores, explained_variance
 from comeback.embeddings.topics import TopicModel
 from comeback.features.purchases import purchase_edges
 
 
-def _matrix(
-    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT
-) -> AbstractContextManager[PurchaseMatrix]:
-    return purchase_matrix(purchase_edges(scoring_history(spark, data_dir)), layout)
+def _word_matrix(spark: SparkSession, data_dir: str) -> AbstractContextManager[PurchaseMatrix]:
+    return purchase_matrix(purchase_edges(scoring_history(spark, data_dir)), FIT_LAYOUT)
+
+
+def _buyer_matrix(spark: SparkSession, data_dir: str) -> AbstractContextManager[PurchaseMatrix]:
+    """Co-occurrence takes every buyer once, so Spark need not count their purchase dates."""
+    edges = purchase_edges(scoring_history(spark, data_dir))
+    return purchase_matrix(edges.withColumn("dates", F.lit(1)), PRODUCT_LAYOUT)
 
 
 def item_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's scores on the ten leading principal components of the co-occurrence matrix."""
-    with _matrix(spark, data_dir, PRODUCT_LAYOUT) as matrix:
+    with _buyer_matrix(spark, data_dir) as matrix:
         return component_scores(matrix)
 
 
 def item_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the co-occurrence matrix each of the ten components explains."""
-    with _matrix(spark, data_dir, PRODUCT_LAYOUT) as matrix:
+    with _buyer_matrix(spark, data_dir) as matrix:
         return explained_variance(matrix)
 
 
 def item_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's weights on 40 topics, with items as documents and their buyers as words."""
-    with _matrix(spark, data_dir) as matrix:
+    with _word_matrix(spark, data_dir) as matrix:
         return TopicModel.fit(matrix).item_weights()
 
 
 def topic_leading_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers who weigh most in each of the 40 topics."""
-    with _matrix(spark, data_dir) as matrix:
+    with _word_matrix(spark, data_dir) as matrix:
         return TopicModel.fit(matrix).leading_customers()
 
 
 def item_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items in three groups, by spectral clustering of their cosine similarity profiles."""
-    with _matrix(spark, data_dir, PRODUCT_LAYOUT) as matrix:
+    with _buyer_matrix(spark, data_dir) as matrix:
         return cluster_items(matrix)
