@@ -326,3 +326,19 @@ def test_cluster_positions_are_stored_packed(spark, odd_shop):
         space = krylov.KrylovSpace.start(matrix, "1D", krylov.random_signs(width, 0), width)
     profiles = clusters._reduced_profiles(space, 4, clusters.GAMMA)
     assert rows_of(profiles.selectExpr("length(position)").distinct()) == [(4 * 8,)]
+
+
+def test_narrow_passes_do_not_compute_their_vectors_again(spark):
+    edges = spark.range(30).selectExpr("id AS goods_id", "id % 10 AS customer_id", "1L AS dates")
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    with purchase_matrix(edges, Layout(shard_bytes=30 * 2 * 8)) as matrix:
+        vectors = matrix.items.selectExpr("goods_id", "array(1D, 2D, 3D, 4D, 5D) AS vector")
+        product = matrix.times_cooccurrence(vectors.mapInArrow(counted, vectors.schema), 5)
+        assert [row.vector for row in product.collect()] == [[3, 6, 9, 12, 15]] * 30
+    assert computed.value == 30
