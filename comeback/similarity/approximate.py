@@ -76,7 +76,7 @@ def overlapping_items(
     missed unless an item has more than ``sample_size`` buyers. Baskets above ``reseller_items``
     count in full but are never listed pair by pair.
     """
-    purchases, items = mark_resellers(purchases, reseller_items)
+    purchases, items = mark_resellers(materialize(purchases), reseller_items)
     share = threshold / (1 + threshold) - _ROUNDING
     candidates = _witnessed_pairs(purchases, items, share, sample_size).select("item_a", "item_b")
     if (resold := _resold_pairs(purchases, items, share, threshold, sample_size)) is not None:

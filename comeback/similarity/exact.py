@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comeback.operators.gathering import gather
 from comeback.operators.joins import lookup
 from comeback.operators.ranking import number_rows, top_per_group
 from comeback.similarity.pairs import (
@@ -25,6 +26,8 @@ from comeback.similarity.resellers import (
 from comeback.sources.scratch import materialize
 
 NEIGHBOURS = 10
+BEST_SELLER_BUYERS = 10_000
+TASK_PAIRS = 1_000_000
 _CLOSENESS = "double(shared_buyers) * shared_buyers / buyers_b"
 MEASURES = {
     "cosine": "shared_buyers / sqrt(double(buyers_a) * buyers_b)",
@@ -55,35 +58,78 @@ def _closest(pairs: DataFrame, group: str, limit: int) -> DataFrame:
     return top_per_group(pairs, group, [F.expr(_CLOSENESS).desc(), "item_b"], limit)
 
 
-def _first_guesses(purchases: DataFrame, items: DataFrame, limit: int) -> DataFrame:
+def _baskets(purchases: DataFrame, items: DataFrame) -> DataFrame:
+    """Every ``basket`` of several items, as a list of those items with their counts."""
+    total = items.agg(F.sum("buyers")).first()[0] or 0
+    return (
+        gather(lookup(purchases, items, "goods_id", "inner"), "customer_id", total)
+        .groupBy("customer_id")
+        .agg(F.expr("collect_list(struct(goods_id, buyers, resellers)) AS basket"))
+        .where("size(basket) > 1")
+        .select("basket")
+    )
+
+
+def _closest_in_baskets(baskets: DataFrame, limit: int) -> DataFrame:
+    """Each item's closest, counting only these baskets as shared buyers.
+
+    A basket travels to each of its items as one row, so pairs are made, counted and ranked within
+    a task. Only best sellers are not gathered: their pairs are summed on the map side instead.
+    """
+    lists = baskets.selectExpr(
+        "inline(basket) AS (item_a, buyers_a, resellers_a)",
+        "basket.goods_id AS item_b",
+        "basket.buyers AS buyers_b",
+    )
+
+    def ranked(some: DataFrame) -> DataFrame:
+        unpacked = "inline(arrays_zip(item_b, buyers_b))"
+        pairs = some.selectExpr("* EXCEPT (item_b, buyers_b)", unpacked).where("item_a <> item_b")
+        counted = pairs.groupBy(pairs.columns).agg(F.count("*").alias("shared_buyers"))
+        return _closest(counted, "item_a", limit)
+
+    best_seller = F.col("buyers_a") > BEST_SELLER_BUYERS
+    total = baskets.agg(F.expr("sum(bigint(size(basket)) * size(basket))")).first()[0] or 0
+    gathered = gather(lists.where(~best_seller), "item_a", total, TASK_PAIRS)
+    # Sorted lists yield their pairs item by item, which leaves the ranking little to sort.
+    return ranked(gathered.sortWithinPartitions("item_a")).union(ranked(lists.where(best_seller)))
+
+
+def _merged(best: DataFrame, found: DataFrame, items: DataFrame, limit: int) -> DataFrame:
+    """Each item's closest among two sets of pairs. A pair in both keeps its higher count."""
+    pairs = best.select(found.columns).union(found).where("item_a <> item_b")
+    merged = pairs.groupBy("item_a", "item_b").agg(F.max("shared_buyers").alias("shared_buyers"))
+    return materialize(_closest(with_item_columns(merged, items), "item_a", limit))
+
+
+def _first_guesses(
+    best: DataFrame, baskets: DataFrame, resold: DataFrame, items: DataFrame, limit: int
+) -> DataFrame:
     """Each item's closest among those that other customers link, and its resellers' rarest.
 
     Of all items that share just one reseller with it, those with the fewest buyers are the closest.
     So only pairs with two resellers or more, and no other buyer in common, can be missing.
     """
-    resold = purchases.where("resold").select("customer_id", "goods_id")
     ranked = top_per_group(
         lookup(resold, items, "goods_id", "inner"), "customer_id", ["buyers", "goods_id"], limit + 1
     )
     rare = lookup(resold, ranked.selectExpr("customer_id", "goods_id AS item_b"), "customer_id")
-    ordinary = pair_counts(purchases.where("NOT resold")).where("item_a <> item_b")
-    linked = both_directions(materialize(with_item_columns(ordinary, items)))
     # Resellers can add to a pair's count only if both of its items have some.
-    unsettled = F.expr("resellers_a > 0 AND resellers_b > 0")
+    unsettled = (
+        baskets.selectExpr("filter(basket, item -> item.resellers > 0).goods_id AS ids")
+        .selectExpr("ids", "explode(ids) AS item_a")
+        .selectExpr("item_a", "explode(ids) AS item_b", "1L AS others")
+    )
     candidates = (
-        linked.where(unsettled)
-        .select("item_a", "item_b", "shared_buyers")
-        .union(rare.selectExpr("goods_id", "item_b", "0L"))
+        unsettled.union(rare.selectExpr("goods_id", "item_b", "0L"))
         .where("item_a <> item_b")
         .groupBy("item_a", "item_b")
-        .agg(F.max("shared_buyers").alias("others"))
+        .agg(F.sum("others").alias("others"))
     )
     counted = overlap_of_pairs(materialize(candidates), resold).selectExpr(
         "item_a", "item_b", "others + shared_buyers AS shared_buyers"
     )
-    pairs = with_item_columns(counted, items).unionByName(linked.where(~unsettled))
-    needed = pairs.select("item_a", "item_b", "shared_buyers", "buyers_b")
-    return materialize(_closest(needed, "item_a", limit))
+    return _merged(best, counted, items, limit)
 
 
 def _improved(
@@ -118,22 +164,17 @@ def _improved(
         return (ahead | tied) & (closeness >= bar) & (shared > 1)
 
     found = search_blocks(resold, seekers, offers, "highest > lowest", choose)
-    pairs = best.select(found.columns).union(found).where("item_a <> item_b")
-    merged = pairs.groupBy("item_a", "item_b").agg(F.max("shared_buyers").alias("shared_buyers"))
-    return materialize(_closest(with_item_columns(merged, items), "item_a", limit))
+    return _merged(best, found, items, limit)
 
 
 def _pairs_with_resellers(
-    purchases: DataFrame, limit: int, reseller_items: int, guarantee: float
+    best: DataFrame, resold: DataFrame, items: DataFrame, limit: int, guarantee: float
 ) -> DataFrame:
     """The first guesses, improved by the items with several resellers.
 
     Such an item offers a closeness of at most resellers² / buyers. The most promising are tried
     first, in steps of growing size, so that the rest meet high bars and are mostly skipped.
     """
-    purchases, items = mark_resellers(purchases, reseller_items)
-    resold = purchases.where("resold").select("customer_id", "goods_id")
-    best = _first_guesses(purchases, items, limit)
     promise = "struct(double(resellers) * resellers / buyers AS closeness, ~goods_id AS tie) AS key"
     offers = items.where("resellers > 1").selectExpr("goods_id", "buyers AS value", promise)
     offers = number_rows(offers, [F.desc("key")], "turn")
@@ -142,7 +183,7 @@ def _pairs_with_resellers(
         until = max(4 * tried, SEARCH_BLOCK)
         step = offers.where(F.col("turn").between(tried, until - 1))
         best, tried = _improved(best, resold, items, step, limit, guarantee), until
-    return best.select("item_a", "item_b", "shared_buyers")
+    return best
 
 
 def nearest_items(
@@ -156,13 +197,17 @@ def nearest_items(
     Baskets above ``reseller_items`` count in full but are never listed pair by pair. At every rank
     the cosine is true and at least ``guarantee`` times the best possible; 1 makes the search exact.
     """
-    items = buyer_counts(purchases)
-    if purchases.groupBy("customer_id").count().where(f"count > {reseller_items}").isEmpty():
-        pairs = both_directions(with_item_columns(pair_counts(purchases), items))
-    else:
-        found = _pairs_with_resellers(purchases, limit, reseller_items, guarantee)
-        pairs = with_item_columns(found, items)
-    return _closest(pairs.where("item_a <> item_b"), "item_a", limit).selectExpr(
+    purchases, items = mark_resellers(purchases, reseller_items)
+    baskets = materialize(_baskets(purchases.where("NOT resold"), items))
+    nearest = _closest_in_baskets(baskets, limit)
+    # The neighbours of an item that no reseller bought are already final.
+    if not items.where("resellers > 0").isEmpty():
+        nearest = materialize(nearest)
+        resold = materialize(purchases.where("resold").select("customer_id", "goods_id"))
+        best = _first_guesses(nearest.where("resellers_a > 0"), baskets, resold, items, limit)
+        best = _pairs_with_resellers(best, resold, items, limit, guarantee)
+        nearest = nearest.where("resellers_a = 0").union(best.select(nearest.columns))
+    return nearest.selectExpr(
         "item_a AS goods_id",
         "rank",
         "item_b AS neighbour_id",

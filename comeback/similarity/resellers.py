@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from comeback.functions.aggregates import named
 from comeback.operators.joins import lookup
 from comeback.operators.ranking import number_rows
-from comeback.similarity.pairs import with_basket_size
 from comeback.sources.scratch import materialize
 
 RESELLER_ITEMS = 192
@@ -26,9 +25,14 @@ Chooser = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def mark_resellers(purchases: DataFrame, above: int) -> tuple[DataFrame, DataFrame]:
-    """The purchases, marked if ``resold``, and the items with ``buyers`` and ``resellers``."""
-    sized = materialize(with_basket_size(purchases))
-    marked = sized.selectExpr("*", f"basket_size > {above} AS resold")
+    """The purchases, marked if ``resold``, and the items with ``buyers`` and ``resellers``.
+
+    Only the few resellers are looked up, so the purchases stay in place. They are read again at
+    every use, which suits a stored table.
+    """
+    large = purchases.groupBy("customer_id").count().where(f"count > {above}")
+    resellers = materialize(large.selectExpr("customer_id", "true AS resold"))
+    marked = lookup(purchases, resellers, "customer_id").fillna(False, ["resold"])
     counts = {"buyers": "count(*)", "resellers": "count_if(resold)"}
     return marked, materialize(marked.groupBy("goods_id").agg(*named(counts)))
 

@@ -12,6 +12,7 @@ from comeback.cleaning.inputs import scoring_history
 from comeback.features.duckdb_sql import CUSTOMER_ITEM_EDGES
 from comeback.similarity import approximate, corpus, duckdb_sql, exact, queries, sketches
 from comeback.similarity.pairs import added_pair_counts, pair_counts
+from comeback.sources import scratch
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
 PURCHASES = "customer_id bigint, goods_id bigint"
@@ -254,3 +255,62 @@ def test_only_pairs_of_resold_items_are_counted_again(spark, monkeypatch):
     nearest = exact.nearest_items(spark.createDataFrame(purchases, PURCHASES), 4, reseller_items=5)
     assert_same_rows(rows_of(nearest), brute_force_neighbours(purchases, 4))
     assert recounted == set(range(8))
+
+
+def rows_shuffled(node):
+    """The rows that an executed plan has written to its shuffles."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return rows_shuffled(node.plan())
+    children = node.children()
+    below = sum(rows_shuffled(children.apply(i)) for i in range(children.size()))
+    if node.nodeName() != "Exchange":
+        return below
+    return below + node.metrics().apply("shuffleRecordsWritten").value()
+
+
+def test_nearest_items_shuffle_baskets_and_not_their_pairs(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    draw = random.Random(0)
+    purchases = [(buyer, item) for buyer in range(60) for item in draw.sample(range(600), 60)]
+    shuffled, store = [], scratch.write_table
+
+    def recording(rows, path):
+        rows.collect()
+        shuffled.append(rows_shuffled(rows._jdf.queryExecution().executedPlan()))
+        return store(rows, path)
+
+    monkeypatch.setattr(scratch, "write_table", recording)
+    nearest = scratch.materialize(exact.nearest_items(spark.createDataFrame(purchases, PURCHASES)))
+    assert_same_rows(rows_of(nearest), brute_force_neighbours(purchases, 10))
+    assert len(purchases) < sum(shuffled) < 10 * len(purchases)
+
+
+def test_only_resold_items_enter_the_search_among_resellers(spark, monkeypatch):
+    ordinary = [(buyer, item) for buyer in range(2, 20) for item in range(buyer, buyer + 3)]
+    purchases = [*((buyer, item) for buyer in (0, 1) for item in range(8)), *ordinary]
+    searched, improve = set(), exact._improved
+
+    def recording(best, *arguments):
+        searched.update(*rows_of(best.select("item_a")))
+        return improve(best, *arguments)
+
+    monkeypatch.setattr(exact, "_improved", recording)
+    nearest = exact.nearest_items(spark.createDataFrame(purchases, PURCHASES), reseller_items=5)
+    assert_same_rows(rows_of(nearest), brute_force_neighbours(purchases, 10))
+    assert searched == set(range(8))
+
+
+@pytest.mark.parametrize("resellers", [0, 3])
+def test_nearest_items_are_exact_with_best_sellers_and_many_tasks(spark, monkeypatch, resellers):
+    monkeypatch.setattr(exact, "BEST_SELLER_BUYERS", 3)
+    monkeypatch.setattr(exact, "TASK_PAIRS", 200)
+    purchases = purchases_with_resellers(resellers)
+    nearest = exact.nearest_items(spark.createDataFrame(purchases, PURCHASES), 4, reseller_items=50)
+    assert_same_rows(rows_of(nearest), brute_force_neighbours(purchases, 4))
+
+
+@pytest.mark.parametrize("purchases", [[], [(1, 7), (2, 7), (3, 8)]])
+def test_items_never_bought_together_have_no_neighbours(spark, purchases):
+    assert exact.nearest_items(spark.createDataFrame(purchases, PURCHASES)).isEmpty()
